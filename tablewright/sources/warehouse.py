@@ -79,7 +79,7 @@ class Warehouse:
         return f"{_quote(self.database)}.{_quote(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
