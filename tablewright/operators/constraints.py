@@ -103,3 +103,23 @@ def referenced_keys(child: DataFrame, child_key: str, keys: DataFrame, key: str)
         "__key",
         "left_semi",
     )
+
+
+def mark_orphans(
+    child: DataFrame,
+    child_key: str,
+    parent: DataFrame,
+    parent_key: str,
+    flag: str = "__orphan",
+) -> DataFrame:
+    """``child`` with a boolean column ``flag``: true when the non-NULL key finds no parent.
+
+    Only the child's distinct missing keys are joined back, so the large
+    child side is matched against a small set (broadcast when its measured
+    size allows) instead of against the whole parent.
+    """
+    keys = child.select(F.col(child_key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    parents = parent.select(F.col(parent_key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    missing = keys.join(parents, "__key", "left_anti").withColumn(flag, F.lit(True))
+    joined = child.join(missing, child[child_key] == missing["__key"], "left")
+    return joined.drop("__key").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
