@@ -39,7 +39,7 @@ from tablewright.functions import (
 from tablewright.operators.constraints import primary_key_violations
 from tablewright.operators.graph import component_sizes, connected_components
 from tablewright.operators.mutations import merge, merge_metrics, require_mergeable_source
-from tablewright.operators.relational import high_water_mark, latest_per_key
+from tablewright.operators.relational import high_water_mark
 from tablewright.sources.tables import read_table, table_path
 from tablewright.sources.warehouse import Warehouse
 
@@ -161,23 +161,22 @@ def billing_by_code(codes: DataFrame) -> DataFrame:
     )
 
 
-def stage_products(feed: DataFrame, codes: DataFrame, origin: str = SERVICE_ORIGIN) -> DataFrame:
-    """Conform feed rows to the product layout, one row per trimmed service code.
-
-    The kept row has the latest load instant (so its calendar day is the
-    latest), NULL instants only when a code has nothing else; equal instants
-    are settled by the cleaned name, so reruns pick the same row. The choice
-    is a per-code maximum that Spark combines within each task, so a code
-    holding a large share of the feed never gathers in one task. The billing
-    code is the greatest code mapped to the same normalised service code
-    (what the case- and space-insensitive code map yields for it), or '-1'.
-    """
-    rows = feed.where(F.col("service_code").isNotNull()).select(
+def feed_rows(feed: DataFrame) -> DataFrame:
+    """Feed rows with a code, as (trimmed code, load instant, cleaned upper-case name)."""
+    return feed.where(F.col("service_code").isNotNull()).select(
         trim_spaces("service_code").alias("code"),
         F.col("loaded_at"),
         F.upper(F.trim(F.coalesce(F.col("service_name").cast("string"), F.lit(UNKNOWN)))).alias("product_name"),
     )
-    kept = latest_per_key(rows, ["code"], [F.col("loaded_at"), F.col("product_name")])
+
+
+def newest_load(c: str = "loaded_at", name: str = "product_name") -> F.Column:
+    """The ordering that picks a code's kept row: latest instant, then greatest cleaned name."""
+    return F.struct(F.col(c).alias("loaded_at"), F.col(name).alias("product_name"))
+
+
+def conform_products(kept: DataFrame, codes: DataFrame, origin: str = SERVICE_ORIGIN) -> DataFrame:
+    """Product-layout rows from one kept (code, loaded_at, product_name) row per code."""
     billing = billing_by_code(codes)
     joined = kept.join(billing, F.upper(kept["code"]) == billing["norm"], "left")
     values = {
@@ -197,6 +196,22 @@ def stage_products(feed: DataFrame, codes: DataFrame, origin: str = SERVICE_ORIG
     return joined.select([values[c].alias(c) for c in PRODUCT_COLUMNS])
 
 
+def stage_products(feed: DataFrame, codes: DataFrame, origin: str = SERVICE_ORIGIN) -> DataFrame:
+    """Conform feed rows to the product layout, one row per trimmed service code.
+
+    The kept row has the latest load instant (so its calendar day is the
+    latest), NULL instants only when a code has nothing else; equal instants
+    are settled by the cleaned name, so reruns pick the same row. The choice
+    is a per-code maximum that Spark combines within each task, so a code
+    holding a large share of the feed never gathers in one task. The billing
+    code is the greatest code mapped to the same normalised service code
+    (what the case- and space-insensitive code map yields for it), or '-1'.
+    """
+    rows = feed_rows(feed)
+    kept = rows.groupBy("code").agg(F.max(newest_load()).alias("best")).select("code", "best.*")
+    return conform_products(kept, codes, origin)
+
+
 def quarantine_null_codes(warehouse: Warehouse, feed: DataFrame, table: str = "service_feed_quarantine") -> None:
     """Append feed rows with no service code, with a reason, to a quarantine table."""
     bad = feed.where(F.col("service_code").isNull()).withColumn("reason", F.lit("null_service_code"))

@@ -488,3 +488,45 @@ def approx_order_total_quantiles(spark: SparkSession, source_dir: str, accuracy:
         F.col("q")[1].alias("p90_total"),
         F.col("q")[2].alias("p99_total"),
     )
+
+
+# -- identity resolution ---------------------------------------------------------------------
+
+
+def identity_links(customers: DataFrame) -> DataFrame:
+    """(customer, attribute) links: taxpayer digits, and contact trimmed and lower-cased.
+
+    Empty values link nothing. The attribute kind is part of the value, so a
+    contact never matches a taxpayer number.
+    """
+    digits = digits_only("tax_id")
+    contact = F.lower(F.trim("contact_info"))
+    tax_links = customers.select(
+        F.col("customer_id").alias("entity"),
+        F.when(digits != "", F.concat(F.lit("tax:"), digits)).alias("attribute"),
+    )
+    contact_links = customers.select(
+        F.col("customer_id").alias("entity"),
+        F.when(contact != "", F.concat(F.lit("contact:"), contact)).alias("attribute"),
+    )
+    return tax_links.unionByName(contact_links).where(F.col("attribute").isNotNull())
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer with the smallest id of its identity cluster and the cluster's size.
+
+    Customers are linked transitively through equal taxpayer digits or equal
+    normalised contacts; the clusters are connected components of those
+    links, so no pairs of customers are ever formed. Unlinked customers
+    form clusters of one.
+    """
+    from tablewright.operators.graph import component_sizes, connected_components
+
+    customers = _customers(spark, source_dir)
+    labels = connected_components(identity_links(customers))
+    everyone = customers.select("customer_id").join(
+        labels.select(F.col("entity").alias("customer_id"), "component"), "customer_id", "left"
+    )
+    clustered = everyone.select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id"))
+    sized = component_sizes(clustered, "customer_id", "cluster_id")
+    return sized.select("customer_id", "cluster_id", F.col("component_size").cast("bigint").alias("cluster_size"))
