@@ -11,7 +11,7 @@ with iterated minimum-label propagation on DataFrames:
    shortens long chains so the number of rounds grows with the logarithm of
    the chain length rather than with the length itself.
 
-Each round's labels are checkpointed to the shared folder, which cuts the
+Each round's labels are written to the shared folder, which cuts the
 lineage and lets a lost executor resume from the last round. No pairs of
 entities within an attribute group are formed, so an attribute shared by a
 large share of the entities costs a grouped minimum, not a quadratic join;
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tablewright.session import materialize
 
 
 def connected_components(
@@ -41,27 +42,23 @@ def connected_components(
         edges.select(F.col(entity).alias("e"), F.col(attribute).alias("a"))
         .where(F.col("e").isNotNull() & F.col("a").isNotNull())
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = links.select("e").distinct().withColumn("label", F.col("e")).checkpoint(eager=True)
+    links = materialize(links, "links")
+    labels = links.select("e").distinct().withColumn("label", F.col("e"))
     for _ in range(max_rounds):
         attr_min = links.join(labels, "e").groupBy("a").agg(F.min("label").alias("alabel"))
         entity_min = links.join(attr_min, "a").groupBy("e").agg(F.min("alabel").alias("nlabel"))
-        stepped = labels.join(entity_min, "e", "left").select(
-            "e", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
+        stepped = labels.join(entity_min, "e").select(
+            "e", F.col("label").alias("old"), F.least(F.col("label"), F.col("nlabel")).alias("step")
         )
-        hop = stepped.select(F.col("e").alias("via"), F.col("label").alias("jump"))
-        jumped = stepped.join(hop, stepped["label"] == hop["via"], "left").select(
-            "e", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "e")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        hop = stepped.select(F.col("e").alias("via"), F.col("step").alias("jump"))
+        jumped = (
+            stepped.join(hop, stepped["step"] == hop["via"], "left")
+            .select("e", "old", F.least(F.col("step"), F.coalesce(F.col("jump"), F.col("step"))).alias("label"))
         )
-        labels = jumped
-        if changed == 0:
+        jumped = materialize(jumped, "labels")
+        labels = jumped.select("e", "label")
+        if not jumped.where(F.col("label") != F.col("old")).limit(1).collect():
             return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 

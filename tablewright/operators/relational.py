@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tablewright.session import materialize
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -63,7 +64,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_pos") -
     ``order`` must be a total order (end it with a unique column).
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ranged = materialize(ranged.withColumn("__mid", F.monotonically_increasing_id()), "numbered")
     part = F.shiftright(F.col("__mid"), 33)
     counts = ranged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(

@@ -42,6 +42,7 @@ from tablewright.operators.mutations import merge, merge_metrics, require_mergea
 from tablewright.operators.relational import high_water_mark
 from tablewright.sources.tables import read_table, table_path
 from tablewright.sources.warehouse import Warehouse
+from tablewright.session import materialize
 
 SERVICE_ORIGIN = "SVC"
 SERVICE_CLASS = "PROCEDIMENTO"
@@ -291,7 +292,7 @@ def load_service_products(
     finished load changes nothing (matched rows take the same values).
     """
     quarantine_null_codes(warehouse, feed)
-    staged = stage_products(feed, codes, origin).checkpoint(eager=True)
+    staged = materialize(stage_products(feed, codes, origin), "staged")
     require_mergeable_source(staged, MERGE_KEYS)
     target = warehouse.read(table)
     flagged = (F.col("delete_flag") == 1) if remove_flagged else None

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.modeling import cancellation_features, score, split_by_key, train_cancellation_model
 from tablewright.sources.tables import read_table
+from tablewright.session import materialize
 
 
 def order_cancellation_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -14,9 +15,9 @@ def order_cancellation_classifier(spark: SparkSession, source_dir: str) -> DataF
     Output: order id, customer id, whether it was cancelled, the model's
     cancellation probability and its 0/1 prediction.
     """
-    features = cancellation_features(
+    features = materialize(cancellation_features(
         read_table(spark, source_dir, "purchase_orders"), read_table(spark, source_dir, "shop_customers")
-    ).checkpoint(eager=True)
+    ), "features")
     train, _ = split_by_key(features, "order_id")
     model = train_cancellation_model(train)
     return score(model, features)

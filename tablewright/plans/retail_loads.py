@@ -36,6 +36,7 @@ from tablewright.plans.retail import ORDER_COLUMNS, distinct_orders
 from tablewright.functions import normalize_code
 from tablewright.sources.tables import read_table, table_path
 from tablewright.sources.warehouse import Warehouse
+from tablewright.session import materialize
 
 GOLD_SCHEMA = StructType([
     StructField("gold_order_id", LongType()),
@@ -81,7 +82,7 @@ def load_gold_orders(
     and against stored ones) before anything is written.
     """
     warehouse.create_if_missing(table, GOLD_SCHEMA)
-    marked = gold_candidates(orders, customers, threshold).checkpoint(eager=True)
+    marked = materialize(gold_candidates(orders, customers, threshold), "gold-candidates")
     orphans = marked.where(F.col("__orphan")).select(*ORDER_COLUMNS).withColumn("reason", F.lit("unknown_customer"))
     warehouse.create_if_missing(rejected, orphans.schema)
     warehouse.append(rejected, orphans)
@@ -173,7 +174,7 @@ def insert_text_batch(warehouse: Warehouse, table: str, batch: DataFrame, keys:
     batch; so does a key that is NULL, repeated in the batch or already
     stored. Nothing is written unless every check passes.
     """
-    rows = coerce_batch(batch, warehouse.schema(table)).checkpoint(eager=True)
+    rows = materialize(coerce_batch(batch, warehouse.schema(table)), "batch")
     require_primary_key(rows, keys, "batch")
     clash = new_key_conflicts(warehouse.read(table), rows, keys).limit(1).collect()
     if clash:
@@ -247,7 +248,7 @@ def merge_order_batch(
     rows that match nothing are not inserted. Counts (updated, inserted,
     deleted) are taken before the write.
     """
-    batch = batch.checkpoint(eager=True)
+    batch = materialize(batch, "order-batch")
     require_mergeable_source(batch, ["order_id"])
     cancelled = (F.col("status") == cancel_status) if cancel_status is not None else None
     plan = merge(warehouse.read(table), batch, ["order_id"], delete_if_source=cancelled)
@@ -281,7 +282,7 @@ def route_orders(warehouse: Warehouse, classified: DataFrame,
     The classification is checkpointed once so both writes read the same rows.
     Returns the union of both tables.
     """
-    classified = classified.checkpoint(eager=True)
+    classified = materialize(classified, "classified")
     good = classified.where(F.col("reason").isNull()).drop("reason")
     bad = classified.where(F.col("reason").isNotNull())
     warehouse.create_if_missing(clean, good.schema)

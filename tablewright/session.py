@@ -47,3 +47,17 @@ def local_session(cores: int = 8, app: str = "tablewright") -> SparkSession:
         .config("spark.driver.memory", os.environ.get("TABLEWRIGHT_DRIVER_MEMORY", "8g"))
     )
     return builder.getOrCreate()
+
+
+def materialize(df, kind: str = "step"):
+    """Write ``df`` once to a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()`` but computes the rows
+    only once (an eager checkpoint of an unpersisted plan computes it twice),
+    stores them columnar, and survives the loss of any executor. Use it for a
+    result that several later steps read, or to end an iteration's lineage.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, kind)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
