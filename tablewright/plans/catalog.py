@@ -385,6 +385,35 @@ def _incremental_stage_sql() -> str:
 PRODUCT_INCREMENTAL_UPSERT_SQL = _merged_sql(_incremental_stage_sql(), remove_flagged=False)
 
 
+def incremental_skipped_feed_rows(spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN) -> DataFrame:
+    """Feed rows an incremental load leaves out, per trimmed service code.
+
+    These are rows with a code whose load instant is NULL or falls before the
+    stored mark (the latest ``load_date`` of the origin's target rows). They
+    are the late arrivals only a full load picks up. Reports ``skipped_rows``
+    and the newest skipped instant per code, so an operator can decide when a
+    full reload is due.
+    """
+    target = read_table(spark, source_dir, "product_target").where(F.col("origin") == origin)
+    mark = high_water_mark(target, "load_date")
+    bound = F.lit(dt.datetime.combine(mark, dt.time()).isoformat(sep=" ")).cast("timestamp_ntz")
+    feed = _feed(spark, source_dir).where(F.col("service_code").isNotNull())
+    skipped = feed.where(F.col("loaded_at").isNull() | (F.col("loaded_at") < bound))
+    return skipped.groupBy(trim_spaces("service_code").alias("service_code")).agg(
+        F.count(F.lit(1)).alias("skipped_rows"), F.max("loaded_at").alias("newest_skipped_at")
+    )
+
+
+INCREMENTAL_SKIPPED_FEED_ROWS_SQL = """
+SELECT trim(service_code, ' ') AS service_code, count(*) AS skipped_rows, max(loaded_at) AS newest_skipped_at
+FROM service_feed
+WHERE service_code IS NOT NULL
+  AND (loaded_at IS NULL OR CAST(loaded_at AS DATE) <
+       (SELECT coalesce(max(load_date), DATE '1900-01-01') FROM product_target WHERE origin = 'SVC'))
+GROUP BY 1
+"""
+
+
 def product_merge_with_delete(spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN) -> DataFrame:
     """Service load whose merge removes matched target rows flagged for deletion."""
     return _service_load(spark, source_dir, origin=origin, remove_flagged=True).state
@@ -758,8 +787,20 @@ def approx_heavy_service_codes(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def approx_distinct_billing_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct billing codes per normalised service code (HyperLogLog++, 1% error)."""
+    """Distinct billing codes per normalised service code.
+
+    Service codes carry a handful of billing codes each, across very many
+    codes, so the count is exact: pairs are de-duplicated by a partial
+    aggregate, then counted per code. A sketch per code (HyperLogLog++ keeps
+    thousands of registers per group) would cost more memory than the pairs
+    themselves and still be approximate.
+    """
     codes = _codes(spark, source_dir).where(F.col("billing_code").isNotNull())
-    return codes.groupBy(normalize_code("service_code").alias("service_code")).agg(
-        F.approx_count_distinct("billing_code", rsd=0.01).cast("double").alias("approx_billing_codes")
-    )
+    pairs = codes.select(normalize_code("service_code").alias("service_code"), "billing_code").distinct()
+    return pairs.groupBy("service_code").agg(F.count(F.lit(1)).cast("double").alias("approx_billing_codes"))
+
+
+APPROX_DISTINCT_BILLING_CODES_SQL = """
+SELECT upper(trim(service_code, ' ')) AS service_code, CAST(count(DISTINCT billing_code) AS DOUBLE) AS approx_billing_codes
+FROM service_codes WHERE billing_code IS NOT NULL GROUP BY 1
+"""

@@ -16,6 +16,8 @@ REPORTS = [
     (catalog.product_upsert_metrics, catalog.PRODUCT_UPSERT_METRICS_SQL),
     (catalog.product_incremental_upsert, catalog.PRODUCT_INCREMENTAL_UPSERT_SQL),
     (catalog.product_merge_with_delete, catalog.PRODUCT_MERGE_WITH_DELETE_SQL),
+    (catalog.incremental_skipped_feed_rows, catalog.INCREMENTAL_SKIPPED_FEED_ROWS_SQL),
+    (catalog.approx_distinct_billing_codes, catalog.APPROX_DISTINCT_BILLING_CODES_SQL),
     (catalog.product_target_key_check, catalog.PRODUCT_TARGET_KEY_CHECK_SQL),
     (catalog.medicine_lookup_collapse, catalog.MEDICINE_LOOKUP_COLLAPSE_SQL),
     (catalog.product_dimension_refresh, catalog.PRODUCT_DIMENSION_REFRESH_SQL),
