@@ -286,7 +286,10 @@ def load_service_products(
     checkpointed (they are read by the key check, the merge and the counts);
     a source with NULL or repeated keys is refused before anything is
     written; the counts are taken on the table before the merge; the new
-    state is committed in one overwrite. With ``remove_flagged``, matched
+    state is committed in one overwrite. The table is kept partitioned by
+    origin: only rows of the loaded origin can match, so after the first load
+    a load reads and rewrites only that origin's partition and every other
+    origin's files stay as they are. With ``remove_flagged``, matched
     target rows whose ``delete_flag`` is 1 are removed instead of replaced.
     A rerun after a stop recomputes from the unchanged table, and rerunning a
     finished load changes nothing (matched rows take the same values).
@@ -294,13 +297,19 @@ def load_service_products(
     quarantine_null_codes(warehouse, feed)
     staged = materialize(stage_products(feed, codes, origin), "staged")
     require_mergeable_source(staged, MERGE_KEYS)
-    target = warehouse.read(table)
     flagged = (F.col("delete_flag") == 1) if remove_flagged else None
+    by_origin = warehouse.partition_columns(table) == ["origin"]
+    target = warehouse.read(table)
+    if by_origin:
+        target = target.where(F.col("origin") == F.lit(origin))
     plan = merge(target, staged, MERGE_KEYS, delete_if_target=flagged)
     counts = plan.metrics.collect()
-    state = warehouse.commit(table, plan.state)
+    if by_origin:
+        warehouse.commit_partitions(table, plan.state, "origin", [origin])
+    else:
+        warehouse.commit(table, plan.state, partition_by=["origin"])
     metrics = warehouse.spark.createDataFrame(counts, plan.metrics.schema)
-    return LoadResult(state=state, metrics=metrics)
+    return LoadResult(state=warehouse.read(table).select(*PRODUCT_COLUMNS), metrics=metrics)
 
 
 def _service_load(spark: SparkSession, source_dir: str, **kwargs) -> LoadResult:

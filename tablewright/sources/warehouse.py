@@ -20,12 +20,13 @@ only touch catalog metadata.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.session import run_folder
+from tablewright.session import materialize, run_folder
 
 
 def _quote(name: str) -> str:
@@ -126,18 +127,81 @@ class Warehouse:
     def _new_version_path(self, table: str) -> str:
         return f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, table: str, next_state: DataFrame, by: str = "name") -> DataFrame:
+    def partition_columns(self, table: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
+
+    def partition_values(self, table: str, column: str) -> set[str]:
+        """Values of ``column`` that have a registered partition."""
+        out = set()
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect():
+            for part in row[0].split("/"):
+                name, _, value = part.partition("=")
+                if name == column:
+                    out.add(unquote(value))
+        return out
+
+    def commit(
+        self,
+        table: str,
+        next_state: DataFrame,
+        by: str = "name",
+        partition_by: list[str] | None = None,
+    ) -> DataFrame:
         """Replace the whole table with ``next_state`` in one overwrite.
 
         The rows are written to a new version folder first; only after that
         write succeeds is the table repointed, so readers never see a partial
         state and ``next_state`` may safely read the table it replaces.
+        ``partition_by`` sets (or changes) the table's partition columns; a
+        partitioned table is re-registered over the new folder, which touches
+        catalog metadata only (every warehouse table is external, so no files
+        are removed).
         """
         schema = self.schema(table)
         aligned = align_columns(next_state, schema, by=by)
+        current = self.partition_columns(table)
+        parts = list(partition_by) if partition_by is not None else current
         path = self._new_version_path(table)
-        aligned.write.parquet(path)
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
+        writer = aligned.write.partitionBy(*parts) if parts else aligned.write
+        writer.parquet(path)
+        if parts:
+            data_cols = [f for f in schema.fields if f.name not in parts]
+            part_cols = [schema[c] for c in parts]
+            ddl = StructType(data_cols + part_cols).toDDL()
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(table)} ({ddl}) USING parquet "
+                f"PARTITIONED BY ({', '.join(_quote(c) for c in parts)}) LOCATION '{path}'"
+            )
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
+        else:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(self.qualified(table))
+        return self.read(table)
+
+    def commit_partitions(self, table: str, rows: DataFrame, column: str, values: list[str]) -> DataFrame:
+        """Replace only the partitions ``column`` in ``values`` with ``rows``.
+
+        ``rows`` is the complete next state of exactly those partitions (every
+        row's ``column`` is one of ``values``). Each partition's rows are
+        written to a new folder, then that partition is repointed (or added);
+        all other partitions keep their files untouched. A partition left with
+        no rows points at an empty folder.
+        """
+        schema = self.schema(table)
+        aligned = align_columns(rows, schema)
+        if len(values) > 1:
+            aligned = materialize(aligned, "partitions")
+        existing = self.partition_values(table, column)
+        base = self._new_version_path(table)
+        for i, value in enumerate(values):
+            folder = f"{base}/part-{i}"
+            aligned.where(F.col(column) == F.lit(value)).drop(column).write.parquet(folder)
+            spec = f"PARTITION ({_quote(column)} = '{value.replace(chr(39), chr(39) * 2)}')"
+            if value in existing:
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} {spec} SET LOCATION '{folder}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {spec} LOCATION '{folder}'")
         self.spark.catalog.refreshTable(self.qualified(table))
         return self.read(table)
 

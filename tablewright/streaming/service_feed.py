@@ -19,6 +19,7 @@ from tablewright.functions import trim_spaces
 from tablewright.operators.mutations import merge, require_mergeable_source
 from tablewright.plans.catalog import (
     MERGE_KEYS,
+    PRODUCT_COLUMNS,
     SERVICE_ORIGIN,
     conform_products,
     feed_rows,
@@ -117,12 +118,15 @@ def stream_service_upsert(
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = conform_products(batch, codes, origin).persist()
         require_mergeable_source(staged, MERGE_KEYS)
-        plan = merge(warehouse.read(table), staged, MERGE_KEYS)
-        warehouse.commit(table, plan.state)
+        if warehouse.partition_columns(table) == ["origin"]:
+            target = warehouse.read(table).where(F.col("origin") == F.lit(origin))
+            warehouse.commit_partitions(table, merge(target, staged, MERGE_KEYS).state, "origin", [origin])
+        else:
+            warehouse.commit(table, merge(warehouse.read(table), staged, MERGE_KEYS).state, partition_by=["origin"])
         staged.unpersist()
 
     run_available(updates, "feed-upsert", foreach_batch=write, output_mode="update", checkpoint=checkpoint)
-    return warehouse.read(table)
+    return warehouse.read(table).select(*PRODUCT_COLUMNS)
 
 
 def service_feed_stream_upsert(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

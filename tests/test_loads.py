@@ -73,3 +73,22 @@ def test_upsert_leaves_other_origins(spark, sf_small):
         return sorted(spark_rows(df.where(F.col("origin").isNull() | (F.col("origin") != "SVC"))), key=repr)
 
     assert others(after) == others(target)
+
+
+def _partition_location(spark, wh, origin):
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {wh.qualified('product_target')} PARTITION (origin = '{origin}')")
+    return [r[1] for r in rows.collect() if r[0] == "Location"][0]
+
+
+def test_second_load_rewrites_only_its_origin(spark, sf_small):
+    wh = Warehouse.for_run(spark, "test")
+    wh.attach("product_target", table_path(sf_small, "product_target"))
+    feed = read_table(spark, sf_small, "service_feed")
+    codes = read_table(spark, sf_small, "service_codes")
+    first = sorted(spark_rows(catalog.load_service_products(wh, feed, codes).state), key=repr)
+    before = {o: _partition_location(spark, wh, o) for o in ("SVC", "LAB", "PHARMA", "SUPPLY")}
+    second = sorted(spark_rows(catalog.load_service_products(wh, feed, codes).state), key=repr)
+    after = {o: _partition_location(spark, wh, o) for o in ("SVC", "LAB", "PHARMA", "SUPPLY")}
+    assert first == second
+    assert after["SVC"] != before["SVC"]
+    assert all(after[o] == before[o] for o in ("LAB", "PHARMA", "SUPPLY"))
