@@ -7,7 +7,10 @@ with iterated minimum-label propagation on DataFrames:
 1. every entity starts labelled with itself;
 2. each attribute takes the smallest label among its entities, and each
    entity the smallest label among its attributes (two hops per round);
-3. labels then jump to their own label's label (pointer jumping), which
+3. every group of entities sharing a label moves together to the smallest
+   label any of its members reached (hooking a tree onto its neighbour), so
+   a label found at one end of a chain reaches the whole group at once;
+4. labels then jump to their own label's label (pointer jumping), which
    shortens long chains so the number of rounds grows with the logarithm of
    the chain length rather than with the length itself.
 
@@ -51,6 +54,12 @@ def connected_components(
         stepped = labels.join(entity_min, "e").select(
             "e", F.col("label").alias("old"), F.least(F.col("label"), F.col("nlabel")).alias("step")
         )
+        # One row per current label, so a label held by most entities is a
+        # grouped minimum combined before the shuffle.
+        roots = stepped.groupBy(F.col("old").alias("root")).agg(F.min("step").alias("hooked"))
+        stepped = stepped.join(roots, stepped["old"] == roots["root"]).select(
+            "e", "old", F.least(F.col("step"), F.col("hooked")).alias("step")
+        )
         hop = stepped.select(F.col("e").alias("via"), F.col("step").alias("jump"))
         jumped = (
             stepped.join(hop, stepped["step"] == hop["via"], "left")

@@ -228,6 +228,23 @@ def test_components_match_union_find(spark):
     assert {r.entity: (r.component, r.component_size) for r in got.collect()} == want
 
 
+def test_components_of_shuffled_chains_match_union_find(spark):
+    # Chains whose entity ids are shuffled, so the smallest id sits anywhere
+    # along the chain, plus a star joining two of them through one attribute.
+    rnd = random.Random(5)
+    edges = []
+    for start, length in ((0, 300), (1000, 120), (2000, 2)):
+        ids = list(range(start, start + length))
+        rnd.shuffle(ids)
+        edges += [(ids[i], f"k{start}-{i}") for i in range(length - 1)]
+        edges += [(ids[i + 1], f"k{start}-{i}") for i in range(length - 1)]
+    edges += [(1050, "star"), (2001, "star")]
+    df = spark.createDataFrame(edges, "entity long, attribute string")
+    got = component_sizes(connected_components(df))
+    want = _brute_components(edges)
+    assert {r.entity: (r.component, r.component_size) for r in got.collect()} == want
+
+
 # -- cleansing --------------------------------------------------------------------------
 
 
