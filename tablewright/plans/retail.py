@@ -512,17 +512,16 @@ def identity_links(customers: DataFrame) -> DataFrame:
     return tax_links.unionByName(contact_links).where(F.col("attribute").isNotNull())
 
 
-def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """Each customer with the smallest id of its identity cluster and the cluster's size.
 
     Customers are linked transitively through equal taxpayer digits or equal
     normalised contacts; the clusters are connected components of those
     links, so no pairs of customers are ever formed. Unlinked customers
-    form clusters of one.
+    form clusters of one. ``customers`` holds one row per customer id.
     """
     from tablewright.operators.graph import component_sizes, connected_components
 
-    customers = _customers(spark, source_dir)
     labels = connected_components(identity_links(customers))
     everyone = customers.select("customer_id").join(
         labels.select(F.col("entity").alias("customer_id"), "component"), "customer_id", "left"
@@ -530,3 +529,37 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     clustered = everyone.select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id"))
     sized = component_sizes(clustered, "customer_id", "cluster_id")
     return sized.select("customer_id", "cluster_id", F.col("component_size").cast("bigint").alias("cluster_size"))
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer with the smallest id of its identity cluster and the cluster's size."""
+    return identity_clusters(_customers(spark, source_dir))
+
+
+def survivor_orders(orders: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Orders with ``survivor_customer_id``: the kept (smallest) id of their customer's cluster.
+
+    Duplicate registrations of one person split that person's order history
+    over several ids; re-pointing every order to the cluster's smallest id
+    joins the history up again. Repeated order rows (exact copies) are
+    collapsed; an order whose customer id names no customer keeps that id,
+    and one with no customer id keeps NULL. The join is a left join on the
+    customer id, so a customer holding a large share of the orders is a
+    skewed key that adaptive execution splits, not a broadcast of the
+    customer table.
+    """
+    survivors = clusters.select("customer_id", F.col("cluster_id").alias("__survivor"))
+    joined = distinct_orders(orders).join(survivors, "customer_id", "left")
+    return joined.select(
+        "order_id",
+        "order_date",
+        "status",
+        "order_total",
+        "customer_id",
+        F.coalesce(F.col("__survivor"), F.col("customer_id")).alias("survivor_customer_id"),
+    )
+
+
+def customer_survivor_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct order re-pointed to the smallest customer id of its customer's identity cluster."""
+    return survivor_orders(_orders(spark, source_dir), identity_clusters(_customers(spark, source_dir)))

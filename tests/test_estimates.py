@@ -96,6 +96,46 @@ def test_identity_clusters_match_union_find(spark, odd_dir):
     assert got == want
 
 
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_survivor_orders_repoint_to_smallest_cluster_id(spark, request, which):
+    folder = request.getfixturevalue(which)
+    con = duck(folder)
+    rows = con.execute(
+        "SELECT customer_id, regexp_replace(tax_id, '[^0-9]', '', 'g'), lower(trim(contact_info, ' ')) "
+        "FROM shop_customers"
+    ).fetchall()
+    edges = [(cid, "tax:" + t) for cid, t, _ in rows if t] + [(cid, "contact:" + c) for cid, _, c in rows if c]
+    linked = _brute_components(edges)
+    survivor = {cid: linked.get(cid, (cid, 1))[0] for cid, _, _ in rows}
+    orders = con.execute("SELECT DISTINCT order_id, customer_id FROM purchase_orders").fetchall()
+    want = sorted((oid, cid, survivor.get(cid, cid)) for oid, cid in orders)
+    got = retail.customer_survivor_orders(spark, folder)
+    assert got.columns == ["order_id", "order_date", "status", "order_total", "customer_id", "survivor_customer_id"]
+    got = sorted((r.order_id, r.customer_id, r.survivor_customer_id) for r in got.collect())
+    assert got == want
+
+
+def test_survivor_orders_on_built_rows(spark):
+    # Made-up customers: 1, 2 and 4 share a taxpayer number or a contact; 3 stands alone.
+    customers = spark.createDataFrame(
+        [(1, "a", "x@e.test", "Rua 1", "111.222", "2020-01-01"),
+         (2, "b", " X@E.test ", "Rua 2", None, "2020-01-01"),
+         (3, "c", None, "Rua 3", "", "2020-01-01"),
+         (4, "d", "y@e.test", "Rua 4", "111-222", "2020-01-01")],
+        "customer_id long, customer_name string, contact_info string, address string, tax_id string, "
+        "signup_date string",
+    )
+    orders = spark.createDataFrame(
+        [(10, "2024-01-01", "Shipped", 5.0, 4), (10, "2024-01-01", "Shipped", 5.0, 4),
+         (11, "2024-01-02", "Pending", 7.0, 2), (12, "2024-01-03", "Pending", 1.0, 3),
+         (13, "2024-01-04", "Pending", 2.0, None), (14, "2024-01-05", "Pending", 3.0, 99)],
+        "order_id long, order_date string, status string, order_total double, customer_id long",
+    )
+    got = sorted((r.order_id, r.customer_id, r.survivor_customer_id)
+                 for r in retail.survivor_orders(orders, retail.identity_clusters(customers)).collect())
+    assert got == [(10, 4, 1), (11, 2, 1), (12, 3, 3), (13, None, None), (14, 99, 99)]
+
+
 def test_cancellation_model_beats_chance_on_held_out_orders(spark):
     # Made-up orders whose cancellation depends on the total and on the customer's habits.
     rnd = random.Random(1)
