@@ -163,6 +163,43 @@ def merge(
     return MergePlan(state=state, metrics=metrics)
 
 
+def replaced_rows(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    stamp: Column,
+    *,
+    stamp_name: str = "replaced_on",
+    delete_if_target: Column | None = None,
+) -> DataFrame:
+    """The target rows a :func:`merge` of ``source`` overwrites or removes: the versions it replaces.
+
+    Rows match as in the merge (every key part equal and non-NULL). A matched
+    row whose values all equal the source row's (NULLs equal) is left out, as
+    the merge does not change it; a matched row that ``delete_if_target``
+    removes is always kept. Each row carries ``stamp``, evaluated on the
+    matching source row (for instance its load date), as ``stamp_name``.
+    The target is joined to the source on the keys, so the rows come from
+    one shuffle join that adaptive execution can split on a skewed key.
+    """
+    keys = list(keys)
+    columns = target.columns
+    src = source.select(
+        [F.col(k).cast(target.schema[k].dataType).alias(f"__s_{k}") for k in keys]
+        + [F.struct(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in columns]).alias("__new"),
+           stamp.alias("__stamp")]
+    )
+    cond = None
+    for k in keys:
+        term = target[k] == src[f"__s_{k}"]
+        cond = term if cond is None else cond & term
+    joined = target.join(src, cond, "inner")
+    changed = ~F.struct(*[F.col(c) for c in columns]).eqNullSafe(F.col("__new"))
+    if delete_if_target is not None:
+        changed = changed | F.coalesce(delete_if_target, F.lit(False))
+    return joined.where(changed).select(*columns, F.col("__stamp").alias(stamp_name))
+
+
 def merge_metrics(
     target: DataFrame,
     source: DataFrame,

@@ -38,7 +38,7 @@ from tablewright.functions import (
 )
 from tablewright.operators.constraints import primary_key_violations
 from tablewright.operators.graph import component_sizes, connected_components
-from tablewright.operators.mutations import merge, merge_metrics, require_mergeable_source
+from tablewright.operators.mutations import merge, merge_metrics, replaced_rows, require_mergeable_source
 from tablewright.operators.relational import high_water_mark
 from tablewright.sources.tables import read_table, table_path
 from tablewright.sources.warehouse import Warehouse
@@ -67,6 +67,9 @@ PRODUCT_SCHEMA = StructType(
        StructField("ean_code", StringType()), StructField("billing_code_alt", StringType())]
 )
 
+# The extra column of the product history table: the load date of the replacing row.
+HISTORY_STAMP = StructField("replaced_on", DateType())
+
 # The product dimension, in its 14-column positional layout.
 DIMENSION_COLUMNS = [
     "product_sk", "product_pk", "product_code", "product_description", "product_type", "stock_unit",
@@ -279,6 +282,7 @@ def load_service_products(
     table: str = "product_target",
     origin: str = SERVICE_ORIGIN,
     remove_flagged: bool = False,
+    history_table: str | None = None,
 ) -> LoadResult:
     """Stage ``feed`` and merge it into ``table``, then write the table's next state.
 
@@ -291,8 +295,13 @@ def load_service_products(
     a load reads and rewrites only that origin's partition and every other
     origin's files stay as they are. With ``remove_flagged``, matched
     target rows whose ``delete_flag`` is 1 are removed instead of replaced.
+    With ``history_table``, the target rows the load replaces with different
+    values or removes are appended there first, each with the replacing
+    row's load date (``replaced_on``), so earlier versions stay auditable.
     A rerun after a stop recomputes from the unchanged table, and rerunning a
-    finished load changes nothing (matched rows take the same values).
+    finished load changes nothing (matched rows take the same values, so no
+    history is added); a stop between the history append and the commit
+    repeats those history rows as exact copies on the rerun.
     """
     quarantine_null_codes(warehouse, feed)
     staged = materialize(stage_products(feed, codes, origin), "staged")
@@ -304,6 +313,10 @@ def load_service_products(
         target = target.where(F.col("origin") == F.lit(origin))
     plan = merge(target, staged, MERGE_KEYS, delete_if_target=flagged)
     counts = plan.metrics.collect()
+    if history_table is not None:
+        replaced = replaced_rows(target, staged, MERGE_KEYS, F.col("load_date"), delete_if_target=flagged)
+        warehouse.create_if_missing(history_table, StructType(PRODUCT_SCHEMA.fields + [HISTORY_STAMP]))
+        warehouse.append(history_table, replaced)
     if by_origin:
         warehouse.commit_partitions(table, plan.state, "origin", [origin])
     else:
@@ -431,6 +444,28 @@ def product_merge_with_delete(spark: SparkSession, source_dir: str, origin: str
 PRODUCT_MERGE_WITH_DELETE_SQL = _merged_sql(STAGE_SERVICE_PRODUCTS_SQL, remove_flagged=True)
 
 
+def product_target_history(spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN) -> DataFrame:
+    """The service load, keeping history: the ``product_target`` rows it replaced with different values.
+
+    Each row is the old version as it stood before the load, with
+    ``replaced_on``, the load date of the staged row that replaced it.
+    """
+    wh = Warehouse.for_run(spark, "catalog")
+    wh.attach("product_target", table_path(source_dir, "product_target"))
+    load_service_products(wh, _feed(spark, source_dir), _codes(spark, source_dir), origin=origin,
+                          history_table="product_target_history")
+    return wh.read("product_target_history")
+
+
+PRODUCT_TARGET_HISTORY_SQL = f"""
+WITH s AS ({STAGE_SERVICE_PRODUCTS_SQL})
+SELECT t.*, s.load_date AS replaced_on
+FROM product_target t JOIN s ON t.product_code = s.product_code AND t.origin = s.origin
+                            AND t.source_system_code = s.source_system_code
+WHERE {" OR ".join(f"t.{c} IS DISTINCT FROM s.{c}" for c in PRODUCT_COLUMNS)}
+"""
+
+
 def product_target_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge-key values of ``product_target`` that have a NULL part or several rows."""
     target = read_table(spark, source_dir, "product_target")

@@ -14,6 +14,7 @@ REPORTS = [
     (catalog.stage_service_products, catalog.STAGE_SERVICE_PRODUCTS_SQL),
     (catalog.product_upsert, catalog.PRODUCT_UPSERT_SQL),
     (catalog.product_upsert_metrics, catalog.PRODUCT_UPSERT_METRICS_SQL),
+    (catalog.product_target_history, catalog.PRODUCT_TARGET_HISTORY_SQL),
     (catalog.product_incremental_upsert, catalog.PRODUCT_INCREMENTAL_UPSERT_SQL),
     (catalog.product_merge_with_delete, catalog.PRODUCT_MERGE_WITH_DELETE_SQL),
     (catalog.incremental_skipped_feed_rows, catalog.INCREMENTAL_SKIPPED_FEED_ROWS_SQL),
@@ -36,3 +37,24 @@ REPORTS = [
 def test_catalog_matches_sql(spark, request, which, report, sql):
     folder = request.getfixturevalue(which)
     assert_same(report(spark, folder), duck(folder), sql)
+
+
+def test_history_records_replaced_versions_once(spark, odd_dir):
+    from tablewright.sources.tables import table_path
+    from tablewright.sources.warehouse import Warehouse
+
+    wh = Warehouse.for_run(spark, "history-test")
+    wh.attach("product_target", table_path(odd_dir, "product_target"))
+    feed, codes = catalog._feed(spark, odd_dir), catalog._codes(spark, odd_dir)
+    cols = catalog.PRODUCT_COLUMNS
+    before = {tuple(r) for r in wh.read("product_target").select(*cols).collect()}
+    catalog.load_service_products(wh, feed, codes, history_table="history")
+    first = wh.read("history").select(*cols).collect()
+    assert first
+    # Every recorded row is a version the table held before the load and no longer holds.
+    after = {tuple(r) for r in wh.read("product_target").select(*cols).collect()}
+    for r in first:
+        assert tuple(r) in before and tuple(r) not in after
+    # A second identical load replaces nothing, so the history does not grow.
+    catalog.load_service_products(wh, feed, codes, history_table="history")
+    assert wh.read("history").count() == len(first)
