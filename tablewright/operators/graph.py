@@ -5,14 +5,19 @@ Entities (services, customers) are linked when they share an attribute value
 with iterated minimum-label propagation on DataFrames:
 
 1. every entity starts labelled with itself;
-2. each attribute takes the smallest label among its entities, and each
-   entity the smallest label among its attributes (two hops per round);
+2. each attribute takes the smallest label among its entities;
 3. every group of entities sharing a label moves together to the smallest
-   label any of its members reached (hooking a tree onto its neighbour), so
-   a label found at one end of a chain reaches the whole group at once;
-4. labels then jump to their own label's label (pointer jumping), which
-   shortens long chains so the number of rounds grows with the logarithm of
-   the chain length rather than with the length itself.
+   attribute label any of its members reached (hooking a tree onto its
+   neighbour), so a label found at one end of a chain reaches the whole
+   group at once; this is one grouped minimum per label, taken straight
+   from the links, with no per-entity step in between;
+4. each label then jumps to where its own target label moved (pointer
+   jumping on the table of labels, which is far smaller than the links),
+   so the number of rounds grows with the logarithm of the chain length
+   rather than with the length itself.
+
+The labels settle when every attribute's entities share one label, which
+is then the smallest entity of their component.
 
 Each round's labels are written to the shared folder, which cuts the
 lineage and lets a lost executor resume from the last round. No pairs of
@@ -49,25 +54,26 @@ def connected_components(
     links = materialize(links, "links")
     labels = links.select("e").distinct().withColumn("label", F.col("e"))
     for _ in range(max_rounds):
-        attr_min = links.join(labels, "e").groupBy("a").agg(F.min("label").alias("alabel"))
-        entity_min = links.join(attr_min, "a").groupBy("e").agg(F.min("alabel").alias("nlabel"))
-        stepped = labels.join(entity_min, "e").select(
-            "e", F.col("label").alias("old"), F.least(F.col("label"), F.col("nlabel")).alias("step")
+        labelled = links.join(labels, "e")
+        attr_min = labelled.groupBy("a").agg(F.min("label").alias("alabel"))
+        # One row per current label: the smallest label any member reached
+        # through any of its attributes (never larger than the label itself).
+        hooked = (
+            labelled.join(attr_min, "a")
+            .groupBy("label")
+            .agg(F.min("alabel").alias("hooked"))
         )
-        # One row per current label, so a label held by most entities is a
-        # grouped minimum combined before the shuffle.
-        roots = stepped.groupBy(F.col("old").alias("root")).agg(F.min("step").alias("hooked"))
-        stepped = stepped.join(roots, stepped["old"] == roots["root"]).select(
-            "e", "old", F.least(F.col("step"), F.col("hooked")).alias("step")
+        nxt = hooked.select(F.col("label").alias("via"), F.col("hooked").alias("jump"))
+        moved = hooked.join(nxt, hooked["hooked"] == nxt["via"], "left").select(
+            F.col("label").alias("root"),
+            F.least(F.col("hooked"), F.coalesce(F.col("jump"), F.col("hooked"))).alias("new"),
         )
-        hop = stepped.select(F.col("e").alias("via"), F.col("step").alias("jump"))
-        jumped = (
-            stepped.join(hop, stepped["step"] == hop["via"], "left")
-            .select("e", "old", F.least(F.col("step"), F.coalesce(F.col("jump"), F.col("step"))).alias("label"))
+        relabelled = labels.join(moved, labels["label"] == moved["root"], "left").select(
+            "e", F.col("label").alias("old"), F.coalesce(F.col("new"), F.col("label")).alias("label")
         )
-        jumped = materialize(jumped, "labels")
-        labels = jumped.select("e", "label")
-        if not jumped.where(F.col("label") != F.col("old")).limit(1).collect():
+        relabelled = materialize(relabelled, "labels")
+        labels = relabelled.select("e", "label")
+        if not relabelled.where(F.col("label") != F.col("old")).limit(1).collect():
             return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
