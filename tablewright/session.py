@@ -14,18 +14,21 @@ def shared_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage that every executor can reach,
     so written tables, stream checkpoints and ``DataFrame.checkpoint()``
-    all go there. When the session has no such setting (a bare local
-    session), a fresh local folder is made and registered as the
-    checkpoint folder, which is only suitable for single-machine runs.
+    all go there; a cluster session without it is refused rather than
+    given a folder on one machine's disk. Only a local session with no
+    setting gets a fresh local folder, registered as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="tablewright-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
+        root = sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
