@@ -29,6 +29,7 @@ REPORTS = [
     catalog.product_master_blank_profile, catalog.service_code_spellings,
     retail_loads.order_customer_reference_check, retail_loads.product_reference_check,
     retail_loads.referential_orphan_report,
+    retail.customer_identity_clusters, retail.customer_survivor_orders, catalog.service_billing_components,
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
