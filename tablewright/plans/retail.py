@@ -560,6 +560,37 @@ def survivor_orders(orders: DataFrame, clusters: DataFrame) -> DataFrame:
     )
 
 
+def cluster_order_summary(orders: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per identity cluster: members, distinct orders, total spent, first and last order dates.
+
+    Orders are collapsed and aggregated per customer first (combined within
+    each task), so the join to the clusters sees one row per customer on
+    each side, and only those per-customer rows are regrouped by cluster;
+    the raw orders are never shuffled by cluster, so a cluster holding a
+    large share of the orders costs one row per customer. Clusters whose
+    customers have no orders report 0 orders and NULL totals and dates.
+    """
+    per_customer = distinct_orders(orders).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("order_total").alias("spent"),
+        F.min("order_date").alias("first"),
+        F.max("order_date").alias("last"),
+    )
+    members = clusters.select("customer_id", "cluster_id").join(per_customer, "customer_id", "left")
+    return members.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("cluster_size"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("order_count"),
+        F.sum("spent").cast("decimal(20,2)").alias("total_spent"),
+        F.min("first").alias("first_order_date"),
+        F.max("last").alias("last_order_date"),
+    )
+
+
+def customer_cluster_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order history per identity cluster, so one person's duplicate registrations count once."""
+    return cluster_order_summary(_orders(spark, source_dir), identity_clusters(_customers(spark, source_dir)))
+
+
 def customer_survivor_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct order re-pointed to the smallest customer id of its customer's identity cluster."""
     return survivor_orders(_orders(spark, source_dir), identity_clusters(_customers(spark, source_dir)))

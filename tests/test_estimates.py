@@ -115,6 +115,40 @@ def test_survivor_orders_repoint_to_smallest_cluster_id(spark, request, which):
     assert got == want
 
 
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_cluster_order_summary_matches_brute_force(spark, request, which):
+    folder = request.getfixturevalue(which)
+    con = duck(folder)
+    rows = con.execute(
+        "SELECT customer_id, regexp_replace(tax_id, '[^0-9]', '', 'g'), lower(trim(contact_info, ' ')) "
+        "FROM shop_customers"
+    ).fetchall()
+    edges = [(cid, "tax:" + t) for cid, t, _ in rows if t] + [(cid, "contact:" + c) for cid, _, c in rows if c]
+    linked = _brute_components(edges)
+    cluster = {cid: linked.get(cid, (cid, 1))[0] for cid, _, _ in rows}
+    want = {}
+    for cid in cluster.values():
+        want.setdefault(cid, [0, 0, None, None, None])
+    for cid in cluster:
+        want[cluster[cid]][0] += 1
+    orders = con.execute(
+        "SELECT DISTINCT order_id, customer_id, order_total, order_date FROM purchase_orders "
+        "WHERE customer_id IS NOT NULL"
+    ).fetchall()
+    for _, cid, total, day in orders:
+        if cid not in cluster:
+            continue
+        w = want[cluster[cid]]
+        w[1] += 1
+        if total is not None:
+            w[2] = total if w[2] is None else w[2] + total
+        w[3] = day if w[3] is None else min(w[3], day)
+        w[4] = day if w[4] is None else max(w[4], day)
+    got = {r.cluster_id: [r.cluster_size, r.order_count, r.total_spent, r.first_order_date, r.last_order_date]
+           for r in retail.customer_cluster_order_summary(spark, folder).collect()}
+    assert got == want
+
+
 def test_survivor_orders_on_built_rows(spark):
     # Made-up customers: 1, 2 and 4 share a taxpayer number or a contact; 3 stands alone.
     customers = spark.createDataFrame(

@@ -30,6 +30,7 @@ REPORTS = [
     retail_loads.order_customer_reference_check, retail_loads.product_reference_check,
     retail_loads.referential_orphan_report,
     retail.customer_identity_clusters, retail.customer_survivor_orders, catalog.service_billing_components,
+    retail.customer_cluster_order_summary,
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
