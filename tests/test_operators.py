@@ -262,3 +262,24 @@ def test_cleansing_expressions(spark):
         (None, "0000 7", "   ", "\t-3", "\t-3"),
         ("", None, "\t", "x", "x"),
     ]
+
+
+def test_cluster_session_without_shared_folder_is_refused():
+    from tablewright.session import shared_root
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        master = "spark://cluster:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Session:
+        conf = Conf()
+        sparkContext = Context()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(Session())
