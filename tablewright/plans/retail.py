@@ -549,7 +549,10 @@ def survivor_orders(orders: DataFrame, clusters: DataFrame) -> DataFrame:
     customer table.
     """
     survivors = clusters.select("customer_id", F.col("cluster_id").alias("__survivor"))
-    joined = distinct_orders(orders).join(survivors, "customer_id", "left")
+    # Rows sharing an order id are copies, so projecting before the distinct
+    # keeps the same rows and leaves unused columns out of the scan.
+    wanted = orders.select("order_id", "order_date", "status", "order_total", "customer_id")
+    joined = distinct_orders(wanted).join(survivors, "customer_id", "left")
     return joined.select(
         "order_id",
         "order_date",
@@ -570,7 +573,8 @@ def cluster_order_summary(orders: DataFrame, clusters: DataFrame) -> DataFrame:
     large share of the orders costs one row per customer. Clusters whose
     customers have no orders report 0 orders and NULL totals and dates.
     """
-    per_customer = distinct_orders(orders).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    wanted = orders.select("order_id", "customer_id", "order_total", "order_date")
+    per_customer = distinct_orders(wanted).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("order_total").alias("spent"),
         F.min("order_date").alias("first"),
