@@ -1,30 +1,23 @@
 """Connected components of a bipartite graph of entities and the attributes they share.
 
 Entities (services, customers) are linked when they share an attribute value
-(a billing code, a taxpayer number, a contact). The components are found
-with iterated minimum-label propagation on DataFrames:
+(a billing code, a taxpayer number, a contact). Each round contracts the graph:
 
-1. every entity starts labelled with itself;
-2. each attribute takes the smallest label among its entities;
-3. every group of entities sharing a label moves together to the smallest
-   attribute label any of its members reached (hooking a tree onto its
-   neighbour), so a label found at one end of a chain reaches the whole
-   group at once; this is one grouped minimum per label, taken straight
-   from the links, with no per-entity step in between;
-4. each label then jumps to where its own target label moved (pointer
-   jumping on the table of labels, which is far smaller than the links),
-   so the number of rounds grows with the logarithm of the chain length
-   rather than with the length itself.
+1. every entity gets a random rank, drawn anew each round;
+2. each attribute names the lowest-ranked of its entities, and each entity moves
+   to the lowest-ranked one that any of its attributes names;
+3. entities that moved together become one, repeated links go, and so do the
+   attributes that are left with a single entity.
 
-The labels settle when every attribute's entities share one label, which
-is then the smallest entity of their component.
+Random ranks halve even a long chain of links in each round, so the rounds grow
+with the logarithm of the chain, and each works on fewer links than the last. The
+rounds end when no attribute links two entities. The moves are then followed from
+the last round back to the first, and each group takes its smallest entity's name.
 
-Each round's labels are written to the shared folder, which cuts the
-lineage and lets a lost executor resume from the last round. No pairs of
-entities within an attribute group are formed, so an attribute shared by a
-large share of the entities costs a grouped minimum, not a quadratic join;
-the joins back onto that attribute are the kind adaptive execution splits
-when one key is skewed.
+Each round's moves and links are written to the shared folder, which cuts the
+lineage and lets a job that loses an executor go on from there. No pairs of
+entities within an attribute are formed: an attribute shared by a large share of
+the entities costs a grouped minimum.
 """
 
 from __future__ import annotations
@@ -34,12 +27,7 @@ from pyspark.sql import functions as F
 from tablewright.session import materialize
 
 
-def connected_components(
-    edges: DataFrame,
-    entity: str = "entity",
-    attribute: str = "attribute",
-    max_rounds: int = 64,
-) -> DataFrame:
+def connected_components(edges: DataFrame, entity: str = "entity", attribute: str = "attribute") -> DataFrame:
     """Label each entity of ``edges`` with the smallest entity of its component.
 
     ``edges`` holds one row per (entity, attribute) link; rows with a NULL in
@@ -52,30 +40,25 @@ def connected_components(
         .distinct()
     )
     links = materialize(links, "links")
-    labels = links.select("e").distinct().withColumn("label", F.col("e"))
-    for _ in range(max_rounds):
-        labelled = links.join(labels, "e")
-        attr_min = labelled.groupBy("a").agg(F.min("label").alias("alabel"))
-        # One row per current label: the smallest label any member reached
-        # through any of its attributes (never larger than the label itself).
-        hooked = (
-            labelled.join(attr_min, "a")
-            .groupBy("label")
-            .agg(F.min("alabel").alias("hooked"))
-        )
-        nxt = hooked.select(F.col("label").alias("via"), F.col("hooked").alias("jump"))
-        moved = hooked.join(nxt, hooked["hooked"] == nxt["via"], "left").select(
-            F.col("label").alias("root"),
-            F.least(F.col("hooked"), F.coalesce(F.col("jump"), F.col("hooked"))).alias("new"),
-        )
-        relabelled = labels.join(moved, labels["label"] == moved["root"], "left").select(
-            "e", F.col("label").alias("old"), F.coalesce(F.col("new"), F.col("label")).alias("label")
-        )
-        relabelled = materialize(relabelled, "labels")
-        labels = relabelled.select("e", "label")
-        if not relabelled.where(F.col("label") != F.col("old")).limit(1).collect():
-            return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    entities, moves = links.select("e").distinct(), []
+    while True:
+        rank = F.struct(F.xxhash64(F.lit(len(moves)), "e"), "e")
+        named = links.groupBy("a").agg(F.min(rank).alias("named"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        linked = links.join(named.select("a", "named"), "a")
+        moved = materialize(linked.groupBy("e").agg(F.min("named")["e"].alias("to")), "moves")
+        if moved.isEmpty():
+            break
+        moves.append(moved)
+        links = materialize(links.join(moved, "e").select(F.col("to").alias("e"), "a").distinct(), "links")
+    labels = entities.select("e", F.col("e").alias("root"))
+    if moves:
+        follow = moves.pop()
+        while moves:
+            later = follow.select(F.col("e").alias("to"), F.col("to").alias("last"))
+            follow = moves.pop().join(later, "to", "left").select("e", F.coalesce("last", "to").alias("to"))
+        labels = materialize(entities.join(follow, "e", "left").select("e", F.coalesce("to", "e").alias("root")), "labels")
+    smallest = labels.groupBy("root").agg(F.min("e").alias("component"))
+    return labels.join(smallest, "root").select(F.col("e").alias(entity), "component")
 
 
 def component_sizes(labels: DataFrame, entity: str = "entity", component: str = "component") -> DataFrame:
