@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablewright.llm.tokens import WordEncoder, read_tokenizer, slices
 from tablewright.session import run_folder
@@ -50,35 +51,39 @@ def decode(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def _token_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+def _token_ids(docs: DataFrame, tokenizer_json: str, end_id: int, kind: str) -> DataFrame:
+    """``(doc_id, ids)`` of every row, and a row for each task with the ``counts`` of all its ids."""
+    shared, names = docs.sparkSession.sparkContext.broadcast(tokenizer_json), ["doc_id", "ids", "counts"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.shared(shared.value)
+        encoder, total = WordEncoder.shared(shared.value), np.zeros(1, "i8")
         for batch in batches:
             for part in slices(batch, "text", _BLOCK_BYTES):
                 ids, at = encoder.encode(part.column("text"))
-                end = np.array([end_id], "<u4").tobytes()
-                rows = [ids[a:b].tobytes() + end for a, b in zip(at, at[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "ids"])
+                ids = np.insert(ids, at[1:], end_id)
+                own = np.bincount(ids)
+                total = np.pad(total, (0, max(0, len(own) - len(total))))
+                total[: len(own)] += own
+                at, ids = at + np.arange(len(at)), ids.astype(kind)
+                rows = pa.array([ids[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), rows, pa.nulls(len(rows), pa.binary())], names)
+        counts = pa.array([total.astype("<i8").tobytes()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), counts], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, ids binary, counts binary")
 
 
-def _by_frequency(tokens: DataFrame) -> list[int]:
+def _by_frequency(counts: DataFrame) -> list[int]:
     """All token ids of the corpus, most frequent first; there are no more than the vocabulary has."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1, "i8")
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                total = np.pad(total, (0, max(0, len(own) - len(total))))
-                total[: len(own)] += own
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+            for counts in batch.column(0):
+                total = np.frombuffer(counts.as_buffer(), "<i8")
+                used = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    counted = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = counts.mapInArrow(each, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     return [row["id"] for row in counted.orderBy(F.desc("n"), "id").collect()]
 
 
@@ -91,9 +96,10 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int =
     """
     spark = docs.sparkSession
     staged = f"{path}/staged"
-    _token_ids(docs, tokenizer_json, end_id).write.option("compression", "zstd").parquet(staged)
-    tokens = spark.read.parquet(staged)
-    ids = _by_frequency(tokens)
+    kind = "<u2" if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 1 << 16 else "<u4"
+    _token_ids(docs, tokenizer_json, end_id, kind).write.option("compression", "zstd").parquet(staged)
+    tokens = spark.read.parquet(staged).where("ids is not null").select("doc_id", "ids")
+    ids = _by_frequency(spark.read.parquet(staged).where("counts is not null").select("counts"))
     spark.createDataFrame(pa.table({"rank": pa.array(range(len(ids)), pa.int64()), "id": pa.array(ids, pa.int64())})).coalesce(1).write.parquet(f"{path}/ranks")
     rank = np.zeros(max(ids, default=0) + 1, "<u4")
     rank[ids] = np.arange(len(ids))
@@ -102,12 +108,12 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int =
     kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
+        before, width = 0, np.dtype(kind).itemsize
         for batch in batches:
             for part in slices(batch, "ids", _BLOCK_BYTES):
                 rows = part.column("ids").to_pylist()
-                numbers = shared.value[np.frombuffer(b"".join(rows), "<u4")]
-                row = [TaskContext.get().partitionId(), before, part.column("doc_id").to_pylist(), [len(r) // 4 for r in rows], *encode(numbers)]
+                numbers = shared.value[np.frombuffer(b"".join(rows), kind)]
+                row = [TaskContext.get().partitionId(), before, part.column("doc_id").to_pylist(), [len(r) // width for r in rows], *encode(numbers)]
                 yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], fields)
                 before += len(numbers)
 

@@ -56,6 +56,7 @@ class WordEncoder:
         ids = lambda text: self.plain.encode(text, add_special_tokens=False).ids
         self.spaces_count = ids("a a") != ids("a") * 2
         self.letters = byte_letters()
+        self.space = chr(self.letters[32])
         self.stops = {c: self.pack(ids(c)) for c in ".,"}
         self.known: dict[str, bytes] = {}
 
@@ -81,8 +82,8 @@ class WordEncoder:
         text = self._spelled(word)
         if self.normalizer:
             text = text.lower() if text.isascii() else self.normalizer.normalize_str(text)
-        if not text.isascii() or text[:1] == " ":
-            text = text.encode().decode("latin-1").translate(self.letters)
+        # In ASCII words, the space before them is all that byte-level vocabularies write otherwise.
+        text = text.replace(" ", self.space) if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
         return self.pack([t.id for t in self.merges(text)])
 
     def _learn(self, words: list[str]) -> None:
