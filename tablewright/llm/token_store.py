@@ -30,6 +30,7 @@ from tablewright.session import run_folder
 from tablewright.sources.tables import read_table
 
 _BLOCK_BYTES = 4_000_000
+_BLOCK_ROWS = 10_000
 #: For each control byte, the bytes of its four numbers.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -58,7 +59,7 @@ def _token_ids(docs: DataFrame, tokenizer_json: str, end_id: int, kind: str) ->
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total = WordEncoder.shared(shared.value), np.zeros(1, "i8")
         for batch in batches:
-            for part in slices(batch, "text", _BLOCK_BYTES):
+            for part in slices(batch, "text"):
                 ids, at = encoder.encode(part.column("text"))
                 ids = np.insert(ids, at[1:], end_id)
                 own = np.bincount(ids)
@@ -110,7 +111,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int =
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, width = 0, np.dtype(kind).itemsize
         for batch in batches:
-            for part in slices(batch, "ids", _BLOCK_BYTES):
+            for part in slices(batch, "ids", _BLOCK_BYTES, _BLOCK_ROWS):
                 rows = part.column("ids").to_pylist()
                 numbers = shared.value[np.frombuffer(b"".join(rows), kind)]
                 row = [TaskContext.get().partitionId(), before, part.column("doc_id").to_pylist(), [len(r) // width for r in rows], *encode(numbers)]

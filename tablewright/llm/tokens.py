@@ -24,7 +24,7 @@ _UNUSUAL_SPACE = (
     r"|[ \n][ \n]|\A[ \n]|[ \n]\z"
 )
 _FIRST = "\x01"
-_WORDS_KEPT = 1_000_000
+_WORDS_KEPT = 500_000
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
 
@@ -149,9 +149,10 @@ class WordEncoder:
         return ids, np.concatenate([[0], np.cumsum(counts)])[: n + 1]
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 16_000_000) -> Sequence[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose ``column`` holds about ``max_bytes`` at most, one row at least."""
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4_000_000, max_rows: int = 1000) -> Sequence[pa.RecordBatch]:
+    """Cut a batch into runs of at most ``max_rows`` rows whose ``column`` holds about ``max_bytes``, one row at least."""
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype("i8")
-    part = (np.cumsum(size) - size) // max_bytes
+    full = np.maximum(size, -(-max_bytes // max_rows))
+    part = (np.cumsum(full) - full) // max_bytes
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(size)]
     return [batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a]
