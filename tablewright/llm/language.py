@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.folds import fold, sample_by_id
-from tablewright.llm.tokens import slices
+from tablewright.llm.tokens import releasing, slices
 from tablewright.sources.tables import read_table
 
 NO_LANGUAGE = "und"
@@ -105,7 +105,7 @@ def train_languages(labelled: DataFrame, most: int = 4000) -> LanguageModel | No
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(shares, pa.binary())], ["lang", "shares"])
 
     usable = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    rows = sample_by_id(usable, most).select("lang", "text").mapInArrow(each, "lang string, shares binary").toArrow()
+    rows = sample_by_id(usable, most).select("lang", "text").mapInArrow(releasing(each), "lang string, shares binary").toArrow()
     if not len(rows):
         return None
     order = np.lexsort([rows.column("shares").to_pylist(), rows.column("lang").to_pylist()])
@@ -142,7 +142,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, least_lead: float = 0
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "ambiguous"])
 
     schema = "doc_id long, lang_pred string, score double, ambiguous boolean"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(each), schema)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, least_lead: float = 0.1) -> DataFrame:
@@ -154,7 +154,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, least_lead: fl
             for part in slices(batch, "text"):
                 yield part.filter(pa.array(~_judge(shared.value, part.column(at), least_lead)[2]))
 
-    return docs.mapInArrow(each, docs.schema)
+    return docs.mapInArrow(releasing(each), docs.schema)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

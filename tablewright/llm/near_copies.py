@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tablewright.llm.tokens import releasing
 from tablewright.operators.graph import connected_components
 from tablewright.session import materialize
 from tablewright.sources.tables import read_table
@@ -58,7 +59,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(each), "doc_id long, fingerprint long")
 
 
 def _one_bit_away(value: F.Column, bits: int, only_cleared: bool = False) -> F.Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tokens import WordEncoder, read_tokenizer, slices
+from tablewright.llm.tokens import WordEncoder, read_tokenizer, releasing, slices
 from tablewright.session import materialize
 from tablewright.sources.tables import read_table
 
@@ -79,7 +79,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, schema)
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(each), schema)
     return materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.boosting import BoostedTrees
-from tablewright.llm.tokens import slices
+from tablewright.llm.tokens import releasing, slices
 from tablewright.sources.tables import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -231,7 +231,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 spans = [pa.array([written(a) for a, _ in found], pa.string()), pa.array([written(a + b) for a, b in found], pa.string())]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *spans], ["doc_id", "base_spans", "spans"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, base_spans string, spans string")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(each), "doc_id long, base_spans string, spans string")
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -245,7 +245,7 @@ def redact(docs: DataFrame) -> DataFrame:
                 clean = [text and redacted(text, a + b) for text, (a, b) in zip(texts, find_spans(texts, judge.value))]
                 yield part.set_column(at, part.schema.field(at), pa.array(clean, part.schema.field(at).type))
 
-    return docs.mapInArrow(each, docs.schema)
+    return docs.mapInArrow(releasing(each), docs.schema)
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

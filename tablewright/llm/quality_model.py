@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.folds import fold, sample_by_id
-from tablewright.llm.tokens import slices
+from tablewright.llm.tokens import releasing, slices
 from tablewright.session import materialize
 from tablewright.sources.tables import read_table
 
@@ -80,7 +80,7 @@ def train_word_vectors(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.astype("f4").tobytes() for s in sums.values()], pa.binary())], ["block", "sums"])
 
     schema = "block int, sums binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect()
+    rows = docs.select("text").mapInArrow(releasing(count), schema).repartition("block").mapInArrow(releasing(add), schema).collect()
     vectors = np.zeros((_WORDS // _BLOCK, _BLOCK * _SIZE), "f4")
     for block, sums in rows:
         vectors[block] = np.frombuffer(sums, "f4")
@@ -111,7 +111,7 @@ def pool(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
                 out = np.array([describe(vectors, ids[a:b]) for a, b in zip(at, at[1:])])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([x.tobytes() for x in out], pa.binary())], ["doc_id", "pooled"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, pooled binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(each), "doc_id long, pooled binary")
 
 
 @dataclass
@@ -185,7 +185,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Dat
             score = shared.value.probability(x) if shared.value else np.full(len(x), 0.5)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], ["doc_id", "score"])
 
-    return pooled.mapInArrow(each, "doc_id long, score double")
+    return pooled.mapInArrow(releasing(each), "doc_id long, score double")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,13 +30,13 @@ RULES = [
     ("exclaimed_word_share", None, 0.5, 10),
 ]
 
-#: The ratios, from the measures of ``measure``.
+#: Each ratio's two measures; see ``measure``.
 RATIOS = {
-    "word_length": F.col("word_chars") / F.col("n_words"),
-    "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-    "stop_word_share": F.col("n_stop_words") / F.col("n_words"),
-    "repeated_line_share": F.col("n_dup_lines") / F.col("n_lines"),
-    "exclaimed_word_share": F.col("n_exclaimed") / F.col("n_words"),
+    "word_length": ("word_chars", "n_words"),
+    "symbols_per_word": ("n_symbols", "n_words"),
+    "stop_word_share": ("n_stop_words", "n_words"),
+    "repeated_line_share": ("n_dup_lines", "n_lines"),
+    "exclaimed_word_share": ("n_exclaimed", "n_words"),
 }
 
 _WINDOW = 5
@@ -89,7 +89,7 @@ def verdict(rules: list[tuple] = RULES) -> Column:
     """True if the measures break no rule of the table."""
     good = F.lit(True)
     for ratio, least, most, from_words in rules:
-        value = RATIOS[ratio]
+        value = F.try_divide(*map(F.col, RATIOS[ratio]))
         held = F.lit(True) if least is None else value >= least
         held = held if most is None else held & (value <= most)
         good = good & ((F.col("n_words") < from_words) | F.coalesce(held, F.lit(True)))

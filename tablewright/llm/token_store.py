@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablewright.llm.tokens import WordEncoder, read_tokenizer, slices
+from tablewright.llm.tokens import WordEncoder, read_tokenizer, releasing, slices
 from tablewright.session import run_folder
 from tablewright.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def _token_ids(docs: DataFrame, tokenizer_json: str, end_id: int, kind: str) ->
         counts = pa.array([total.astype("<i8").tobytes()], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), counts], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, ids binary, counts binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(each), "doc_id long, ids binary, counts binary")
 
 
 def _by_frequency(counts: DataFrame) -> list[int]:
@@ -84,7 +84,7 @@ def _by_frequency(counts: DataFrame) -> list[int]:
                 used = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    counted = counts.mapInArrow(each, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = counts.mapInArrow(releasing(each), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     return [row["id"] for row in counted.orderBy(F.desc("n"), "id").collect()]
 
 
@@ -120,7 +120,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int =
 
     ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     schema = "part int, before long, doc_ids array<long>, counts array<long>, control binary, data binary"
-    ordered.mapInArrow(blocks, schema).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(releasing(blocks), schema).write.parquet(f"{path}/blocks")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -147,7 +147,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
     placed = blocks.join(parts, "part").select((F.col("before") + F.col("part_start")).alias("start"), "doc_ids", "counts", "control", "data")
-    return placed.mapInArrow(each, "doc_id long, start long, ids binary")
+    return placed.mapInArrow(releasing(each), "doc_id long, start long, ids binary")
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:

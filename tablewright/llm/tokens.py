@@ -8,8 +8,9 @@ results are kept for later batches of the same worker.
 
 from __future__ import annotations
 
+import ctypes
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +150,21 @@ class WordEncoder:
         return ids, np.concatenate([[0], np.cumsum(counts)])[: n + 1]
 
 
+def releasing(each: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``each``, but at its end the memory it has freed goes back to the system.
+
+    Spark keeps Python workers for later stages, and a worker would hold on to its peak.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        yield from each(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return run
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4_000_000, max_rows: int = 1000) -> Sequence[pa.RecordBatch]:
     """Cut a batch into runs of at most ``max_rows`` rows whose ``column`` holds about ``max_bytes``, one row at least."""
     size = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype("i8")

@@ -82,9 +82,9 @@ def revisits(records: DataFrame, key: str, least_bytes: int) -> DataFrame:
     ``key`` keeps it.
     """
     size = F.coalesce(F.octet_length("payload"), F.lit(0))
-    one = records.where(size >= least_bytes).select("record_id", key, "url", "date", F.sha1("payload").alias("digest"))
+    one = records.where(size >= least_bytes).select("record_id", F.col(key).alias("key"), "url", "date", F.sha1("payload").alias("digest"))
     one = materialize(one, "digests")
-    kept = F.max(F.struct(key, "record_id", "url", "date")).alias("kept")
+    kept = F.max(F.struct("key", "record_id", "url", "date")).alias("kept")
     groups = one.groupBy("digest").agg(kept, F.count(F.lit(1)).alias("n")).where("n > 1")
     found = one.join(groups, "digest").where("record_id != kept.record_id")
     return materialize(
