@@ -67,22 +67,25 @@ def decode_sentinel(c: Column | str, labels: Mapping[str, str] = SENTINEL_LABELS
 
 
 def ilike_pattern(c: Column | str, pattern: str) -> Column:
-    """Case-insensitive LIKE ('%' any run of characters) using Unicode lower-casing."""
-    return _col(c).ilike(pattern)
+    """Case-insensitive match of the whole value, using Unicode lower-casing.
+
+    ``%`` stands for any run of characters; every other character stands for itself.
+    """
+    return _col(c).ilike(pattern.replace("\\", "\\\\").replace("_", "\\_"))
 
 
 def starts_with_ignore_case(c: Column | str, prefix: str) -> Column:
-    return _col(c).ilike(prefix + "%")
+    return ilike_pattern(c, prefix + "%")
 
 
 def contains_ignore_case(c: Column | str, word: str) -> Column:
-    return _col(c).ilike("%" + word + "%")
+    return ilike_pattern(c, "%" + word + "%")
 
 
 def is_blank(c: Column | str) -> Column:
     """Non-empty and made only of spaces and tabs."""
     c = _col(c)
-    return (c != "") & c.rlike("^[ \t]+$")
+    return (c != "") & c.rlike(r"\A[ \t]+\z")
 
 
 def is_sentinel(c: Column | str, codes: Mapping[str, str] = SENTINEL_LABELS) -> Column:

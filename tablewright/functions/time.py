@@ -17,8 +17,8 @@ def shift_hours(c: Column | str, hours: int) -> Column:
 def load_timestamp(now: dt.datetime | None = None, offset_hours: int = -3) -> Column:
     """The load instant stamped on every row: the run clock shifted by ``offset_hours``.
 
-    ``now`` fixes the clock so a rerun writes the same rows; without it the
-    query's current timestamp is used.
+    ``now`` fixes the clock so a rerun writes the same rows; without a zone of its
+    own it is in the session's. Without ``now`` the query's current timestamp is used.
     """
-    clock = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    clock = F.current_timestamp() if now is None else F.lit(now.isoformat(sep=" ")).cast("timestamp")
     return shift_hours(clock, offset_hours)

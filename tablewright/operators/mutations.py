@@ -17,6 +17,11 @@ from pyspark.sql.types import StructType
 from tablewright.operators.constraints import KeyViolation
 
 
+#: How values of a type are written in text batches; a cast alone would accept more.
+WRITTEN_FORMS = {name: r"\A-?[0-9]+\z" for name in ("long", "integer", "short", "byte")}
+WRITTEN_FORMS["date"] = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
 class BadBatch(ValueError):
     """Raised when a batch holds a value that does not convert to the table's type."""
 
@@ -27,14 +32,16 @@ class BadBatch(ValueError):
 def conversion_failures(batch: DataFrame, schema: StructType) -> DataFrame:
     """Rows of a text batch with a value that does not convert to ``schema``'s type.
 
-    A value fails when it is not NULL and ``try_cast`` gives NULL. Columns are
+    A value fails when it is not NULL and ``try_cast`` gives NULL, or when a whole
+    number is not written in digits or a date not as ``yyyy-MM-dd``. Columns are
     bound by name.
     """
     lower = {c.lower(): c for c in batch.columns}
     bad = F.lit(False)
     for field in schema.fields:
         src = F.col("`" + lower[field.name.lower()] + "`")
-        bad = bad | (src.isNotNull() & src.try_cast(field.dataType).isNull())
+        form = WRITTEN_FORMS.get(field.dataType.typeName(), "")
+        bad = bad | (src.isNotNull() & (src.try_cast(field.dataType).isNull() | ~src.rlike(form)))
     return batch.where(bad)
 
 

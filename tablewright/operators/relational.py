@@ -77,7 +77,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_pos") -
     local = F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
     return (
         ranged.join(F.broadcast(offsets), part == F.col("__part"))
-        .withColumn(name, (F.col("__offset") + local + 1).cast("int"))
+        .withColumn(name, F.col("__offset") + local + 1)
         .drop("__mid", "__part", "__offset")
     )
 

@@ -217,10 +217,10 @@ def stage_products(feed: DataFrame, codes: DataFrame, origin: str = SERVICE_ORIG
 
 
 def quarantine_null_codes(warehouse: Warehouse, feed: DataFrame, table: str = "service_feed_quarantine") -> None:
-    """Append feed rows with no service code, with a reason, to a quarantine table."""
+    """Put feed rows with no service code, with a reason, into a quarantine table; a rerun adds none twice."""
     bad = feed.where(F.col("service_code").isNull()).withColumn("reason", F.lit("null_service_code"))
     warehouse.create_if_missing(table, bad.schema)
-    warehouse.append(table, bad)
+    warehouse.put(table, bad)
 
 
 def stage_service_products(spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN) -> DataFrame:

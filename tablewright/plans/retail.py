@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions import digits_only, starts_with_ignore_case, contains_ignore_case
+from tablewright.functions import contains_ignore_case, digits_only, ilike_pattern, starts_with_ignore_case
 from tablewright.operators.relational import latest_per_key, number_rows
 from tablewright.sources.tables import read_table, table_path
 
@@ -36,10 +36,13 @@ def _products(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "catalog_products")
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Orders with repeated rows collapsed. Rows sharing an order id are exact copies,
-    so a distinct over all columns (a hash aggregate) is the same as keeping one per id."""
-    return orders.distinct()
+def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """Orders with repeated rows collapsed, all columns or ``order_id`` and the named ones.
+
+    Rows sharing an order id are exact copies, so a distinct (a hash aggregate) over any
+    columns with the id is the same as keeping one per id; the others are not read.
+    """
+    return (orders.select("order_id", *columns) if columns else orders).distinct()
 
 
 def month_of(c: str) -> F.Column:
@@ -167,7 +170,7 @@ def products_price_range_by_name(
     return number_rows(
         _price_range(spark, source_dir, low, high),
         [F.col("product_name").asc(), F.col("product_id").asc()],
-    )
+    ).withColumn("row_pos", F.col("row_pos").cast("int"))
 
 
 PRODUCTS_PRICE_RANGE_BY_NAME_SQL = """
@@ -183,7 +186,7 @@ def products_price_range_by_supplier(
     return number_rows(
         _price_range(spark, source_dir, low, high),
         [F.col("supplier_id").desc_nulls_last(), F.col("product_id").asc()],
-    )
+    ).withColumn("row_pos", F.col("row_pos").cast("int"))
 
 
 PRODUCTS_PRICE_RANGE_BY_SUPPLIER_SQL = """
@@ -202,7 +205,7 @@ def products_name_exact(spark: SparkSession, source_dir: str, name: str | None =
         name = products.agg(F.lower(F.min_by("product_name", "product_id"))).collect()[0][0]
         if name is None:
             return products.limit(0)
-    return products.where(F.col("product_name").ilike(name))
+    return products.where(ilike_pattern("product_name", name))
 
 
 PRODUCTS_NAME_EXACT_SQL = """
@@ -245,7 +248,7 @@ def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     combined within each task, so a customer with a large share of the
     orders does not overload one task.
     """
-    orders = distinct_orders(_orders(spark, source_dir)).where(F.col("customer_id").isNotNull())
+    orders = distinct_orders(_orders(spark, source_dir), "customer_id", "order_total", "order_date").where(F.col("customer_id").isNotNull())
     per_customer = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("order_total").alias("total_spent"),
@@ -280,7 +283,7 @@ def monthly_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     so only the count and total read the de-duplicated orders.
     """
     raw = _orders(spark, source_dir)
-    months = distinct_orders(raw).groupBy(month_of("order_date").alias("month")).agg(
+    months = distinct_orders(raw, "order_date", "order_total").groupBy(month_of("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("order_total").cast("decimal(20,2)").alias("gross_revenue"),
     )
@@ -430,7 +433,7 @@ DISTINCT_CUSTOMER_STATUS_PAIRS_SQL = "SELECT DISTINCT customer_id, status FROM p
 
 def order_ship_lead_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order month: orders with both dates, mean and maximum lead days, and negative leads."""
-    orders = distinct_orders(_orders(spark, source_dir)).where(
+    orders = distinct_orders(_orders(spark, source_dir), "order_date", "est_ship_date").where(
         F.col("order_date").isNotNull() & F.col("est_ship_date").isNotNull()
     )
     lead = F.datediff("est_ship_date", "order_date")
@@ -456,6 +459,44 @@ FROM o GROUP BY 1
 """
 
 
+def customer_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's orders numbered by date, with the days since the one before and the running total.
+
+    Orders are put in order within a customer's month, and months are carried forward by
+    their counts and sums, so a customer with very many orders is not sorted in one task.
+    """
+    orders = distinct_orders(_orders(spark, source_dir), "customer_id", "order_date", "order_total")
+    orders = orders.where(F.col("customer_id").isNotNull()).withColumn("month", F.trunc("order_date", "month"))
+    in_month = Window.partitionBy("customer_id", "month").orderBy("order_date", "order_id")
+    before = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = orders.groupBy("customer_id", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("order_total").alias("total"), F.max("order_date").alias("last")
+    )
+    months = months.select(
+        "customer_id", "month", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
+        F.sum("total").over(before).alias("total_before"), F.max("last").over(before).alias("last_before"),
+    )
+    placed = orders.select(
+        "customer_id", "month", "order_id", "order_date", F.row_number().over(in_month).alias("n"),
+        F.lag("order_date").over(in_month).alias("previous"), F.sum("order_total").over(in_month).alias("total"),
+    )
+    total = F.coalesce(F.col("total_before") + F.col("total"), "total_before", "total")
+    return placed.join(months, ["customer_id", "month"]).select(
+        "customer_id", "order_id", "order_date", (F.col("n_before") + F.col("n")).alias("order_no"),
+        F.datediff("order_date", F.coalesce("previous", "last_before")).alias("days_since_previous"),
+        total.cast("decimal(20,2)").alias("running_total"),
+    )
+
+
+CUSTOMER_ORDER_SEQUENCE_SQL = """
+SELECT customer_id, order_id, order_date, row_number() OVER w AS order_no,
+       CAST(date_diff('day', lag(order_date) OVER w, order_date) AS INTEGER) AS days_since_previous,
+       CAST(sum(order_total) OVER w AS DECIMAL(20,2)) AS running_total
+FROM (SELECT DISTINCT * FROM purchase_orders WHERE customer_id IS NOT NULL)
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id)
+"""
+
+
 # -- approximate aggregates ---------------------------------------------------------------
 
 
@@ -478,7 +519,7 @@ def approx_order_total_quantiles(spark: SparkSession, source_dir: str, accuracy:
     ``percentile_approx`` keeps a bounded-size quantile summary per status and
     task (rank error at most 1/``accuracy``), merged after the shuffle.
     """
-    orders = distinct_orders(_orders(spark, source_dir)).where(
+    orders = distinct_orders(_orders(spark, source_dir), "order_total", "status").where(
         F.col("order_total").isNotNull() & F.col("status").isNotNull()
     )
     q = F.percentile_approx(F.col("order_total").cast("double"), [0.5, 0.9, 0.99], accuracy)

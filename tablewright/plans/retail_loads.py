@@ -85,12 +85,12 @@ def load_gold_orders(
     marked = materialize(gold_candidates(orders, customers, threshold), "gold-candidates")
     orphans = marked.where(F.col("__orphan")).select(*ORDER_COLUMNS).withColumn("reason", F.lit("unknown_customer"))
     warehouse.create_if_missing(rejected, orphans.schema)
-    warehouse.append(rejected, orphans)
     gold = _as_gold(marked.where(~F.col("__orphan")))
     require_primary_key(gold, ["gold_order_id"], "gold orders")
     clash = new_key_conflicts(warehouse.read(table), gold, ["gold_order_id"]).limit(1).collect()
     if clash:
         raise KeyViolation(f"gold orders: key already stored: {clash[0].asDict()}")
+    warehouse.put(rejected, orphans)
     return warehouse.append(table, gold)
 
 
@@ -287,8 +287,8 @@ def route_orders(warehouse: Warehouse, classified: DataFrame,
     bad = classified.where(F.col("reason").isNotNull())
     warehouse.create_if_missing(clean, good.schema)
     warehouse.create_if_missing(quarantine, bad.schema)
-    warehouse.append(clean, good)
-    warehouse.append(quarantine, bad)
+    warehouse.put(clean, good)
+    warehouse.put(quarantine, bad)
     return warehouse.read(clean).withColumn("reason", F.lit(None).cast("string")).unionByName(warehouse.read(quarantine))
 
 

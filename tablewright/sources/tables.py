@@ -13,9 +13,3 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table. Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(source_dir, name))
-
-
-def register_views(spark: SparkSession, source_dir: str, names: list[str]) -> None:
-    """Expose raw tables as temporary views under their own names, for SQL jobs."""
-    for name in names:
-        read_table(spark, source_dir, name).createOrReplaceTempView(name)

@@ -29,6 +29,10 @@ from pyspark.sql.types import StructType
 from tablewright.session import materialize, run_folder
 
 
+# Ends the name of a table's next state until that takes its place.
+_NEXT = "__next"
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -80,7 +84,13 @@ class Warehouse:
         return f"{_quote(self.database)}.{_quote(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        """True if the table is there; a commit that was stopped while switching is completed first."""
+        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            return True
+        if not self.spark.catalog.tableExists(f"{self.database}.{table}{_NEXT}"):
+            return False
+        self.spark.sql(f"ALTER TABLE {self.qualified(table + _NEXT)} RENAME TO {self.qualified(table)}")
+        return True
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
@@ -103,9 +113,8 @@ class Warehouse:
 
     def attach(self, table: str, path: str) -> str:
         """Register existing Parquet data as ``table``; the data itself is never written."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet LOCATION '{path}'"
-        )
+        if not self.exists(table):
+            self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION '{path}'")
         return self.qualified(table)
 
     def create_if_missing(self, table: str, schema: StructType) -> bool:
@@ -168,12 +177,15 @@ class Warehouse:
             data_cols = [f for f in schema.fields if f.name not in parts]
             part_cols = [schema[c] for c in parts]
             ddl = StructType(data_cols + part_cols).toDDL()
-            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+            following = self.qualified(table + _NEXT)
+            self.spark.sql(f"DROP TABLE IF EXISTS {following}")
             self.spark.sql(
-                f"CREATE TABLE {self.qualified(table)} ({ddl}) USING parquet "
+                f"CREATE TABLE {following} ({ddl}) USING parquet "
                 f"PARTITIONED BY ({', '.join(_quote(c) for c in parts)}) LOCATION '{path}'"
             )
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {following} RECOVER PARTITIONS")
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+            self.exists(table)
         else:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(table))
@@ -220,6 +232,13 @@ class Warehouse:
             return self.read(table)
         return self.commit(table, self.read(table).unionByName(aligned))
 
+    def put(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` in place of stored rows equal to them, so that a rerun adds nothing."""
+        held, aligned = self.read(table), align_columns(rows, self.schema(table))
+        new = aligned.select([F.col(_quote(c)).alias(f"__{c}") for c in held.columns]).distinct()
+        same = [held[_quote(c)].eqNullSafe(new[_quote(f"__{c}")]) for c in held.columns]
+        return self.commit(table, held.join(new, same, "left_anti").unionByName(aligned))
+
     def truncate(self, table: str) -> DataFrame:
         """Remove every row, keeping the table and its schema."""
         schema = self.schema(table)

@@ -18,14 +18,15 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of ``table`` in ``source_dir`` as they arrive.
 
-    Files named ``<table>.parquet`` (the raw layout) are picked out of the
-    folder by a glob filter; the schema comes from the files already there.
+    The table may be one file or a folder of part files. A file stream takes a
+    single file only from a pattern, so the name is written as one that nothing
+    else matches. The schema comes from the files already there.
     """
     schema = spark.read.parquet(table_path(source_dir, table)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(table_path(source_dir, table).removesuffix("t") + "[t]")
 
 
 def folder_stream(

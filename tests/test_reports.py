@@ -33,6 +33,7 @@ REPORTS = [
     (retail.customer_tax_id_digits, retail.CUSTOMER_TAX_ID_DIGITS_SQL),
     (retail.distinct_order_customers, retail.DISTINCT_ORDER_CUSTOMERS_SQL),
     (retail.distinct_customer_status_pairs, retail.DISTINCT_CUSTOMER_STATUS_PAIRS_SQL),
+    (retail.customer_order_sequence, retail.CUSTOMER_ORDER_SEQUENCE_SQL),
     (retail.order_ship_lead_days, retail.ORDER_SHIP_LEAD_DAYS_SQL),
     (revenue.mean_expenses, revenue.MEAN_EXPENSES_SQL),
     (revenue.yearly_new_customers, revenue.YEARLY_NEW_CUSTOMERS_SQL),
