@@ -108,7 +108,7 @@ def write_warc(records: DataFrame, path: str, key: str = "record_id", least_byte
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["record"])
 
     text = joined.mapInArrow(each, "record binary").select(F.col("record").cast("string"))
-    options = {"lineSep": _END.decode(), "compression": "gzip", "maxRecordsPerFile": _RECORDS_A_FILE}
+    options = {"lineSep": _END.decode(), "compression": "gzip", "maxRecordsPerFile": _RECORDS_A_FILE, "zlib.compress.level": "BEST_SPEED"}
     text.write.options(**options).text(path)
 
 
