@@ -13,35 +13,39 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES = [
     "total", "total_missing", "log_total", "refund", "lead_days", "lead_missing", "ship_before_order",
     "order_month", "order_weekday", "customer_missing", "customer_unknown", "tenure_days",
-    "other_orders", "other_cancel_rate",
+    "earlier_orders", "earlier_cancel_rate",
 ]
 
 
 def cancellation_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per distinct order: ``label`` (1 when cancelled, any spelling) and the features.
 
-    Customer history uses the customer's other orders (leave-one-out counts
-    from a per-customer aggregate), so an order's own outcome never feeds its
-    features.
+    Customer history is made of the customer's orders of earlier days, which is
+    all that is known when an order comes in. Orders are first counted per
+    customer and day, so a customer with very many orders has no more rows to
+    put in order than there are days.
     """
     o = orders.distinct().withColumn(
         "label", (F.upper(F.trim("status")) == "CANCELLED").cast("double")
     ).fillna({"label": 0.0})
-    per_customer = o.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("c_orders"), F.sum("label").alias("c_cancelled")
+    daily = o.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("label").alias("cancelled")
+    )
+    before = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    history = daily.select(
+        "customer_id", "order_date", F.sum("orders").over(before).alias("h_orders"), F.sum("cancelled").over(before).alias("h_cancelled")
     )
     signup = customers.select("customer_id", "signup_date").dropDuplicates(["customer_id"])
     signup = signup.withColumn("__known", F.lit(1.0))
-    j = o.join(per_customer, "customer_id", "left").join(signup, "customer_id", "left")
+    j = o.join(history, ["customer_id", "order_date"], "left").join(signup, "customer_id", "left")
     lead = F.datediff("est_ship_date", "order_date")
-    others = F.coalesce(F.col("c_orders") - 1, F.lit(0))
-    other_cancel = F.coalesce(F.col("c_cancelled") - F.col("label"), F.lit(0.0))
+    earlier = F.coalesce("h_orders", F.lit(0))
     total = F.col("order_total").cast("double")
     return j.select(
         "order_id",
@@ -59,8 +63,8 @@ def cancellation_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("customer_id").isNull().cast("double").alias("customer_missing"),
         (F.col("customer_id").isNotNull() & F.col("__known").isNull()).cast("double").alias("customer_unknown"),
         F.coalesce(F.datediff("order_date", "signup_date"), F.lit(0)).cast("double").alias("tenure_days"),
-        others.cast("double").alias("other_orders"),
-        F.when(others > 0, other_cancel / others).otherwise(F.lit(0.0)).alias("other_cancel_rate"),
+        earlier.cast("double").alias("earlier_orders"),
+        F.when(earlier > 0, F.col("h_cancelled") / earlier).otherwise(F.lit(0.0)).alias("earlier_cancel_rate"),
     )
 
 
@@ -74,10 +78,15 @@ def train_cancellation_model(features: DataFrame, max_iter: int = 50, reg: float
     return Pipeline(stages=stages).fit(features)
 
 
+def is_held_out(key: str, holdout_percent: int = 20) -> Column:
+    """True for the rows kept from training: a hash of ``key``, stable across reruns and partitionings."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(100)) < holdout_percent
+
+
 def split_by_key(df: DataFrame, key: str, holdout_percent: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Deterministic train/held-out split on a hash of ``key`` (stable across reruns and partitionings)."""
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(100))
-    return df.where(bucket >= holdout_percent), df.where(bucket < holdout_percent)
+    """The rows to train on and the held-out ones; see ``is_held_out``."""
+    held_out = is_held_out(key, holdout_percent)
+    return df.where(~held_out), df.where(held_out)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:

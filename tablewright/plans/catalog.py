@@ -256,6 +256,10 @@ FROM k LEFT JOIN b ON upper(k.code) = b.norm
 # -- the service load ------------------------------------------------------------------
 
 
+# Counts of every load, one row each.
+LOAD_LOG = "load_log"
+
+
 @dataclass
 class LoadResult:
     """A finished load: the table's new state and the merge counts."""
@@ -274,7 +278,7 @@ def feed_since(feed: DataFrame, mark: dt.date) -> DataFrame:
     return feed.where(F.col("loaded_at") >= bound)
 
 
-def load_service_products(
+def prepare_service_load(
     warehouse: Warehouse,
     feed: DataFrame,
     codes: DataFrame,
@@ -283,14 +287,16 @@ def load_service_products(
     origin: str = SERVICE_ORIGIN,
     remove_flagged: bool = False,
     history_table: str | None = None,
-) -> LoadResult:
-    """Stage ``feed`` and merge it into ``table``, then write the table's next state.
+) -> tuple[dict[str, dict], DataFrame]:
+    """Stage ``feed``, merge it into ``table`` and write the next states, without making them current.
+
+    Returns the written states for ``Warehouse.switch`` and the merge counts.
 
     Steps: feed rows without a code are quarantined; the staged products are
     checkpointed (they are read by the key check, the merge and the counts);
     a source with NULL or repeated keys is refused before anything is
-    written; the counts are taken on the table before the merge; the new
-    state is committed in one overwrite. The table is kept partitioned by
+    written; the counts are taken on the table before the merge and logged in
+    the table ``load_log``, which changes together with ``table``. The table is kept partitioned by
     origin: only rows of the loaded origin can match, so after the first load
     a load reads and rewrites only that origin's partition and every other
     origin's files stay as they are. With ``remove_flagged``, matched
@@ -318,22 +324,41 @@ def load_service_products(
         warehouse.create_if_missing(history_table, StructType(PRODUCT_SCHEMA.fields + [HISTORY_STAMP]))
         warehouse.append(history_table, replaced)
     if by_origin:
-        warehouse.commit_partitions(table, plan.state, "origin", [origin])
+        state = warehouse.write_partitions(table, plan.state, "origin", [origin])
     else:
-        warehouse.commit(table, plan.state, partition_by=["origin"])
+        state = warehouse.write(table, plan.state, partition_by=["origin"])
     metrics = warehouse.spark.createDataFrame(counts, plan.metrics.schema)
+    return {table: state, LOAD_LOG: logged(warehouse, table, metrics)}, metrics
+
+
+def logged(warehouse: Warehouse, table: str, metrics: DataFrame) -> dict:
+    """The written next state of the load log, with the counts of one more load of ``table``."""
+    entry = metrics.select(F.lit(table).alias("table_name"), F.current_timestamp().alias("logged_at"), "*")
+    warehouse.create_if_missing(LOAD_LOG, entry.schema)
+    return warehouse.write(LOAD_LOG, warehouse.read(LOAD_LOG).unionByName(entry).coalesce(1))
+
+
+def load_service_products(warehouse: Warehouse, feed: DataFrame, codes: DataFrame, *, table: str = "product_target",
+                          **options) -> LoadResult:
+    """Merge the staged ``feed`` into ``table``; see ``prepare_service_load`` for the steps and options."""
+    states, metrics = prepare_service_load(warehouse, feed, codes, table=table, **options)
+    warehouse.switch(states)
     return LoadResult(state=warehouse.read(table).select(*PRODUCT_COLUMNS), metrics=metrics)
 
 
-def _service_load(spark: SparkSession, source_dir: str, **kwargs) -> LoadResult:
-    wh = Warehouse.for_run(spark, "catalog")
+def _service_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, **kwargs) -> LoadResult:
+    wh = warehouse or Warehouse.for_run(spark, "catalog")
     wh.attach("product_target", table_path(source_dir, "product_target"))
     return load_service_products(wh, _feed(spark, source_dir), _codes(spark, source_dir), **kwargs)
 
 
-def product_upsert(spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN) -> DataFrame:
-    """The whole service load: ``product_target`` after merging the staged feed."""
-    return _service_load(spark, source_dir, origin=origin).state
+def product_upsert(spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN,
+                   warehouse: Warehouse | None = None) -> DataFrame:
+    """The whole service load: ``product_target`` after merging the staged feed.
+
+    With ``warehouse``, the load builds on the table that earlier loads left there.
+    """
+    return _service_load(spark, source_dir, warehouse, origin=origin).state
 
 
 _MERGED_SQL = """
@@ -382,14 +407,16 @@ FROM u, i
 """
 
 
-def product_incremental_upsert(spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN) -> DataFrame:
+def product_incremental_upsert(spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN,
+                               warehouse: Warehouse | None = None) -> DataFrame:
     """Service load of only the feed rows loaded on or after the last stored load date.
 
     The mark is the latest ``load_date`` of the target's rows of this origin
     (1900-01-01 when there are none). Late feed rows dated before the mark
-    are left for a full load.
+    are left for a full load. With ``warehouse``, the load builds on the table
+    that earlier loads left there.
     """
-    wh = Warehouse.for_run(spark, "catalog")
+    wh = warehouse or Warehouse.for_run(spark, "catalog")
     wh.attach("product_target", table_path(source_dir, "product_target"))
     mark = high_water_mark(wh.read("product_target").where(F.col("origin") == origin), "load_date")
     feed = feed_since(_feed(spark, source_dir), mark)
@@ -436,9 +463,10 @@ GROUP BY 1
 """
 
 
-def product_merge_with_delete(spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN) -> DataFrame:
+def product_merge_with_delete(spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN,
+                              warehouse: Warehouse | None = None) -> DataFrame:
     """Service load whose merge removes matched target rows flagged for deletion."""
-    return _service_load(spark, source_dir, origin=origin, remove_flagged=True).state
+    return _service_load(spark, source_dir, warehouse, origin=origin, remove_flagged=True).state
 
 
 PRODUCT_MERGE_WITH_DELETE_SQL = _merged_sql(STAGE_SERVICE_PRODUCTS_SQL, remove_flagged=True)
@@ -624,15 +652,18 @@ def run_catalog_load(
     origin: str = SERVICE_ORIGIN,
     now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Run the service upsert, then the dimension refresh; report the resulting table sizes.
+    """Run the service upsert and the dimension refresh; report the resulting table sizes.
 
-    Each step commits on its own, so a failure leaves that step's table
-    unchanged and a rerun with the same inputs and clock reaches the same
-    tables (the upsert is idempotent and the refresh a full overwrite).
+    Both tables' next states are written first and then become current
+    together, so a failure in either step leaves both as they were. A rerun
+    with the same inputs and clock reaches the same tables.
     """
     spark = warehouse.spark
-    target = load_service_products(warehouse, feed, codes, origin=origin).state
-    dimension = refresh_dimension(warehouse, master, lookup, now)
+    states, _ = prepare_service_load(warehouse, feed, codes, origin=origin)
+    warehouse.create_if_missing("product_dimension", DIMENSION_SCHEMA)
+    rows = dimension_rows(master, lookup, now)
+    warehouse.switch(states | {"product_dimension": warehouse.write("product_dimension", rows, by="position")})
+    target, dimension = warehouse.read("product_target"), warehouse.read("product_dimension")
     sizes = [("product_target", target.count()), ("product_dimension", dimension.count())]
     return spark.createDataFrame(sizes, "table_name string, row_count bigint")
 

@@ -31,7 +31,7 @@ from tablewright.operators.mutations import (
     require_mergeable_source,
     update_where,
 )
-from tablewright.plans.catalog import LoadResult, collapse_lookup
+from tablewright.plans.catalog import LOAD_LOG, LoadResult, collapse_lookup, logged
 from tablewright.plans.retail import ORDER_COLUMNS, distinct_orders
 from tablewright.functions import normalize_code
 from tablewright.sources.tables import read_table, table_path
@@ -246,33 +246,38 @@ def merge_order_batch(
     A batch with NULL or repeated order ids is refused. With ``cancel_status``,
     matched orders whose batch status equals it are deleted, and such batch
     rows that match nothing are not inserted. Counts (updated, inserted,
-    deleted) are taken before the write.
+    deleted) are taken before the write and logged in the table ``load_log``.
     """
     batch = materialize(batch, "order-batch")
     require_mergeable_source(batch, ["order_id"])
     cancelled = (F.col("status") == cancel_status) if cancel_status is not None else None
     plan = merge(warehouse.read(table), batch, ["order_id"], delete_if_source=cancelled)
     counts = plan.metrics.collect()
-    state = warehouse.commit(table, plan.state)
-    return LoadResult(state=state, metrics=warehouse.spark.createDataFrame(counts, plan.metrics.schema))
+    metrics = warehouse.spark.createDataFrame(counts, plan.metrics.schema)
+    warehouse.switch({table: warehouse.write(table, plan.state), LOAD_LOG: logged(warehouse, table, metrics)})
+    return LoadResult(state=warehouse.read(table), metrics=metrics)
 
 
-def classify_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct orders with ``reason`` = the first rule they fail, or NULL when valid.
+def broken_rule(unknown_customer: Column) -> Column:
+    """The first validation rule that an order fails, or NULL when it is valid.
 
     Rules, in order: null_customer, unknown_customer, null_total,
     non_positive_total, ship_before_order, bad_status.
     """
-    marked = mark_orphans(distinct_orders(orders), "customer_id", customers, "customer_id")
-    reason = (
+    return (
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
-        .when(F.col("__orphan"), F.lit("unknown_customer"))
+        .when(unknown_customer, F.lit("unknown_customer"))
         .when(F.col("order_total").isNull(), F.lit("null_total"))
         .when(F.col("order_total") <= 0, F.lit("non_positive_total"))
         .when(F.col("est_ship_date") < F.col("order_date"), F.lit("ship_before_order"))
         .when(F.col("status").isNull() | ~F.col("status").isin(ORDER_STATUSES), F.lit("bad_status"))
     )
-    return marked.select(*ORDER_COLUMNS, reason.alias("reason"))
+
+
+def classify_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Distinct orders with ``reason``, see ``broken_rule``."""
+    marked = mark_orphans(distinct_orders(orders), "customer_id", customers, "customer_id")
+    return marked.select(*ORDER_COLUMNS, broken_rule(F.col("__orphan")).alias("reason"))
 
 
 def route_orders(warehouse: Warehouse, classified: DataFrame,

@@ -1,26 +1,30 @@
 """A warehouse of Parquet tables kept in the Spark session catalog.
 
 Each table is a catalog table (``USING parquet``) whose files live under the
-warehouse folder. Every change that rewrites a table writes its next state
-to a new version folder and then points the catalog table at it with
-``ALTER TABLE ... SET LOCATION``. That gives three properties the loads rely on:
-
-- a job that fails before the repoint leaves the table exactly as it was, so a
-  rerun after a stop starts from the same state;
+warehouse folder. Every change that rewrites a table writes its next state to a
+new folder first. One small file in the warehouse folder, ``tables.json``, says
+which folder each table's current state is in; replacing that file is the only
+step that makes a change take effect, and the catalog follows it. That gives
+the properties the loads rely on:
+
+- a job that stops before the switch leaves every table exactly as it was, and
+  one that stops after it has finished its change;
+- several tables can change together, or not at all;
+- a new session that opens the same folder finds the tables as they were left,
+  also where the catalog only lives as long as the session;
 - a next state computed from the table itself never overwrites the files it
   is reading;
 - a table can start out attached to raw input files it must never modify;
   the first rewrite moves it into the warehouse folder.
 
 Appends to a table that already lives in the warehouse folder add files in
-place through ``INSERT INTO``; schema changes (``ALTER TABLE ADD COLUMNS``)
-only touch catalog metadata.
+place through ``INSERT INTO``. One job at a time may change a warehouse.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +33,6 @@ from pyspark.sql.types import StructType
 from tablewright.session import materialize, run_folder
 
 
-# Ends the name of a table's next state until that takes its place.
-_NEXT = "__next"
-
-
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -70,6 +70,8 @@ class Warehouse:
         self.database = database
         self.location = location.rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{self.location}'")
+        for table in self._states():
+            self.exists(table)
 
     @classmethod
     def for_run(cls, spark: SparkSession, kind: str = "run") -> "Warehouse":
@@ -84,15 +86,15 @@ class Warehouse:
         return f"{_quote(self.database)}.{_quote(table)}"
 
     def exists(self, table: str) -> bool:
-        """True if the table is there; a commit that was stopped while switching is completed first."""
-        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
-            return True
-        if not self.spark.catalog.tableExists(f"{self.database}.{table}{_NEXT}"):
-            return False
-        self.spark.sql(f"ALTER TABLE {self.qualified(table + _NEXT)} RENAME TO {self.qualified(table)}")
-        return True
+        """True if the table is there; the catalog is brought up to its current state first."""
+        state = self._states().get(table)
+        known = self.spark.catalog.tableExists(f"{self.database}.{table}")
+        if state and not (known and self._registered_version(table) == state["version"]):
+            self._register(table, state)
+        return known or state is not None
 
     def read(self, table: str) -> DataFrame:
+        self.exists(table)
         return self.spark.table(self.qualified(table))
 
     def schema(self, table: str) -> StructType:
@@ -109,6 +111,65 @@ class Warehouse:
         plain = path.removeprefix("file:")
         return plain.startswith(self.location.removeprefix("file:") + "/")
 
+    # -- current states -----------------------------------------------------
+
+    def _pointer(self):
+        """The file that says where each table's current state is, and its file system."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        path = hadoop.Path(f"{self.location}/tables.json")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return hadoop, files, files.makeQualified(path)
+
+    def _states(self) -> dict[str, dict]:
+        _, files, path = self._pointer()
+        if not files.exists(path):
+            return {}
+        stream = files.open(path)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def switch(self, states: dict[str, dict]) -> None:
+        """Make written states (see ``write`` and ``write_partitions``) the current ones, all at once."""
+        hadoop, files, path = self._pointer()
+        draft = hadoop.Path(path.getParent(), f"tables-{uuid.uuid4().hex}.json")
+        stream = files.create(draft)
+        stream.write(bytearray(json.dumps(self._states() | states).encode()))
+        stream.close()
+        replace = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        replace[0] = hadoop.Options.Rename.OVERWRITE
+        conf = self.spark._jsc.hadoopConfiguration()
+        hadoop.FileContext.getFileContext(files.getUri(), conf).rename(draft, path, replace)
+        for table in states:
+            self.exists(table)
+
+    def _registered_version(self, table: str) -> str | None:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
+        return next((row["value"] for row in rows if row["key"] == "version"), None)
+
+    def _register(self, table: str, state: dict) -> None:
+        """Point the catalog at a state. Every table is external, so no files are removed."""
+        name, by = self.qualified(table), state["partition_by"]
+        parts = f"PARTITIONED BY ({', '.join(map(_quote, by))})" if by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({state['columns']}) USING parquet {parts} LOCATION '{state['path']}'")
+        if by:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        for value, folder in state["moved"].items():
+            spec = f"PARTITION ({_quote(by[0])} = '{value.replace(chr(39), chr(92) + chr(39))}')"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION '{folder}'")
+            self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{folder}'")
+        # Set last: a table without its version is registered anew.
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('version' = '{state['version']}')")
+        self.spark.catalog.refreshTable(name)
+
+    @staticmethod
+    def _state(schema: StructType, path: str, partition_by: list[str], moved: dict[str, str] | None = None) -> dict:
+        last = [schema[c] for c in partition_by]
+        columns = StructType([f for f in schema.fields if f.name not in partition_by] + last).toDDL()
+        return {"version": uuid.uuid4().hex, "columns": columns, "path": path, "partition_by": partition_by, "moved": moved or {}}
+
     # -- definition ---------------------------------------------------------
 
     def attach(self, table: str, path: str) -> str:
@@ -123,13 +184,14 @@ class Warehouse:
             return False
         path = self._new_version_path(table)
         self.spark.createDataFrame([], schema).write.parquet(path)
-        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({schema.toDDL()}) USING parquet LOCATION '{path}'")
+        self.switch({table: self._state(schema, path, [])})
         return True
 
     def add_column(self, table: str, column: str, data_type: str) -> None:
         """Append a nullable column; rows already stored read it as NULL."""
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({_quote(column)} {data_type})")
-        self.spark.catalog.refreshTable(self.qualified(table))
+        schema = StructType([*self.schema(table).fields, *StructType.fromDDL(f"{_quote(column)} {data_type}").fields])
+        held = self._states().get(table) or {"path": self.table_location(table), "partition_by": [], "moved": {}}
+        self.switch({table: self._state(schema, held["path"], held["partition_by"], held["moved"])})
 
     # -- writes -------------------------------------------------------------
 
@@ -139,82 +201,43 @@ class Warehouse:
     def partition_columns(self, table: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
 
-    def partition_values(self, table: str, column: str) -> set[str]:
-        """Values of ``column`` that have a registered partition."""
-        out = set()
-        for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect():
-            for part in row[0].split("/"):
-                name, _, value = part.partition("=")
-                if name == column:
-                    out.add(unquote(value))
-        return out
-
-    def commit(
-        self,
-        table: str,
-        next_state: DataFrame,
-        by: str = "name",
-        partition_by: list[str] | None = None,
-    ) -> DataFrame:
-        """Replace the whole table with ``next_state`` in one overwrite.
-
-        The rows are written to a new version folder first; only after that
-        write succeeds is the table repointed, so readers never see a partial
-        state and ``next_state`` may safely read the table it replaces.
-        ``partition_by`` sets (or changes) the table's partition columns; a
-        partitioned table is re-registered over the new folder, which touches
-        catalog metadata only (every warehouse table is external, so no files
-        are removed).
+    def write(self, table: str, next_state: DataFrame, by: str = "name", partition_by: list[str] | None = None) -> dict:
+        """Write ``next_state`` to a new folder; the table stays as it is until ``switch`` gets the result.
+
+        ``partition_by`` sets (or changes) the table's partition columns.
         """
         schema = self.schema(table)
         aligned = align_columns(next_state, schema, by=by)
-        current = self.partition_columns(table)
-        parts = list(partition_by) if partition_by is not None else current
+        parts = self.partition_columns(table) if partition_by is None else list(partition_by)
         path = self._new_version_path(table)
-        writer = aligned.write.partitionBy(*parts) if parts else aligned.write
-        writer.parquet(path)
-        if parts:
-            data_cols = [f for f in schema.fields if f.name not in parts]
-            part_cols = [schema[c] for c in parts]
-            ddl = StructType(data_cols + part_cols).toDDL()
-            following = self.qualified(table + _NEXT)
-            self.spark.sql(f"DROP TABLE IF EXISTS {following}")
-            self.spark.sql(
-                f"CREATE TABLE {following} ({ddl}) USING parquet "
-                f"PARTITIONED BY ({', '.join(_quote(c) for c in parts)}) LOCATION '{path}'"
-            )
-            self.spark.sql(f"ALTER TABLE {following} RECOVER PARTITIONS")
-            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
-            self.exists(table)
-        else:
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(self.qualified(table))
-        return self.read(table)
+        (aligned.write.partitionBy(*parts) if parts else aligned.write).parquet(path)
+        return self._state(schema, path, parts)
 
-    def commit_partitions(self, table: str, rows: DataFrame, column: str, values: list[str]) -> DataFrame:
-        """Replace only the partitions ``column`` in ``values`` with ``rows``.
+    def write_partitions(self, table: str, rows: DataFrame, column: str, values: list[str]) -> dict:
+        """Write the next state of only the partitions ``column`` in ``values``; ``switch`` makes it current.
 
         ``rows`` is the complete next state of exactly those partitions (every
-        row's ``column`` is one of ``values``). Each partition's rows are
-        written to a new folder, then that partition is repointed (or added);
-        all other partitions keep their files untouched. A partition left with
-        no rows points at an empty folder.
+        row's ``column`` is one of ``values``). All other partitions keep their
+        files untouched. A partition left with no rows points at an empty folder.
         """
-        schema = self.schema(table)
+        schema, held = self.schema(table), self._states()[table]
         aligned = align_columns(rows, schema)
         if len(values) > 1:
             aligned = materialize(aligned, "partitions")
-        existing = self.partition_values(table, column)
-        base = self._new_version_path(table)
+        base, moved = self._new_version_path(table), dict(held["moved"])
         for i, value in enumerate(values):
-            folder = f"{base}/part-{i}"
-            aligned.where(F.col(column) == F.lit(value)).drop(column).write.parquet(folder)
-            spec = f"PARTITION ({_quote(column)} = '{value.replace(chr(39), chr(39) * 2)}')"
-            if value in existing:
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} {spec} SET LOCATION '{folder}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {spec} LOCATION '{folder}'")
-        self.spark.catalog.refreshTable(self.qualified(table))
+            moved[value] = f"{base}/part-{i}"
+            aligned.where(F.col(column) == F.lit(value)).drop(column).write.parquet(moved[value])
+        return self._state(schema, held["path"], [column], moved)
+
+    def commit(self, table: str, next_state: DataFrame, by: str = "name", partition_by: list[str] | None = None) -> DataFrame:
+        """Replace the whole table with ``next_state``, which may read the table it replaces."""
+        self.switch({table: self.write(table, next_state, by, partition_by)})
+        return self.read(table)
+
+    def commit_partitions(self, table: str, rows: DataFrame, column: str, values: list[str]) -> DataFrame:
+        """Replace only some partitions; see ``write_partitions``."""
+        self.switch({table: self.write_partitions(table, rows, column, values)})
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, by: str = "name") -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.plans.retail import ORDER_COLUMNS
-from tablewright.plans.retail_loads import ORDER_STATUSES
+from tablewright.plans.retail_loads import broken_rule
 from tablewright.sources.tables import read_table
 from tablewright.sources.warehouse import Warehouse
-from tablewright.streaming.runner import run_available, table_stream
+from tablewright.streaming.runner import require_table_of, run_available, table_stream
 
 ORDERS = "purchase_orders"
 
@@ -34,6 +34,7 @@ def maintain_daily_totals(
 ) -> DataFrame:
     """Keep ``table`` equal to the daily totals of the orders seen on ``stream``."""
     totals = daily_totals(stream)
+    require_table_of(checkpoint, warehouse, table)
     warehouse.create_if_missing(table, totals.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -47,10 +48,14 @@ def maintain_daily_totals(
     return warehouse.read(table)
 
 
-def orders_stream_daily_totals(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily order counts and totals, maintained in a warehouse table as orders stream in."""
+def orders_stream_daily_totals(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                               warehouse: Warehouse | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Daily order counts and totals, maintained in a warehouse table as orders stream in.
+
+    Give the same ``warehouse`` and ``checkpoint`` again to go on from where a run stopped.
+    """
     stream = table_stream(spark, source_dir, ORDERS, max_files_per_trigger)
-    return maintain_daily_totals(stream, Warehouse.for_run(spark, "orders-daily"))
+    return maintain_daily_totals(stream, warehouse or Warehouse.for_run(spark, "orders-daily"), checkpoint=checkpoint)
 
 
 def classify_stream(stream: DataFrame, customers: DataFrame) -> DataFrame:
@@ -63,15 +68,7 @@ def classify_stream(stream: DataFrame, customers: DataFrame) -> DataFrame:
     known = customers.select(F.col("customer_id").alias("__cid")).where(F.col("__cid").isNotNull()).distinct()
     known = known.withColumn("__known", F.lit(True))
     joined = orders.join(known, orders["customer_id"] == known["__cid"], "left")
-    reason = (
-        F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
-        .when(F.col("__known").isNull(), F.lit("unknown_customer"))
-        .when(F.col("order_total").isNull(), F.lit("null_total"))
-        .when(F.col("order_total") <= 0, F.lit("non_positive_total"))
-        .when(F.col("est_ship_date") < F.col("order_date"), F.lit("ship_before_order"))
-        .when(F.col("status").isNull() | ~F.col("status").isin(ORDER_STATUSES), F.lit("bad_status"))
-    )
-    return joined.select(*ORDER_COLUMNS, reason.alias("reason"))
+    return joined.select(*ORDER_COLUMNS, broken_rule(F.col("__known").isNull()).alias("reason"))
 
 
 def route_stream(

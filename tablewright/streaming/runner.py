@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import run_folder
 from tablewright.sources.tables import table_path
+from tablewright.sources.warehouse import Warehouse
 
 
 def table_stream(
@@ -43,6 +44,14 @@ def folder_stream(
     return reader.parquet(folder)
 
 
+def require_table_of(checkpoint: str | None, warehouse: Warehouse, table: str) -> None:
+    """Refuse to go on from a ``checkpoint`` whose ``table`` is gone: what it had written would be missing."""
+    if checkpoint and not warehouse.exists(table):
+        path = warehouse.spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/offsets")
+        if path.getFileSystem(warehouse.spark._jsc.hadoopConfiguration()).exists(path):
+            raise ValueError(f"{checkpoint} belongs to a run whose table {table} is not in {warehouse.location}")
+
+
 def run_available(
     result: DataFrame,
     kind: str,

@@ -27,7 +27,7 @@ from tablewright.plans.catalog import (
 )
 from tablewright.sources.tables import read_table, table_path
 from tablewright.sources.warehouse import Warehouse
-from tablewright.streaming.runner import run_available, table_stream
+from tablewright.streaming.runner import require_table_of, run_available, table_stream
 
 FEED = "service_feed"
 
@@ -71,6 +71,7 @@ def maintain_latest(
     their old rows in one commit. A replayed batch writes the same rows.
     """
     latest = latest_by_code(stream)
+    require_table_of(checkpoint, warehouse, table)
     warehouse.create_if_missing(table, latest.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -84,10 +85,14 @@ def maintain_latest(
     return warehouse.read(table)
 
 
-def service_feed_stream_latest(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The newest load per trimmed service code, kept current in a warehouse table."""
+def service_feed_stream_latest(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                               warehouse: Warehouse | None = None, checkpoint: str | None = None) -> DataFrame:
+    """The newest load per trimmed service code, kept current in a warehouse table.
+
+    Give the same ``warehouse`` and ``checkpoint`` again to go on from where a run stopped.
+    """
     stream = table_stream(spark, source_dir, FEED, max_files_per_trigger)
-    return maintain_latest(stream, Warehouse.for_run(spark, "feed-latest"))
+    return maintain_latest(stream, warehouse or Warehouse.for_run(spark, "feed-latest"), checkpoint=checkpoint)
 
 
 def staged_updates(stream: DataFrame) -> DataFrame:
@@ -113,6 +118,7 @@ def stream_service_upsert(
     table), checked for key violations and merged; replaying a batch merges
     the same values again and changes nothing.
     """
+    require_table_of(checkpoint, warehouse, table)
     updates = staged_updates(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -129,12 +135,16 @@ def stream_service_upsert(
     return warehouse.read(table).select(*PRODUCT_COLUMNS)
 
 
-def service_feed_stream_upsert(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``product_target`` after streaming the whole feed into it."""
-    wh = Warehouse.for_run(spark, "feed-upsert")
+def service_feed_stream_upsert(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                               warehouse: Warehouse | None = None, checkpoint: str | None = None) -> DataFrame:
+    """``product_target`` after streaming the whole feed into it.
+
+    Give the same ``warehouse`` and ``checkpoint`` again to go on from where a run stopped.
+    """
+    wh = warehouse or Warehouse.for_run(spark, "feed-upsert")
     wh.attach("product_target", table_path(source_dir, "product_target"))
     stream = table_stream(spark, source_dir, FEED, max_files_per_trigger)
-    return stream_service_upsert(spark, stream, read_table(spark, source_dir, "service_codes"), wh)
+    return stream_service_upsert(spark, stream, read_table(spark, source_dir, "service_codes"), wh, checkpoint=checkpoint)
 
 
 def hourly_loads(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import datetime as dt
 import random
 
 import pytest
@@ -179,7 +180,8 @@ def test_cancellation_model_beats_chance_on_held_out_orders(spark):
         total = rnd.uniform(-50, 2000)
         risky = cust < 15 or total < 100
         status = "Cancelled" if rnd.random() < (0.7 if risky else 0.05) else "Delivered"
-        orders.append((i, "2023-05-01", status, round(total, 2), cust, "2023-05-09"))
+        day = dt.date(2023, 1, 1) + dt.timedelta(days=i // 10)
+        orders.append((i, str(day), status, round(total, 2), cust, str(day + dt.timedelta(days=8))))
     o = spark.createDataFrame(orders, "order_id long, order_date string, status string, order_total double, "
                                       "customer_id long, est_ship_date string")
     o = o.selectExpr("order_id", "CAST(order_date AS DATE) AS order_date", "status",

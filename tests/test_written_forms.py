@@ -64,19 +64,3 @@ def test_rows_put_twice_are_stored_once(spark):
     warehouse.put("rejected", rows)
     warehouse.put("rejected", rows)
     assert warehouse.read("rejected").count() == 3
-
-
-def test_a_commit_stopped_while_switching_is_completed(spark, monkeypatch):
-    warehouse = Warehouse.for_run(spark, "test")
-    rows = spark.range(4).select("id", (F.col("id") % 2).cast("string").alias("kind"))
-    warehouse.create_if_missing("t", rows.schema)
-    warehouse.commit("t", rows.limit(1), partition_by=["kind"])
-
-    def stopped(self, table):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch:
-        patch.setattr(Warehouse, "exists", stopped)
-        with pytest.raises(KeyboardInterrupt):
-            warehouse.commit("t", rows)
-    assert warehouse.exists("t") and warehouse.read("t").count() == 4
