@@ -639,3 +639,56 @@ def customer_cluster_order_summary(spark: SparkSession, source_dir: str) -> Data
 def customer_survivor_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct order re-pointed to the smallest customer id of its customer's identity cluster."""
     return survivor_orders(_orders(spark, source_dir), identity_clusters(_customers(spark, source_dir)))
+
+
+def merge_registrations(customers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record per identity cluster, each detail taken from the newest registration that has it.
+
+    Newest is the latest signup date, then the greatest id. Empty details and details of
+    spaces only don't count. The choices are maxima, combined before the shuffle.
+    """
+    details = {c: F.col(c) for c in ("customer_name", "contact_info", "address")} | {"tax_id_digits": digits_only("tax_id")}
+    newest = {
+        name: F.max(F.when(F.trim(value) != "", F.struct("signup_date", "customer_id", value.alias("value"))))["value"].alias(name)
+        for name, value in details.items()
+    }
+    members = customers.join(clusters.select("customer_id", "cluster_id").distinct(), "customer_id")
+    merged = members.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("record_count"), *newest.values(), F.min("signup_date").alias("first_signup_date")
+    )
+    return merged.select(F.col("cluster_id").alias("customer_id"), "record_count", *newest, "first_signup_date")
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by the month of their first order: how many order in each later month, and for how much.
+
+    Orders are first counted per customer and month, so a customer has at most one row a month.
+    """
+    orders = distinct_orders(_orders(spark, source_dir), "customer_id", "order_date", "order_total").where(F.col("customer_id").isNotNull())
+    months = orders.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("order_total").alias("total")
+    )
+    months = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    active = months.groupBy("cohort", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("n").alias("order_count"), F.sum("total").cast("decimal(20,2)").alias("revenue")
+    )
+    # In its first month, every customer of a cohort has an order.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).select(
+        month_of("cohort").alias("cohort_month"), "months_since", "cohort_size", "active_customers", "order_count", "revenue",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH o AS (SELECT DISTINCT * FROM purchase_orders WHERE customer_id IS NOT NULL),
+f AS (SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id)) AS cohort FROM o),
+s AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM f GROUP BY cohort),
+a AS (SELECT cohort, CAST(date_diff('month', cohort, order_date) AS INTEGER) AS months_since,
+             count(DISTINCT customer_id) AS active_customers, count(*) AS order_count,
+             CAST(sum(order_total) AS DECIMAL(20,2)) AS revenue FROM f GROUP BY 1, 2)
+SELECT strftime(a.cohort, '%Y-%m') AS cohort_month, months_since, cohort_size, active_customers, order_count, revenue,
+       active_customers / cohort_size AS retention
+FROM a JOIN s ON a.cohort = s.cohort
+"""

@@ -24,6 +24,7 @@ from tablewright.operators.constraints import (
     referenced_keys,
     require_primary_key,
 )
+from tablewright.operators.relational import latest_per_key
 from tablewright.operators.mutations import (
     coerce_batch,
     delete_where,
@@ -32,10 +33,10 @@ from tablewright.operators.mutations import (
     update_where,
 )
 from tablewright.plans.catalog import LOAD_LOG, LoadResult, collapse_lookup, logged
-from tablewright.plans.retail import ORDER_COLUMNS, distinct_orders
+from tablewright.plans.retail import ORDER_COLUMNS, distinct_orders, identity_clusters, merge_registrations
 from tablewright.functions import normalize_code
 from tablewright.sources.tables import read_table, table_path
-from tablewright.sources.warehouse import Warehouse
+from tablewright.sources.warehouse import Warehouse, align_columns
 from tablewright.session import materialize
 
 GOLD_SCHEMA = StructType([
@@ -174,7 +175,24 @@ def insert_text_batch(warehouse: Warehouse, table: str, batch: DataFrame, keys:
     batch; so does a key that is NULL, repeated in the batch or already
     stored. Nothing is written unless every check passes.
     """
-    rows = materialize(coerce_batch(batch, warehouse.schema(table)), "batch")
+    return _append_checked(warehouse, table, coerce_batch(batch, warehouse.schema(table)), keys)
+
+
+def insert_named_columns(warehouse: Warehouse, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Append a batch that names only some of the table's columns, in any order; the others become NULL.
+
+    A batch that leaves out a key column or names a column that the table lacks is refused
+    as a whole, and so is one whose keys are NULL, repeated or already stored.
+    """
+    schema, named = warehouse.schema(table), {c.lower() for c in batch.columns}
+    if missing := [k for k in keys if k.lower() not in named]:
+        raise ValueError(f"{table}: the batch leaves out the key columns {missing}")
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name.lower() not in named]
+    return _append_checked(warehouse, table, align_columns(batch.select("*", *absent), schema), keys)
+
+
+def _append_checked(warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rows = materialize(rows, "batch")
     require_primary_key(rows, keys, "batch")
     clash = new_key_conflicts(warehouse.read(table), rows, keys).limit(1).collect()
     if clash:
@@ -182,6 +200,12 @@ def insert_text_batch(warehouse: Warehouse, table: str, batch: DataFrame, keys:
     return warehouse.append(table, rows)
 
 
+def customer_master_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The written table of merged customers, one row per person; see ``merge_registrations``."""
+    wh, customers = Warehouse.for_run(spark, "customers"), read_table(spark, source_dir, "shop_customers")
+    return wh.commit("customer_master", merge_registrations(customers, identity_clusters(customers)))
+
+
 def update_customer_contact(warehouse: Warehouse, customer_id: int, contact: str, address: str,
                             table: str = "shop_customers") -> DataFrame:
     """Set contact info and address of one customer in one change; writes the new state."""
@@ -458,3 +482,65 @@ WHERE EXISTS (SELECT 1 FROM catalog_products p JOIN product_suppliers d ON p.sup
               WHERE d.supplier_id > 450)
    OR s.supplier_id IS NULL OR s.supplier_id <= 450
 """
+
+
+# -- the whole warehouse ------------------------------------------------------------------------
+
+
+#: Tables in load order, parents first: the key, and the parent that each reference names.
+RETAIL_TABLES = {
+    "product_categories": ("category_id", {}),
+    "product_suppliers": ("supplier_id", {}),
+    "shop_customers": ("customer_id", {}),
+    "catalog_products": ("product_id", {"category_id": "product_categories", "supplier_id": "product_suppliers"}),
+    "purchase_orders": ("order_id", {"customer_id": "shop_customers"}),
+}
+_LOAD_REPORT = "load_no int, table_name string, rows_read bigint, copies_dropped bigint, rows_rejected bigint, rows_loaded bigint"
+
+
+def retail_warehouse_load(spark: SparkSession, source_dir: str, threshold: float = 400,
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the retail tables, parents before children, then the gold orders; report each table's rows.
+
+    One row per key is loaded. Rows that refer to nothing loaded go to the table
+    ``<name>_rejected`` with the columns that failed. Each table is replaced as a whole, so
+    a second run leaves the same tables.
+    """
+    wh, report = warehouse or Warehouse.for_run(spark, "retail"), []
+    for name, (key, references) in RETAIL_TABLES.items():
+        raw = read_table(spark, source_dir, name)
+        rows = latest_per_key(raw, [key], [])
+        for column, parent in references.items():
+            rows = mark_orphans(rows, column, wh.read(parent), column, f"__{column}")
+        failed = F.concat_ws(", ", *[F.when(F.col(f"__{c}"), F.lit(c)) for c in references])
+        rows = materialize(rows.select(*raw.columns, failed.alias("failed_reference")), name)
+        good, bad = rows.where("failed_reference = ''").drop("failed_reference"), rows.where("failed_reference != ''")
+        require_primary_key(good, [key], name)
+        wh.switch({name: wh.write(name, good), f"{name}_rejected": wh.write(f"{name}_rejected", bad)})
+        read, kept, rejected = raw.count(), rows.count(), wh.read(f"{name}_rejected").count()
+        report.append((len(report) + 1, name, read, read - kept, rejected, kept - rejected))
+    gold = _as_gold(wh.read("purchase_orders").where(F.col("order_total") >= F.lit(threshold)))
+    loaded = wh.commit("gold_orders", gold).count()
+    return spark.createDataFrame([*report, (len(report) + 1, "gold_orders", loaded, 0, 0, loaded)], _LOAD_REPORT)
+
+
+RETAIL_WAREHOUSE_LOAD_SQL = """
+WITH p AS (
+  SELECT product_id, bool_or(category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM product_categories)
+                             OR supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT supplier_id FROM product_suppliers)) AS bad
+  FROM catalog_products GROUP BY 1),
+o AS (
+  SELECT order_id, max(order_total) AS total,
+         bool_or(customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shop_customers)) AS bad
+  FROM purchase_orders GROUP BY 1),
+t AS (
+  SELECT 1 AS load_no, 'product_categories' AS table_name, count(*) AS rows_read, count(DISTINCT category_id) AS kept, 0 AS rejected
+  FROM product_categories
+  UNION ALL SELECT 2, 'product_suppliers', count(*), count(DISTINCT supplier_id), 0 FROM product_suppliers
+  UNION ALL SELECT 3, 'shop_customers', count(*), count(DISTINCT customer_id), 0 FROM shop_customers
+  UNION ALL SELECT 4, 'catalog_products', (SELECT count(*) FROM catalog_products), count(*), count(*) FILTER (WHERE bad) FROM p
+  UNION ALL SELECT 5, 'purchase_orders', (SELECT count(*) FROM purchase_orders), count(*), count(*) FILTER (WHERE bad) FROM o
+  UNION ALL SELECT 6, 'gold_orders', count(*), count(*), 0 FROM o WHERE NOT bad AND total >= 400)
+SELECT load_no, table_name, rows_read, rows_read - kept AS copies_dropped, rejected AS rows_rejected, kept - rejected AS rows_loaded
+FROM t
+"""

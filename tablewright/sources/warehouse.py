@@ -204,11 +204,13 @@ class Warehouse:
     def write(self, table: str, next_state: DataFrame, by: str = "name", partition_by: list[str] | None = None) -> dict:
         """Write ``next_state`` to a new folder; the table stays as it is until ``switch`` gets the result.
 
-        ``partition_by`` sets (or changes) the table's partition columns.
+        ``partition_by`` sets (or changes) the table's partition columns. A table that
+        isn't there yet gets the columns of ``next_state``.
         """
-        schema = self.schema(table)
+        there = self.exists(table)
+        schema = self.schema(table) if there else next_state.schema
         aligned = align_columns(next_state, schema, by=by)
-        parts = self.partition_columns(table) if partition_by is None else list(partition_by)
+        parts = self.partition_columns(table) if there and partition_by is None else list(partition_by or [])
         path = self._new_version_path(table)
         (aligned.write.partitionBy(*parts) if parts else aligned.write).parquet(path)
         return self._state(schema, path, parts)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablewright.plans import hr, retail, revenue
+from tablewright.plans import company, hr, retail, retail_loads, revenue, services
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -34,6 +34,12 @@ REPORTS = [
     (retail.distinct_order_customers, retail.DISTINCT_ORDER_CUSTOMERS_SQL),
     (retail.distinct_customer_status_pairs, retail.DISTINCT_CUSTOMER_STATUS_PAIRS_SQL),
     (retail.customer_order_sequence, retail.CUSTOMER_ORDER_SEQUENCE_SQL),
+    (retail.customer_cohort_retention, retail.CUSTOMER_COHORT_RETENTION_SQL),
+    (retail_loads.retail_warehouse_load, retail_loads.RETAIL_WAREHOUSE_LOAD_SQL),
+    (company.monthly_business_report, company.MONTHLY_BUSINESS_REPORT_SQL),
+    (services.service_name_history, services.SERVICE_NAME_HISTORY_SQL),
+    (services.service_feed_late_arrivals, services.SERVICE_FEED_LATE_ARRIVALS_SQL),
+    (services.product_erp_code_suggestions, services.PRODUCT_ERP_CODE_SUGGESTIONS_SQL),
     (retail.order_ship_lead_days, retail.ORDER_SHIP_LEAD_DAYS_SQL),
     (revenue.mean_expenses, revenue.MEAN_EXPENSES_SQL),
     (revenue.yearly_new_customers, revenue.YEARLY_NEW_CUSTOMERS_SQL),
