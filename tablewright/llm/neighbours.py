@@ -4,6 +4,9 @@ Vectors are clustered into lists of like size. A vector near a border is kept in
 lists, so a search has to open fewer of them. The lists' centroids form a graph in memory,
 and a walk over it finds the centroids near a vector. A search opens the lists whose
 centroid is not much farther than the nearest one, and compares their vectors in full.
+How many lists that takes depends on the vectors and grows with the table, so it is
+measured: for a few of the queries all vectors are compared, and searches open as many
+lists as it takes to find nearly all neighbours of these.
 
 For the walk, inner products are turned into distances: vectors get one more coordinate
 that makes them all equally long. Equal vectors are one entry with their smallest ids,
@@ -28,6 +31,7 @@ _LIST_SIZE = 400
 _MOST_LISTS = 16_384
 _SAMPLE_PER_LIST = 24
 _PART_SIZE = 4_000
+_MEASURED = 256
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -72,9 +76,12 @@ class CentroidGraph:
         """For each vector, up to ``most`` near centroids and their squared distances, nearest first.
 
         All vectors walk at once: each step looks at the links of the nearest centroid
-        that has not been looked at.
+        that has not been looked at. Where the walk would look at as many centroids as
+        there are, all are compared instead.
         """
         rows, most = np.arange(len(vectors))[:, None], min(most, len(self.centroids))
+        if (steps + most) * self.links.shape[1] >= len(self.centroids):
+            return self._nearest_of(_distances(vectors, self.centroids), most)
         found = np.full((len(vectors), len(self.centroids)), np.inf, "f4")
         found[:, self.entries] = _distances(vectors, self.centroids[self.entries])
         left, square = found.copy(), (vectors**2).sum(1)[:, None]
@@ -87,6 +94,10 @@ class CentroidGraph:
             unseen = found[rows, to] == np.inf
             left[rows, to] = np.where(unseen, away, left[rows, to])
             found[rows, to] = np.where(unseen, away, found[rows, to])
+        return self._nearest_of(found, most)
+
+    @staticmethod
+    def _nearest_of(found: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         best = np.argpartition(found, most - 1)[:, :most]
         best = np.take_along_axis(best, np.argsort(np.take_along_axis(found, best, 1), 1, kind="stable"), 1)
         return best, np.take_along_axis(found, best, 1)
@@ -102,18 +113,22 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype("f8").reshape(len(column), -1)
 
 
+def _lengthened(own: np.ndarray, longest: float, query: bool) -> np.ndarray:
+    """Vectors with one more coordinate: all are ``longest`` long, and a query's new one is 0."""
+    square = (own**2).sum(1, keepdims=True)
+    extra = np.zeros_like(square) if query else np.sqrt(np.maximum(0, longest**2 - square))
+    return np.column_stack([own * (longest / np.sqrt(square)) if query else own, extra]).astype("f4")
+
+
 def _lists_of(rows: DataFrame, graph, longest: float, most: int, ratio: float, query: bool) -> DataFrame:
     """``(list, node, embedding)``: the lists for each row whose distance is at most ``ratio`` times the nearest one's."""
+    at_once = min(256, max(8, 16_384 // most))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                own = _matrix(part.column("embedding"))
-                square = (own**2).sum(1, keepdims=True)
-                extra = np.zeros_like(square) if query else np.sqrt(np.maximum(0, longest**2 - square))
-                own = np.column_stack([own * (longest / np.sqrt(square)) if query else own, extra])
-                lists, away = graph.value.nearest(own.astype("f4"), most)
+            for at in range(0, len(batch), at_once):
+                part = batch.slice(at, at_once)
+                lists, away = graph.value.nearest(_lengthened(_matrix(part.column("embedding")), longest, query), most)
                 row, place = np.nonzero(away <= ratio**2 * away[:, :1] + 1e-12)
                 kept = part.select(["node", "embedding"]).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(lists[row, place], pa.int32()), *kept.columns], ["list", "node", "embedding"])
@@ -121,8 +136,45 @@ def _lists_of(rows: DataFrame, graph, longest: float, most: int, ratio: float, q
     return rows.select("node", "embedding").mapInArrow(each, "list int, node long, embedding array<double>")
 
 
+def _width_for(recall: float, asking: DataFrame, entries: DataFrame, kept: DataFrame, graph, longest: float, k: int) -> tuple[int, float]:
+    """How many lists, and up to what ratio of distances, searches must open to find the share ``recall`` of all neighbours.
+
+    Measured on ``_MEASURED`` of the queries, whose neighbours are found by comparing all vectors.
+    """
+    sample = asking.select("node", "embedding").orderBy(F.xxhash64("node"), "node").limit(_MEASURED).toArrow()
+    if not len(sample):
+        return 1, 1.0
+    nodes, own = sample.column("node").to_numpy(), _matrix(sample.column("embedding").combine_chunks())
+
+    def best_of_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, node = np.empty((len(own), 0)), np.empty((len(own), 0), "i8")
+        for batch in batches:
+            if len(batch):
+                score = np.column_stack([score, own @ _matrix(batch.column("embedding")).T])
+                node = np.column_stack([node, np.broadcast_to(batch.column("node").to_numpy(), (len(own), len(batch)))])
+                most = min(k + 1, score.shape[1])
+                best = np.argpartition(-score, most - 1)[:, :most]
+                score, node = np.take_along_axis(score, best, 1), np.take_along_axis(node, best, 1)
+        query = np.repeat(np.arange(len(own), dtype="i4"), score.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(node.ravel()), pa.array(score.ravel())], ["query", "node", "score"])
+
+    near = entries.select("node", "embedding").mapInArrow(best_of_all, "query int, node long, score double")
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
+    near = near.withColumn("place", place).where(F.col("place") <= k + 1)
+    held = kept.select("list", "node").join(F.broadcast(near), "node").select("query", "node", "list").toPandas()
+    held = held[held["node"].to_numpy() != nodes[held["query"]]]
+    if held.empty:
+        return 1, 1.0
+    away = _distances(_lengthened(own, longest, True), graph.value.centroids)
+    held["place"] = away.argsort(1, kind="stable").argsort(1)[held["query"], held["list"]] + 1
+    held["ratio"] = np.sqrt(away[held["query"], held["list"]] / np.maximum(away.min(1), 1e-12)[held["query"]])
+    # A neighbour is missed by its place or by its distance; each may miss half of what is allowed.
+    needed = held.groupby(["query", "node"])[["place", "ratio"]].min().quantile((1 + recall) / 2, interpolation="higher")
+    return int(needed["place"]), float(needed["ratio"])
+
+
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 20, copies: int = 4, border: float = 1.1, probes: int = 48, reach: float = 1.4
+    vectors: DataFrame, is_query: Column, k: int = 20, copies: int = 4, border: float = 1.1, probes: int = 48, reach: float = 1.4, recall: float = 0.97
 ) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row of ``vectors`` where ``is_query`` holds.
 
@@ -133,7 +185,8 @@ def nearest_neighbours(
 
     ``copies`` and ``border`` say in how many lists a vector is kept, and how much farther
     than the nearest one their centroids may be; ``probes`` and ``reach`` say the same of
-    the lists that a search opens. The lists are fitted on a sample of at most
+    the lists that a search opens at least. Both are raised to what it takes to find the
+    share ``recall`` of the neighbours of a sample of the queries. The lists are fitted on a sample of at most
     ``_MOST_LISTS * _SAMPLE_PER_LIST`` vectors; every vector is indexed.
     """
     spark = vectors.sparkSession
@@ -160,6 +213,9 @@ def nearest_neighbours(
     kept = materialize(_lists_of(entries, graph, longest, copies, border, False), "lists")
     parts = kept.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / _PART_SIZE).cast("int").alias("parts"))
     asking = rows.where("is_query").select("embedding").distinct().join(entries, "embedding")
+    if lists > 1:
+        needed = _width_for(recall, asking, entries, kept, graph, longest, k)
+        probes, reach = max(probes, needed[0]), max(reach, needed[1])
     asked = _lists_of(asking, graph, longest, probes, reach, True).join(parts, "list")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     kept = kept.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).drop("parts")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm import neighbours
 from tablewright.llm.neighbours import nearest_neighbours
 from tablewright.llm.web_archives import arc_records, parse_arc, read_warc, write_warc
 from tablewright.session import run_folder
@@ -34,6 +35,18 @@ def test_neighbours_against_brute_force(spark):
     assert few.count() == 4 and nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_among_very_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_LIST_SIZE", 20)  # 1,000 lists, as a table of 400,000 vectors has
+    vectors = np.random.default_rng(2).normal(size=(20_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, F.col("vec_id") % 50 == 0).collect()}
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(400), np.arange(0, 20_000, 50)] = -2
+    best = {(50 * q, int(i)) for q, row in enumerate(np.argsort(-scores)[:, :20]) for i in row}
+    assert len(found) == 8_000 and len(found & best) / 8_000 >= 0.95
+
+
 def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
     about = b"%d 0 Example\nURL and so on\n" % version
     out = b"filedesc://x.arc 0.0.0.0 20010203040506 text/plain %d\n%s\n" % (len(about), about)
