@@ -3,17 +3,21 @@
 Each source is due a number of words. A source that is due more than it has gives
 every document as many certain whole copies as fit, and the rest of its due is drawn:
 documents are ranked by random odds divided by the odds of their inclusion, and the
-first in that order are taken as long as the source's words last; one later document
-fills what is left. Sources differ in their inclusion probabilities, and the size of
+first in that order are taken as long as the source's words last. A document that is
+longer than the words left is passed over, and drawing goes on with those after it until
+none fits; one more is taken if that comes nearer to the due. Sources differ in their inclusion probabilities, and the size of
 each one's sample is fixed in words.
 
 A source may hold a large share of all documents, so it is never sorted as a whole.
 Its words are summed over narrow bands of the rank; only the documents of the one band
 in which the due is reached are put in order, and that yields the last rank to take.
+The same is repeated for the words left and the later documents that are short enough.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,26 +65,16 @@ def _with_source(rows: DataFrame, sources: DataFrame, how: str = "left") -> Data
     return rows.join(named, rows["source"].eqNullSafe(named["__source"]), how).drop("__source")
 
 
-def plan_mix(sized: DataFrame, seed: int = 11) -> DataFrame:
-    """How much to take of each source of ``sized`` (``doc_id``, ``source``, ``size``).
+def _reach(ranked: DataFrame) -> DataFrame:
+    """How far the ``rest`` of each source goes down its ranking, up to the first rank that does not fit.
 
-    Returns ``source``, ``source_size``, ``target``, ``copies`` (certain copies of every
-    document), ``chance`` (inclusion probability of one more), ``last_rank`` (the greatest
-    rank that still gets one) and ``fill_rank`` (a later one that gets one too).
+    Reads ``source``, ``rest``, ``size``, ``rank`` and ``band``; returns ``source``, ``last_rank``
+    (infinite if all fit) and ``left``, the words that remain.
     """
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    due = source_targets(totals)
-    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    due = due.withColumn("copies", F.floor(share + 1e-12)).withColumn("chance", F.greatest(share - F.col("copies"), F.lit(0.0)))
-    due = materialize(due.withColumn("rest", F.col("chance") * F.col("source_size")), "due")
-
-    ranked = _with_source(sized, due).withColumn("rank", _rank(seed)).where("rank is not null")
-    ranked = ranked.select("source", "rest", "size", "rank", F.floor(F.col("rank") / (1 + F.col("rank")) * _BANDS).alias("band"))
     in_order = Window.partitionBy("source").orderBy("band")
     bands = ranked.groupBy("source", "rest", "band").agg(F.sum("size").alias("words"))
-    bands = bands.withColumn("before", F.sum("words").over(in_order) - F.col("words"))
+    bands = materialize(bands.withColumn("before", F.sum("words").over(in_order) - F.col("words")), "bands")
     last = bands.where("before <= rest and before + words > rest").select("source", F.col("band").alias("last_band"), "before")
-    last = materialize(last, "bands")
     inside = _with_source(ranked, last, "inner").where("band = last_band")
     inside = inside.groupBy("source", "rest", "last_band", "before", "rank").agg(F.sum("size").alias("size"))
     reached = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
@@ -90,19 +84,62 @@ def plan_mix(sized: DataFrame, seed: int = 11) -> DataFrame:
     edge = F.col("last_band") / _BANDS
     last_rank = F.coalesce("fits.rank", edge / (1 - edge) * (1 - 1e-12)).alias("last_rank")
     cut = cut.select("source", last_rank, (F.col("rest") - F.coalesce("fits.words", "before")).alias("left"))
-    cut = materialize(cut, "cut")
-    # What is left goes to the one document further on that fills it best, if that is nearer than none.
-    later = _with_source(ranked, cut, "inner").where("rank > last_rank and 2 * left > size and size > 0")
-    nearest = F.min(F.struct(F.abs(F.col("left") - F.col("size")), "rank"))["rank"]
-    plan = _with_source(_with_source(due, cut), later.groupBy("source").agg(nearest.alias("fill_rank")))
+    whole = bands.groupBy("source", "rest").agg(F.sum("words").alias("words")).where("words <= rest")
+    whole = whole.select("source", F.lit(float("inf")).alias("last_rank"), (F.col("rest") - F.col("words")).alias("left"))
+    return materialize(cut.unionByName(whole), "cut")
+
+
+def _fills(ranked: DataFrame, cut: DataFrame) -> DataFrame:
+    """``source`` and ``fill_ranks``: the ranks after ``last_rank`` that are taken for the words ``left``."""
+    later = _with_source(ranked.drop("rest"), cut, "inner").where("rank > last_rank")
+    later = later.groupBy("source", "rank", "band", "left").agg(F.sum("size").alias("size")).where("size > 0 and size < 2 * left")
+    later, taken = materialize(later.drop("left"), "later"), []
+    while True:
+        fitting = _with_source(later, cut, "inner").where("rank > last_rank and size <= left")
+        fitting = fitting.select("source", F.col("left").alias("rest"), "size", "rank", "band")
+        # The first one always fits, so the words left shrink each time.
+        further = _reach(fitting)
+        if further.isEmpty():
+            break
+        taken.append(materialize(_with_source(fitting, further, "inner").where("rank <= last_rank").select("source", "rank"), "taken"))
+        further = further.select("source", F.col("last_rank").alias("next_rank"), F.col("left").alias("next_left"))
+        cut = _with_source(cut, further).select("source", F.coalesce("next_rank", "last_rank").alias("last_rank"), F.coalesce("next_left", "left").alias("left"))
+        cut = materialize(cut, "cut")
+    fills = reduce(DataFrame.unionByName, taken, later.select("source", "rank").limit(0))
+    # All that remain are longer than what is left; the shortest is taken if that is nearer than none.
+    gone = fills.select(F.col("source").alias("__source"), F.col("rank").alias("__rank"))
+    others = later.join(gone, later["source"].eqNullSafe(gone["__source"]) & (later["rank"] == gone["__rank"]), "left_anti")
+    nearest = _with_source(others, cut, "inner").where("size < 2 * left").groupBy("source").agg(F.min(F.struct("size", "rank"))["rank"].alias("rank"))
+    return fills.unionByName(nearest).groupBy("source").agg(F.collect_list("rank").alias("fill_ranks"))
+
+
+def plan_mix(sized: DataFrame, seed: int = 11) -> DataFrame:
+    """How much to take of each source of ``sized`` (``doc_id``, ``source``, ``size``).
+
+    Returns ``source``, ``source_size``, ``target``, ``copies`` (certain copies of every
+    document), ``chance`` (inclusion probability of one more), ``last_rank`` (the greatest
+    rank up to which all get one) and ``fill_ranks`` (later ones that get one too).
+    """
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    due = source_targets(totals)
+    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    due = due.withColumn("copies", F.floor(share + 1e-12)).withColumn("chance", F.greatest(share - F.col("copies"), F.lit(0.0)))
+    due = materialize(due.withColumn("rest", F.col("chance") * F.col("source_size")), "due")
+
+    ranked = _with_source(sized, due).withColumn("rank", _rank(seed)).where("rank is not null")
+    ranked = ranked.select("source", "rest", "size", "rank", F.floor(F.col("rank") / (1 + F.col("rank")) * _BANDS).alias("band"))
+    cut = _reach(ranked)
+    plan = _with_source(_with_source(due, cut), _fills(ranked, cut))
     return materialize(plan.drop("rest", "left"), "mix")
 
 
 def copies_of(docs: DataFrame, plan: DataFrame, seed: int = 11) -> DataFrame:
     """``docs`` with the plan of its source and ``n_copies``, how often the mix takes each row."""
-    drawn = F.coalesce(_rank(seed) <= F.col("last_rank"), F.lit(False)) | F.coalesce(_rank(seed) == F.col("fill_rank"), F.lit(False))
-    extra = drawn.cast("int")
-    return _with_source(docs, plan).withColumn("n_copies", (F.col("copies") + extra).cast("int"))
+    ranked = _with_source(docs, plan.drop("fill_ranks")).withColumn("__rank", _rank(seed))
+    fills = F.broadcast(plan.select(F.col("source").alias("__source"), F.explode("fill_ranks").alias("__fill")))
+    ranked = ranked.join(fills, ranked["source"].eqNullSafe(fills["__source"]) & (ranked["__rank"] == fills["__fill"]), "left")
+    extra = (F.coalesce(F.col("__rank") <= F.col("last_rank"), F.lit(False)) | F.col("__fill").isNotNull()).cast("int")
+    return ranked.withColumn("n_copies", (F.col("copies") + extra).cast("int")).drop("__rank", "__source", "__fill")
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:

@@ -167,6 +167,17 @@ def test_mix_reaches_its_targets_and_keeps_columns(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_goes_on_after_a_document_that_is_too_long(spark):
+    sizes = [2_000] * 3 + [10] * 400
+    rows = [(i, source, n) for source in ("a", "b") for i, n in enumerate(sizes)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken = mixing.copies_of(sized, mixing.plan_mix(sized)).collect()
+    assert len(taken) == len(rows)
+    for source in ("a", "b"):
+        own = [r for r in taken if r.source == source]
+        assert sum(r["size"] * r.n_copies for r in own) == pytest.approx(own[0].target, abs=5)
+
+
 def sentences(made, letters, count):
     return [" ".join("".join(made.choices(letters, k=made.randint(2, 7))) for _ in range(30)) for _ in range(count)]
 
