@@ -53,13 +53,14 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``(doc_id, fingerprint)`` of every row; the fingerprint is a signed 64-bit integer."""
+    rows = docs.select("doc_id", "text")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(each), "doc_id long, fingerprint long")
+    return rows.mapInArrow(releasing(each), f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fingerprint long")
 
 
 def _one_bit_away(value: F.Column, bits: int, only_cleared: bool = False) -> F.Column:
@@ -114,6 +115,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
     linked like any other; rows without a ``doc_id`` get the group of their text. An
     empty table gives an empty result.
     """
+    return _grouped(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words, max_bits)
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``near_copies`` for a ``doc_id`` of any type that has an order."""
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
     groups = materialize(connected_components(links(distinct, max_bits), "fingerprint", "meeting"), "groups")
@@ -124,9 +130,16 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of each group of near copies, and rows without an id."""
-    gone = near_copies(docs, shingle_words, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(materialize(gone, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near copies: one with the smallest ``doc_id``, or without an id if none has one.
+
+    Rows are numbered in a written table, so repeated rows and rows without an id are told apart.
+    """
+    numbered = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    doc_id = F.col("doc_id").cast("long")
+    key = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.col("__row").alias("row"))
+    found = _grouped(numbered.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    gone = found.where("doc_id.row != component_id.row").select(F.col("doc_id.row").alias("__row"))
+    return numbered.join(materialize(gone, "copies"), "__row", "left_anti").select(docs.columns)
 
 
 def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

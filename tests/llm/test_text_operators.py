@@ -93,6 +93,12 @@ def test_near_copies_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and len(kept.columns) == 5
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    rows = [(1, "one text"), (1, "one text"), (2, "one text"), (None, "other words"), (None, "other words"), (None, "one text"), (3, "a third")]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "one text"), (3, "a third"), (None, "other words")]
+
+
 def test_crowded_halves_give_the_same_groups(spark):
     made = random.Random(2)
     prints = spark.createDataFrame([((5 << 32) + made.randrange(4096),) for _ in range(300)], "fingerprint long").distinct()
