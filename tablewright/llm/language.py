@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.folds import fold, sample_by_id
+from tablewright.llm.folds import fold, sample_of_each
 from tablewright.llm.tokens import releasing, slices
 from tablewright.sources.tables import read_table
 
@@ -96,7 +96,7 @@ def fit_languages(shares: np.ndarray, names: list[str], steps: int = 300) -> Lan
 
 
 def train_languages(labelled: DataFrame, most: int = 4000) -> LanguageModel | None:
-    """Learn from at most about ``most`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``); None without any."""
+    """Learn from at most about ``most`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``), some of every language; None without any."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +105,7 @@ def train_languages(labelled: DataFrame, most: int = 4000) -> LanguageModel | No
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(shares, pa.binary())], ["lang", "shares"])
 
     usable = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    rows = sample_by_id(usable, most).select("lang", "text").mapInArrow(releasing(each), "lang string, shares binary").toArrow()
+    rows = sample_of_each(usable, "lang", most).select("lang", "text").mapInArrow(releasing(each), "lang string, shares binary").toArrow()
     if not len(rows):
         return None
     order = np.lexsort([rows.column("shares").to_pylist(), rows.column("lang").to_pylist()])

@@ -201,6 +201,14 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, language.train_languages(train.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    made = random.Random(7)
+    rows = [("xa", t) for t in sentences(made, "aeiklmn", 2_000)] + [("xb", t) for t in sentences(made, "bdfgoru", 2)]
+    train = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(rows)], "doc_id long, text string, lang string")
+    model = language.train_languages(train, most=100)
+    assert model.languages == ["xa", "xb"]
+
+
 def test_quality_of_held_out_texts(spark):
     made = random.Random(6)
     texts = sentences(made, "aeiklmn", 200) + [" ".join([t.split()[0]] * 30) for t in sentences(made, "aeiklmn", 200)]
