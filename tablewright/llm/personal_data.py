@@ -36,7 +36,7 @@ _AT = re.compile(r" ?[\[({] ?at ?[\])}] ?| at (?=[\w-]+ ?(?:dot |[\[({] ?dot))",
 _NAME = re.compile(r"[\w.+-]+\Z")
 _HOST = re.compile(r"[\w-]+(?:(?:\.| ?[\[({] ?dot ?[\])}] ?| dot )[\w-]+)+", re.I)
 _DIGITS = re.compile(r"(?<![\w.+-])\(?[0-9](?:[ ()./-]{0,2}[0-9]){7,24}(?![\w%])")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,200}={0,2}(?![A-Za-z0-9+/_-])")
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_-])")
 
 #: Words before a candidate that speak for one kind, and words that speak against all.
 _CUES = {
@@ -110,7 +110,8 @@ def features(text: str, span: Span) -> list[float]:
 def training_examples(count: int = 6000, seed: int = 6) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of candidates in made-up snippets, half of them personal data.
 
-    The others look like it: order numbers, dates, checksums of files, numbered articles.
+    The others look like it: order numbers, dates, checksums of files, numbered articles,
+    encoded images.
     """
     random = np.random.default_rng(seed)
     digits = lambda n: "".join(map(str, random.integers(0, 10, n)))
@@ -126,8 +127,11 @@ def training_examples(count: int = 6000, seed: int = 6) -> tuple[np.ndarray, np.
     def phone() -> str:
         return pick(["({0}) {1}-{2}", "{0}-{1}-{2}", "{0} {1} {2}", "{0}.{1}.{2}", "0{0} {1}{2}"]).format(digits(3), digits(3), digits(4))
 
+    def encoded(least: int, most: int) -> str:
+        return "".join(random.choice(list(key_chars + "+/"), random.integers(least, most))) + pick(["", "=", "=="])
+
     def key() -> str:
-        return pick([letters(40, "0123456789abcdef"), letters(32, key_chars), letters(24, key_chars)])
+        return pick([encoded(100, 2500), letters(40, "0123456789abcdef"), letters(32, key_chars), letters(24, key_chars)])
 
     x, y = [], []
     while len(y) < count:
@@ -147,7 +151,7 @@ def training_examples(count: int = 6000, seed: int = 6) -> tuple[np.ndarray, np.
             text = phone() if real else pick([digits(8), digits(10), digits(16), f"20{digits(2)}-{digits(2)}-{digits(2)} {digits(2)}", f"{digits(3)}-{digits(1)}-{digits(5)}-{digits(3)}-{digits(1)}"])
             cue = cue if real or random.random() < 0.6 else filler()
         else:
-            text = key() if real else pick([key(), "-".join(letters(5) for _ in range(5)) + digits(1), digits(24)])
+            text = key() if real else pick([key(), "-".join(letters(5) for _ in range(5)) + digits(1), digits(24), "data:image/png;base64," + encoded(100, 5000)])
             if real:
                 cue += pick([" = \"", ": ", "=", " "])
             elif random.random() < 0.4:

@@ -130,6 +130,16 @@ def test_personal_data_is_redacted_and_other_text_stays(spark):
     assert clean == [*ODD, "mail [EMAIL] now", "é [PHONE].", 'token = "[SECRET]"', texts[-1]]
 
 
+def test_long_keys_are_found_and_encoded_images_stay():
+    # Invented keys and image data.
+    made, chars = random.Random(8), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    for length in (150, 201, 400, 1600):
+        key = "".join(made.choices(chars, k=length))
+        texts = [f'session token = "{key}" ends', f"see data:image/png;base64,{key} here"]
+        (_, secret), (_, image) = personal_data.find_spans(texts, personal_data.span_judge())
+        assert secret == [("secret", 17, 17 + length)] and image == []
+
+
 def test_boosted_candidates_on_held_out_examples():
     trees, limits = personal_data.span_judge()
     x, y = personal_data.training_examples(2_000, seed=99)
