@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.screening import mark_possible
+
 
 class KeyViolation(ValueError):
     """Raised when a write would break a primary or foreign key."""
@@ -48,9 +50,14 @@ def require_primary_key(df: DataFrame, keys: Sequence[str], what: str = "table")
 
 
 def new_key_conflicts(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys of ``batch`` that already exist in ``existing`` (the clash an append would create)."""
+    """Keys of ``batch`` that already exist in ``existing`` (the clash an append would create).
+
+    Stored keys that cannot be in the batch are left out while they are read, so only
+    few of a large table's keys are shuffled for the exact comparison.
+    """
     keys = list(keys)
-    return batch.select(*keys).distinct().join(existing.select(*keys).distinct(), keys, "left_semi")
+    possible = mark_possible(existing.select(*keys), keys, batch).where("possible").select(*keys)
+    return batch.select(*keys).distinct().join(possible.distinct(), keys, "left_semi")
 
 
 def foreign_key_orphans(

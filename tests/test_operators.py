@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.functions import blank_fill, decode_sentinel, digits_only, trim_spaces, zero_pad_right
-from tablewright.operators.constraints import KeyViolation, foreign_key_orphans, primary_key_violations
+from tablewright.operators.constraints import KeyViolation, foreign_key_orphans, new_key_conflicts, primary_key_violations
 from tablewright.operators.graph import component_sizes, connected_components
 from tablewright.operators.mutations import (
     BadBatch,
@@ -20,6 +20,7 @@ from tablewright.operators.mutations import (
     update_where,
 )
 from tablewright.operators.relational import high_water_mark, latest_per_key, max_with_label, min_with_label, number_rows, top_k
+from tablewright.operators.screening import mark_possible
 from tablewright.sources.warehouse import Warehouse
 
 T = "k long, v string, flag int"
@@ -283,3 +284,23 @@ def test_cluster_session_without_shared_folder_is_refused():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(Session())
+
+
+def test_rows_whose_key_cannot_match_are_marked(spark):
+    rows = spark.range(50_000).selectExpr("id", "cast(id % 7 as string) as name", "id as possible_id")
+    keys = spark.range(0, 50_000, 500).selectExpr("cast(id as int) as id", "cast(id % 7 as string) as name").unionByName(
+        spark.createDataFrame([(None, "x")], "id int, name string"))
+    marked = mark_possible(rows, ["id", "name"], keys)
+    assert marked.columns == [*rows.columns, "possible"] and marked.count() == 50_000
+    assert marked.where("possible and id % 500 = 0").count() == 100
+    assert marked.where("possible").count() < 150
+    assert mark_possible(rows, ["id"], keys.limit(0)).where("possible").count() == 0
+
+
+def test_stored_keys_are_screened_before_the_shuffle(spark):
+    stored = spark.range(20_000).selectExpr("id as key", "id as value")
+    batch = spark.createDataFrame([(5, 0), (5, 1), (30_000, 0), (None, 0)], "key long, value long")
+    clashes = new_key_conflicts(stored, batch, ["key"])
+    assert [r.key for r in clashes.collect()] == [5]
+    plan = clashes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [key") < plan.index("getbit")
