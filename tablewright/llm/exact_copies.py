@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.screening import mark_possible
 from tablewright.session import materialize, run_folder
 from tablewright.sources.tables import read_table
 
@@ -171,7 +172,8 @@ def exact_copies(
     for path in snapshots:
         doubtful = doubtful.unionByName(screened(counts, path))
     doubtful = materialize(doubtful.distinct(), "doubtful")
-    texts = materialize(rows.select("digest", "text").join(doubtful, "digest", "left_semi").distinct(), "texts")
+    texts = _among(rows.select("digest", "text"), doubtful)
+    texts = materialize(texts.join(doubtful, "digest", "left_semi").distinct(), "texts")
 
     # A text's name is its digest, followed by the text itself where others have the same digest.
     shared = texts.groupBy("digest").agg((F.count(F.lit(1)) > 1).alias("shared")).where("shared")
@@ -183,7 +185,7 @@ def exact_copies(
     earlier = spark.createDataFrame([], "name binary, stored_id long")
     for path in snapshots:
         bucket = F.pmod(F.xxhash64("digest"), F.lit(_buckets(spark, path))).alias("bucket")
-        same = texts_named.select("*", bucket).join(stored(spark, path), ["bucket", "digest", "text"])
+        same = texts_named.select("*", bucket).join(_among(stored(spark, path), texts), ["bucket", "digest", "text"])
         earlier = earlier.unionByName(same.select("name", F.col("keep_id").alias("stored_id")))
     earlier = earlier.groupBy("name").agg(F.min(F.struct("stored_id")).alias("stored"))
 
@@ -197,7 +199,9 @@ def exact_copies(
     found = materialize(found, "copies")
     if add_to is not None:
         gone = found.where("not kept").select("row")
-        add_snapshot(rows.join(gone, "row", "left_anti").select("digest", F.col("doc_id").alias("keep_id"), "text"), add_to)
+        marked = mark_possible(rows, ["row"], gone)
+        new = marked.where("not possible").unionByName(marked.where("possible").join(gone, "row", "left_anti"))
+        add_snapshot(new.select("digest", F.col("doc_id").alias("keep_id"), "text"), add_to)
     return found.drop("row")
 
 
@@ -206,6 +210,11 @@ def _buckets(spark: SparkSession, path: str) -> int:
     return first["buckets"] if first else 1
 
 
+def _among(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose digest is not among ``digests``, so that these are not shuffled."""
+    return mark_possible(texts, ["digest"], digests).where("possible").drop("possible")
+
+
 def _written(rows: DataFrame) -> DataFrame:
     """``materialize`` for whole texts, packed more tightly."""
     path = f"{run_folder(rows.sparkSession, 'rows')}/data"
