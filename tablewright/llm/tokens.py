@@ -9,6 +9,7 @@ results are kept for later batches of the same worker.
 from __future__ import annotations
 
 import ctypes
+import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 
@@ -25,7 +26,9 @@ _UNUSUAL_SPACE = (
     r"|[ \n][ \n]|\A[ \n]|[ \n]\z"
 )
 _FIRST = "\x01"
-_WORDS_KEPT = 500_000
+#: A worker keeps the words it has met lately: two generations of about so many, none longer than so many characters.
+_WORDS_KEPT = 120_000
+_LONGEST_KEPT = 32
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
 
@@ -48,18 +51,21 @@ def byte_letters() -> dict[int, int]:
 
 
 class WordEncoder:
-    """Encodes text columns with one tokenizer; special tokens' names in a text are ordinary text."""
+    """Encodes text columns with one tokenizer, to the ids that it gives for whole texts."""
 
     def __init__(self, tokenizer_json: str):
         self.plain = Tokenizer.from_str(tokenizer_json)
-        self.plain.encode_special_tokens = True
         self.normalizer, self.merges = self.plain.normalizer, self.plain.model.tokenize
         ids = lambda text: self.plain.encode(text, add_special_tokens=False).ids
         self.spaces_count = ids("a a") != ids("a") * 2
+        # Texts with unusual spaces, or with the name of an added token, which is found before words are split, are encoded whole.
+        names = [("(?i:%s)" if t.normalized else "%s") % re.escape(t.content) for t in self.plain.get_added_tokens_decoder().values()]
+        self.apart = "|".join([_UNUSUAL_SPACE] * self.spaces_count + names)
         self.letters = byte_letters()
         self.space = chr(self.letters[32])
         self.stops = {c: self.pack(ids(c)) for c in ".,"}
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     @staticmethod
     def pack(ids: list[int]) -> bytes:
@@ -106,6 +112,18 @@ class WordEncoder:
         for w, e in zip(rest, self.plain.encode_batch([self._spelled(w) for w in rest], add_special_tokens=False)):
             known[w] = self.pack(e.ids)
 
+    def _ids_of(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words of the generation before are taken over, so frequent ones are learned once."""
+        if len(self.known) > _WORDS_KEPT:
+            self.earlier = {w: ids for w, ids in self.known.items() if len(w) <= _LONGEST_KEPT}
+            self.known = {}
+        known, earlier = self.known, self.earlier
+        missing = [w for w in words if w not in known]
+        known.update((w, earlier[w]) for w in missing if w in earlier)
+        if new := [w for w in missing if w not in known]:
+            self._learn(new)
+        return [known[w] for w in words]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as one array, and where each text's ids start (one entry more than texts).
 
@@ -113,24 +131,18 @@ class WordEncoder:
         """
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         n = len(texts)
+        unusual = pc.match_substring_regex(texts, self.apart).to_numpy(zero_copy_only=False) if self.apart else np.zeros(n, bool)
+        apart = np.flatnonzero(unusual)
+        plain = pc.if_else(pa.array(unusual), "", texts) if len(apart) else texts
         if self.spaces_count:
-            unusual = pc.match_substring_regex(texts, _UNUSUAL_SPACE).to_numpy(zero_copy_only=False)
-            apart = np.flatnonzero(unusual)
             first, empty = pa.scalar(_FIRST, pa.large_string()), pa.scalar("", pa.large_string())
-            plain = pc.if_else(pa.array(unusual), "", texts) if len(apart) else texts
             plain = pc.binary_join_element_wise(first, pc.replace_substring(plain, "\n", " \n"), empty)
         else:
-            apart = np.array([], "i8")
-            plain = pc.replace_substring(texts, "\n", " ")
+            plain = pc.replace_substring(plain, "\n", " ")
         split = pc.split_pattern(plain, " ")
         word_at = split.offsets.to_numpy()
         coded = split.values.dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > _WORDS_KEPT:
-            self.known.clear()
-        if new := [w for w in words if w not in self.known]:
-            self._learn(new)
-        found = [self.known[w] for w in words]
+        found = self._ids_of(coded.dictionary.to_pylist())
         size = np.fromiter(map(len, found), "i8", len(found)) // 4
         pool = np.frombuffer(b"".join(found), "<u4")
         at = np.cumsum(size) - size
@@ -151,14 +163,15 @@ class WordEncoder:
 
 
 def releasing(each: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """``each``, but at its end the memory it has freed goes back to the system.
+    """``each``, but the memory it has freed goes back to the system: Arrow's after each batch, the rest at the end.
 
     Spark keeps Python workers for later stages, and a worker would hold on to its peak.
     """
 
     def run(batches: Iterator) -> Iterator:
-        yield from each(batches)
-        pa.default_memory_pool().release_unused()
+        for batch in each(batches):
+            yield batch
+            pa.default_memory_pool().release_unused()
         if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
             trim(0)
 

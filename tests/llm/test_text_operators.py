@@ -32,10 +32,9 @@ def tokenizer(name):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_give_the_same_ids_as_whole_texts(name):
-    texts = [*ODD, " x", "x ", "a \n b", "é́ x", "a\x01b c", " wide", "one.two, three."]
+    texts = [*ODD, " x", "x ", "a \n b", "é́ x", "a\x01b c", " wide", "one.two, three.", "b<|endoftext|>c", "<|ENDOFTEXT|> <|startoftext|>"]
     encoder = WordEncoder(tokenizer(name))
     plain = Tokenizer.from_str(tokenizer(name))
-    plain.encode_special_tokens = True
     for _ in range(2):
         ids, at = encoder.encode(pa.array(texts))
         for i, text in enumerate(texts):
@@ -65,7 +64,6 @@ def test_token_store_gives_back_every_document_in_order(spark):
     docs, path = table(spark, ODD).repartition(4), run_folder(spark, "test")
     token_store.write_tokens(docs, tokenizer("word_bpe_49k.json"), path)
     plain, start = Tokenizer.from_str(tokenizer("word_bpe_49k.json")), 0
-    plain.encode_special_tokens = True
     for row, text in zip(token_store.read_tokens(spark, path).orderBy("doc_id").collect(), ODD, strict=True):
         ids = plain.encode(text or "", add_special_tokens=False).ids + [1]
         assert row.start == start and np.frombuffer(row.ids, "<u4").tolist() == ids
