@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.operators.constraints import KeyViolation
+from tablewright.sources.warehouse import BUCKETS, Warehouse
 
 
 #: How values of a type are written in text batches; a cast alone would accept more.
@@ -80,6 +81,11 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
 # -- merge ----------------------------------------------------------------------
 
 
+#: What a merge does to a row: 'updated', 'deleted', 'inserted' or NULL.
+CHANGE = "__change"
+COUNTS = ("num_affected_rows", "num_updated", "num_deleted", "num_inserted")
+
+
 @dataclass
 class MergePlan:
     """The next state of a merge target and the counts that describe it."""
@@ -129,7 +135,26 @@ def merge(
     The source must supply every target column (bound by name) and is expected
     to have unique, non-NULL keys (see :func:`require_mergeable_source`).
 
-    Plan: the target is left-joined to the source, which Spark can split when
+    Plan: see :func:`merge_changes`. The counts are a job of their own; :func:`merge_into` takes
+    them while it writes.
+    """
+    options = {"delete_if_target": delete_if_target, "delete_if_source": delete_if_source}
+    changes = merge_changes(target, source, keys, **options)
+    state = changes.where(F.col(CHANGE).isNull() | (F.col(CHANGE) != "deleted")).drop(CHANGE)
+    return MergePlan(state=state, metrics=merge_metrics(target, source, keys, **options))
+
+
+def merge_changes(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    *,
+    delete_if_target: Column | None = None,
+    delete_if_source: Column | None = None,
+) -> DataFrame:
+    """The rows of :func:`merge`, those that it removes included, with ``CHANGE``: what it does to each.
+
+    The target is left-joined to the source, which Spark can split when
     one key is skewed, and new rows come from an anti-join of the source against
     the target's distinct keys; no full outer join of raw rows is needed. The
     source is read twice, so callers pass a checkpointed or cheap source.
@@ -152,9 +177,10 @@ def merge(
         cond = term if cond is None else cond & term
     joined = tgt.join(src, cond, "left")
     matched = F.col("__s_hit").isNotNull()
-    removed = matched & (F.col("__t_delete") | F.col("__s_delete"))
-    kept = joined.where(~removed).select(
-        [F.when(matched, F.col(src_names[c])).otherwise(F.col(c)).alias(c) for c in columns]
+    removed = F.col("__t_delete") | F.col("__s_delete")
+    change = F.when(matched, F.when(removed, F.lit("deleted")).otherwise(F.lit("updated")))
+    kept = joined.select(
+        [F.when(matched, F.col(src_names[c])).otherwise(F.col(c)).alias(c) for c in columns] + [change.alias(CHANGE)]
     )
 
     target_keys = target.where(_all_present(keys)).select(*keys).distinct()
@@ -162,12 +188,54 @@ def merge(
     inserts = (
         src.join(renamed_keys, [src_names[k] for k in keys], "left_anti")
         .where(~F.col("__s_delete"))
-        .select([F.col(src_names[c]).alias(c) for c in columns])
+        .select([F.col(src_names[c]).alias(c) for c in columns] + [F.lit("inserted").alias(CHANGE)])
     )
-    state = kept.unionByName(inserts)
-    metrics = merge_metrics(target, source, keys, delete_if_target=delete_if_target,
-                            delete_if_source=delete_if_source)
-    return MergePlan(state=state, metrics=metrics)
+    return kept.unionByName(inserts)
+
+
+def merge_into(
+    warehouse: Warehouse,
+    table: str,
+    source: DataFrame,
+    keys: Sequence[str],
+    bucket_by: Sequence[str],
+    *,
+    buckets: int = BUCKETS,
+    delete_if_target: Column | None = None,
+    delete_if_source: Column | None = None,
+) -> tuple[dict, dict[str, int]]:
+    """Write the next state of ``table`` after a :func:`merge`, and count its changes while writing.
+
+    The table is kept in hash buckets of ``bucket_by``, which are among the ``keys``: only those that the source's keys fall
+    in are read and written. The first merge into a table that is in no buckets yet writes all
+    of it. Returns the written state for ``Warehouse.switch``, and ``COUNTS``.
+    """
+    touched = warehouse.buckets_holding(table, source)
+    changes = merge_changes(
+        warehouse.read(table, touched), source, keys, delete_if_target=delete_if_target, delete_if_source=delete_if_source
+    )
+    # Rows are counted in the tasks that write them, each of which counts once however often it is tried.
+    seen, change = Observation(), F.col(CHANGE)
+    counted = warehouse.in_buckets(table, changes, bucket_by, buckets).observe(
+        seen, *[F.count_if(change == what).alias(f"num_{what}") for what in ("updated", "deleted", "inserted")]
+    )
+    rows = counted.where(change.isNull() | (change != "deleted")).drop(CHANGE)
+    state = warehouse.write(table, rows, bucket_by=bucket_by, buckets=buckets, only=touched)
+    counts = seen.get
+    return state, {"num_affected_rows": sum(counts.values())} | counts
+
+
+def update_rows(
+    warehouse: Warehouse, table: str, condition: Column, assignments: Mapping[str, Column], bucket_by: Sequence[str]
+) -> DataFrame:
+    """``UPDATE`` a stored table (see :func:`update_where`), reading and writing only the buckets that hold such rows.
+
+    The first change of a table that is in no buckets yet puts all of it into hash buckets of ``bucket_by``.
+    """
+    touched = warehouse.buckets_holding(table, warehouse.read(table).where(condition))
+    if touched == []:
+        return warehouse.read(table)
+    return warehouse.commit(table, update_where(warehouse.read(table, touched), condition, assignments), bucket_by=bucket_by, only=touched)
 
 
 def replaced_rows(

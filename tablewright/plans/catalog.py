@@ -11,6 +11,7 @@ sentinel codes and replaces the product dimension in one overwrite.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,7 +39,7 @@ from tablewright.functions import (
 )
 from tablewright.operators.constraints import primary_key_violations
 from tablewright.operators.graph import component_sizes, connected_components
-from tablewright.operators.mutations import merge, merge_metrics, replaced_rows, require_mergeable_source
+from tablewright.operators.mutations import COUNTS, merge_into, merge_metrics, replaced_rows, require_mergeable_source
 from tablewright.operators.relational import high_water_mark
 from tablewright.sources.tables import read_table, table_path
 from tablewright.sources.warehouse import Warehouse
@@ -47,6 +48,8 @@ from tablewright.session import materialize
 SERVICE_ORIGIN = "SVC"
 SERVICE_CLASS = "PROCEDIMENTO"
 MERGE_KEYS = ["product_code", "origin", "source_system_code"]
+# Product tables are kept in hash buckets of the code, apart for each origin.
+BUCKET_BY = ["origin", "product_code"]
 
 # Columns of the conformed product table, in table order.
 PRODUCT_COLUMNS = [
@@ -165,9 +168,10 @@ def billing_by_code(codes: DataFrame) -> DataFrame:
     )
 
 
-def feed_rows(feed: DataFrame) -> DataFrame:
-    """Feed rows with a code, as (trimmed code, load instant, cleaned upper-case name)."""
+def feed_rows(feed: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Feed rows with a code, as (trimmed code, load instant, cleaned upper-case name) after the columns ``also``."""
     return feed.where(F.col("service_code").isNotNull()).select(
+        *also,
         trim_spaces("service_code").alias("code"),
         F.col("loaded_at"),
         F.upper(F.trim(F.coalesce(F.col("service_name").cast("string"), F.lit(UNKNOWN)))).alias("product_name"),
@@ -179,8 +183,8 @@ def newest_load(c: str = "loaded_at", name: str = "product_name") -> F.Column:
     return F.struct(F.col(c).alias("loaded_at"), F.col(name).alias("product_name"))
 
 
-def conform_products(kept: DataFrame, codes: DataFrame, origin: str = SERVICE_ORIGIN) -> DataFrame:
-    """Product-layout rows from one kept (code, loaded_at, product_name) row per code."""
+def conform_products(kept: DataFrame, codes: DataFrame, origin: str = SERVICE_ORIGIN, also: Sequence[str] = ()) -> DataFrame:
+    """Product-layout rows from one kept (code, loaded_at, product_name) row per code; ``also`` names columns to keep."""
     billing = billing_by_code(codes)
     joined = kept.join(billing, F.upper(kept["code"]) == billing["norm"], "left")
     values = {
@@ -197,7 +201,7 @@ def conform_products(kept: DataFrame, codes: DataFrame, origin: str = SERVICE_OR
     }
     for c in SERVICE_FILLER_COLUMNS:
         values[c] = F.lit(UNKNOWN)
-    return joined.select([values[c].alias(c) for c in PRODUCT_COLUMNS])
+    return joined.select(*also, *[values[c].alias(c) for c in PRODUCT_COLUMNS])
 
 
 def stage_products(feed: DataFrame, codes: DataFrame, origin: str = SERVICE_ORIGIN) -> DataFrame:
@@ -293,13 +297,12 @@ def prepare_service_load(
     Returns the written states for ``Warehouse.switch`` and the merge counts.
 
     Steps: feed rows without a code are quarantined; the staged products are
-    checkpointed (they are read by the key check, the merge and the counts);
-    a source with NULL or repeated keys is refused before anything is
-    written; the counts are taken on the table before the merge and logged in
-    the table ``load_log``, which changes together with ``table``. The table is kept partitioned by
-    origin: only rows of the loaded origin can match, so after the first load
-    a load reads and rewrites only that origin's partition and every other
-    origin's files stay as they are. With ``remove_flagged``, matched
+    checkpointed (they are read by the key check and the merge); a source with NULL or
+    repeated keys is refused before anything is written; the merge's counts are taken
+    while it writes and logged in the table ``load_log``, which changes together with
+    ``table``. The table is kept in hash buckets of the code, apart for each origin. After the
+    first load, a load reads and rewrites only the buckets that its codes fall in, and all
+    other files stay as they are. With ``remove_flagged``, matched
     target rows whose ``delete_flag`` is 1 are removed instead of replaced.
     With ``history_table``, the target rows the load replaces with different
     values or removes are appended there first, each with the replacing
@@ -313,24 +316,21 @@ def prepare_service_load(
     staged = materialize(stage_products(feed, codes, origin), "staged")
     require_mergeable_source(staged, MERGE_KEYS)
     flagged = (F.col("delete_flag") == 1) if remove_flagged else None
-    by_origin = warehouse.partition_columns(table) == ["origin"]
-    target = warehouse.read(table)
-    if by_origin:
-        target = target.where(F.col("origin") == F.lit(origin))
-    plan = merge(target, staged, MERGE_KEYS, delete_if_target=flagged)
-    counts = plan.metrics.collect()
     if history_table is not None:
+        target = warehouse.read(table, warehouse.buckets_holding(table, staged))
         replaced = replaced_rows(target, staged, MERGE_KEYS, F.col("load_date"), delete_if_target=flagged)
         warehouse.create_if_missing(history_table, StructType(PRODUCT_SCHEMA.fields + [HISTORY_STAMP]))
         warehouse.append(history_table, replaced)
-    if by_origin:
-        state = warehouse.write_partitions(table, plan.state, "origin", [origin])
-    else:
-        state = warehouse.write(table, plan.state, partition_by=["origin"])
-    metrics = warehouse.spark.createDataFrame(counts, plan.metrics.schema)
+    state, counts = merge_into(warehouse, table, staged, MERGE_KEYS, BUCKET_BY, delete_if_target=flagged)
+    metrics = counts_row(warehouse.spark, counts)
     return {table: state, LOAD_LOG: logged(warehouse, table, metrics)}, metrics
 
 
+def counts_row(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """The counts of one merge as a row."""
+    return spark.createDataFrame([tuple(counts[c] for c in COUNTS)], ", ".join(f"{c} bigint" for c in COUNTS))
+
+
 def logged(warehouse: Warehouse, table: str, metrics: DataFrame) -> dict:
     """The written next state of the load log, with the counts of one more load of ``table``."""
     entry = metrics.select(F.lit(table).alias("table_name"), F.current_timestamp().alias("logged_at"), "*")

@@ -28,11 +28,12 @@ from tablewright.operators.relational import latest_per_key
 from tablewright.operators.mutations import (
     coerce_batch,
     delete_where,
-    merge,
+    merge_into,
     require_mergeable_source,
+    update_rows,
     update_where,
 )
-from tablewright.plans.catalog import LOAD_LOG, LoadResult, collapse_lookup, logged
+from tablewright.plans.catalog import LOAD_LOG, LoadResult, collapse_lookup, counts_row, logged
 from tablewright.plans.retail import ORDER_COLUMNS, distinct_orders, identity_clusters, merge_registrations
 from tablewright.functions import normalize_code
 from tablewright.sources.tables import read_table, table_path
@@ -208,13 +209,9 @@ def customer_master_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def update_customer_contact(warehouse: Warehouse, customer_id: int, contact: str, address: str,
                             table: str = "shop_customers") -> DataFrame:
-    """Set contact info and address of one customer in one change; writes the new state."""
-    nxt = update_where(
-        warehouse.read(table),
-        F.col("customer_id") == F.lit(customer_id),
-        {"contact_info": F.lit(contact), "address": F.lit(address)},
-    )
-    return warehouse.commit(table, nxt)
+    """Set contact info and address of one customer in one change; see ``update_rows`` for what is written."""
+    values = {"contact_info": F.lit(contact), "address": F.lit(address)}
+    return update_rows(warehouse, table, F.col("customer_id") == F.lit(customer_id), values, ["customer_id"])
 
 
 def customer_contact_update(
@@ -270,15 +267,15 @@ def merge_order_batch(
     A batch with NULL or repeated order ids is refused. With ``cancel_status``,
     matched orders whose batch status equals it are deleted, and such batch
     rows that match nothing are not inserted. Counts (updated, inserted,
-    deleted) are taken before the write and logged in the table ``load_log``.
+    deleted) are taken during the write and logged in the table ``load_log``.
+    The table is kept in hash buckets of ``order_id``; see ``merge_into``.
     """
     batch = materialize(batch, "order-batch")
     require_mergeable_source(batch, ["order_id"])
     cancelled = (F.col("status") == cancel_status) if cancel_status is not None else None
-    plan = merge(warehouse.read(table), batch, ["order_id"], delete_if_source=cancelled)
-    counts = plan.metrics.collect()
-    metrics = warehouse.spark.createDataFrame(counts, plan.metrics.schema)
-    warehouse.switch({table: warehouse.write(table, plan.state), LOAD_LOG: logged(warehouse, table, metrics)})
+    state, counts = merge_into(warehouse, table, batch, ["order_id"], ["order_id"], delete_if_source=cancelled)
+    metrics = counts_row(warehouse.spark, counts)
+    warehouse.switch({table: state, LOAD_LOG: logged(warehouse, table, metrics)})
     return LoadResult(state=warehouse.read(table), metrics=metrics)
 
 

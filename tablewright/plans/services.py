@@ -7,14 +7,16 @@ each, so that no task has to sort a whole code.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions import SENTINEL_LABELS, trim_spaces, zero_pad_right
-from tablewright.operators.mutations import merge
-from tablewright.plans.catalog import MERGE_KEYS, PRODUCT_SCHEMA, SERVICE_ORIGIN, feed_since, stage_products
-from tablewright.session import materialize
+from tablewright.operators.relational import latest_per_key
+from tablewright.plans.catalog import BUCKET_BY, PRODUCT_COLUMNS, PRODUCT_SCHEMA, conform_products, feed_rows, newest_load
+from tablewright.session import materialize, run_folder
 from tablewright.sources.tables import read_table
 from tablewright.sources.warehouse import Warehouse
 
@@ -100,35 +102,76 @@ FROM n WHERE newest_loaded_at > loaded_at
 """
 
 
+def stage_months(arrivals: DataFrame, codes: DataFrame) -> tuple[DataFrame, list[tuple]]:
+    """What each month's load of ``arrivals`` merges, as product rows with their ``load_month``, and the log of all loads.
+
+    A load takes the rows loaded on or after the latest date stored before it. Stored dates never
+    fall, so this mark is the latest date of all earlier months, and one pass stages every month.
+    """
+    spark, month = arrivals.sparkSession, F.date_format("received_at", "yyyy-MM")
+    coded = F.when(F.col("service_code").isNotNull(), F.col("loaded_at").cast("date"))
+    months = arrivals.groupBy(month.alias("load_month")).agg(F.count(F.lit(1)), F.max(coded)).orderBy("load_month").collect()
+    marks, mark = [], dt.date(1900, 1, 1)
+    for label, arrived, newest in months:
+        marks.append((label, mark, arrived))
+        mark = max(mark, newest or mark)
+    marked = spark.createDataFrame(marks, "load_month string, load_mark date, rows_arrived bigint")
+    rows = feed_rows(arrivals.withColumn("load_month", month), also=["load_month"]).join(marked, "load_month")
+    newest = rows.where(F.col("loaded_at") >= F.col("load_mark").cast("timestamp_ntz")).groupBy("load_month", "code").agg(
+        F.max(newest_load()).alias("best"), F.count(F.lit(1)).alias("rows_kept")
+    )
+    path = f"{run_folder(spark, 'staged')}/data"
+    staged = conform_products(newest.select("load_month", "code", "rows_kept", "best.*"), codes, also=["load_month", "rows_kept"])
+    staged.hint("rebalance", "load_month").write.partitionBy("load_month").parquet(path)
+    staged = spark.read.schema(staged.schema).parquet(path)
+
+    first = staged.groupBy("product_code").agg(F.min("load_month").alias("load_month")).groupBy("load_month").agg(F.count(F.lit(1)).alias("n"))
+    inserted = {r["load_month"]: r["n"] for r in first.collect()}
+    merged = staged.groupBy("load_month").agg(F.sum("rows_kept"), F.count(F.lit(1))).collect()
+    kept, log, stored = {label: counts for label, *counts in merged}, [], 0
+    for label, mark, arrived in marks:
+        (rows, services), new = kept.get(label, (0, 0)), inserted.get(label, 0)
+        stored += new
+        log.append((label, mark, arrived, rows, services - new, new, stored))
+    return staged, log
+
+
 def load_by_month(
     warehouse: Warehouse, arrivals: DataFrame, codes: DataFrame, table: str = "service_products", log: str = "monthly_loads"
 ) -> DataFrame:
     """Merge each month's deliveries into ``table``, one incremental load a month, and return the log of all loads.
 
-    A load takes the rows loaded on or after the latest date stored before it. The table and
-    its log change together, so a run that stops goes on with the first month not in the
-    log, and a later run adds only new months.
+    ``arrivals`` holds all deliveries so far. The table and its log change together, so a run that stops
+    goes on with the first month that isn't loaded, and a later run adds only new months. If a month
+    has more deliveries than it had when it was loaded, the loads are taken back to the month
+    before it, and go on from there.
     """
-    warehouse.create_if_missing(table, PRODUCT_SCHEMA)
     warehouse.create_if_missing(log, StructType.fromDDL(_MONTHLY_LOG))
-    month = F.date_format("received_at", "yyyy-MM")
-    arrived = {r["month"]: r["n"] for r in arrivals.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not warehouse.exists(table):
+        warehouse.commit(table, warehouse.spark.createDataFrame([], PRODUCT_SCHEMA), bucket_by=BUCKET_BY)
+    staged, loads = stage_months(arrivals, codes)
     # The log has one row a month.
-    loads = [tuple(r) for r in warehouse.read(log).collect()]
-    codes = materialize(codes.select("service_code", "billing_code").distinct(), "codes")
-    for label in sorted(arrived.keys() - {load[0] for load in loads}):
-        first = F.lit(f"{label}-01").cast("date")
-        begin, end = first.cast("timestamp_ntz"), F.add_months(first, 1).cast("timestamp_ntz")
-        target = warehouse.read(table)
-        mark, stored = target.agg(F.coalesce(F.max("load_date"), F.lit("1900-01-01").cast("date")), F.count(F.lit(1))).first()
-        delivered = arrivals.where((F.col("received_at") >= begin) & (F.col("received_at") < end))
-        kept = feed_since(delivered, mark).where(F.col("service_code").isNotNull())
-        plan = merge(target, materialize(stage_products(kept, codes, SERVICE_ORIGIN), "staged"), MERGE_KEYS)
-        counts = plan.metrics.first()
-        updated, inserted = counts["num_updated"], counts["num_inserted"]
-        loads.append((label, mark, arrived[label], kept.count(), updated, inserted, stored + inserted))
-        logged = warehouse.spark.createDataFrame(loads, _MONTHLY_LOG).coalesce(1)
-        warehouse.switch({table: warehouse.write(table, plan.state), log: warehouse.write(log, logged)})
+    done = sorted(map(tuple, warehouse.read(log).collect()))
+    report = materialize(warehouse.spark.createDataFrame(loads, _MONTHLY_LOG).coalesce(1), "log")
+    right = next((i for i, (a, b) in enumerate(zip(done, loads)) if a != b), min(len(done), len(loads)))
+
+    def written(rows: DataFrame, months: int, only: list[int] | None) -> None:
+        state = {} if only == [] else {table: warehouse.write(table, rows.select(*PRODUCT_COLUMNS), only=only)}
+        finished = report.where(F.col("load_month").isin([load[0] for load in loads[:months]]))
+        warehouse.switch(state | {log: warehouse.write(log, finished)})
+        warehouse.sweep()
+
+    if right < len(done):
+        before = staged.where(F.col("load_month") < done[right][0])
+        written(latest_per_key(before, ["product_code"], [F.col("load_month")]), right, None)
+    buckets = staged.groupBy("load_month").agg(F.collect_set(warehouse.bucket(table)))
+    buckets = dict(map(tuple, buckets.collect()))
+    for i in range(right, len(loads)):
+        month = staged.where(F.col("load_month") == loads[i][0])
+        touched = buckets.get(loads[i][0], [])
+        # Both sides have one row a code, so the month's rows take the place of stored ones.
+        others = warehouse.read(table, touched).join(month.select("product_code"), "product_code", "left_anti")
+        written(others.unionByName(month.select(*PRODUCT_COLUMNS)), i + 1, touched)
     return warehouse.read(log)
 
 

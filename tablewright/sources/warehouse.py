@@ -19,24 +19,45 @@ the properties the loads rely on:
 
 Appends to a table that already lives in the warehouse folder add files in
 place through ``INSERT INTO``. One job at a time may change a warehouse.
+
+A table may be kept in hash buckets of its key, each in a folder of its own. A change
+that knows its keys then reads and writes only the buckets these fall in, and all
+other buckets keep their files. Rows are read without their bucket's number.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tablewright.session import run_folder
 
-from tablewright.session import materialize, run_folder
+#: The partition column of tables in buckets, and the usual number of buckets.
+BUCKET = "hash_bucket"
+BUCKETS = 16
+_GROUPS = 1009
 
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def bucket_number(schema: StructType, bucket_by: Sequence[str], buckets: int) -> Column:
+    """The bucket of a row of a table with ``schema``, by the hash of the last of its columns ``bucket_by``.
+
+    Rows that differ in the columns before that one lie in other buckets.
+    """
+    *groups, last = [F.col(_quote(c)).cast(schema[c].dataType) for c in bucket_by]
+    number = F.pmod(F.xxhash64(last), F.lit(buckets))
+    return (number + F.pmod(F.xxhash64(*groups), F.lit(_GROUPS)) * buckets if groups else number).cast("int")
+
+
 def align_columns(df: DataFrame, schema: StructType, by: str = "name") -> DataFrame:
     """Bind ``df``'s columns to ``schema`` by name or by position, casting each to its type.
 
@@ -69,6 +90,9 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self._made: list[str] = []
+        #: The versions that the catalog is known to be at.
+        self._current: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{self.location}'")
         for table in self._states():
             self.exists(table)
@@ -88,14 +112,20 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         """True if the table is there; the catalog is brought up to its current state first."""
         state = self._states().get(table)
+        if state and self._current.get(table) == state["version"]:
+            return True
         known = self.spark.catalog.tableExists(f"{self.database}.{table}")
         if state and not (known and self._registered_version(table) == state["version"]):
             self._register(table, state)
+        if state:
+            self._current[table] = state["version"]
         return known or state is not None
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, only: Iterable[int] | None = None) -> DataFrame:
+        """The table's rows; with ``only``, those of some buckets."""
         self.exists(table)
-        return self.spark.table(self.qualified(table))
+        rows = self.spark.table(self.qualified(table))
+        return (rows if only is None else rows.where(F.col(BUCKET).isin(list(only)))).drop(BUCKET)
 
     def schema(self, table: str) -> StructType:
         return self.read(table).schema
@@ -154,21 +184,30 @@ class Warehouse:
         parts = f"PARTITIONED BY ({', '.join(map(_quote, by))})" if by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({state['columns']}) USING parquet {parts} LOCATION '{state['path']}'")
-        if by:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        for value, folder in state["moved"].items():
-            spec = f"PARTITION ({_quote(by[0])} = '{value.replace(chr(39), chr(92) + chr(39))}')"
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION '{folder}'")
-            self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{folder}'")
+        if state["folders"]:
+            quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            places = [f"PARTITION ({_quote(by[0])} = {quoted(value)}) LOCATION {quoted(folder)}" for value, folder in state["folders"].items()]
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(places)}")
         # Set last: a table without its version is registered anew.
         self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('version' = '{state['version']}')")
         self.spark.catalog.refreshTable(name)
 
     @staticmethod
-    def _state(schema: StructType, path: str, partition_by: list[str], moved: dict[str, str] | None = None) -> dict:
+    def _state(schema: StructType, path: str, partition_by: list[str], folders: dict[str, str], bucket_by: Sequence[str] = (), buckets: int = 0) -> dict:
         last = [schema[c] for c in partition_by]
         columns = StructType([f for f in schema.fields if f.name not in partition_by] + last).toDDL()
-        return {"version": uuid.uuid4().hex, "columns": columns, "path": path, "partition_by": partition_by, "moved": moved or {}}
+        return {
+            "version": uuid.uuid4().hex, "columns": columns, "path": path, "partition_by": partition_by, "folders": folders,
+            "bucket_by": list(bucket_by), "buckets": buckets,
+        }
+
+    def _folders(self, path: str, partition_by: list[str]) -> dict[str, str]:
+        """The folder of each value of the partition column under ``path``."""
+        if not partition_by:
+            return {}
+        hadoop, files, _ = self._pointer()
+        names = [status.getPath().getName() for status in files.listStatus(hadoop.Path(path))]
+        return {unquote(name.split("=", 1)[1]): f"{path}/{name}" for name in names if "=" in name}
 
     # -- definition ---------------------------------------------------------
 
@@ -184,62 +223,96 @@ class Warehouse:
             return False
         path = self._new_version_path(table)
         self.spark.createDataFrame([], schema).write.parquet(path)
-        self.switch({table: self._state(schema, path, [])})
+        self.switch({table: self._state(schema, path, [], {})})
         return True
 
     def add_column(self, table: str, column: str, data_type: str) -> None:
         """Append a nullable column; rows already stored read it as NULL."""
-        schema = StructType([*self.schema(table).fields, *StructType.fromDDL(f"{_quote(column)} {data_type}").fields])
-        held = self._states().get(table) or {"path": self.table_location(table), "partition_by": [], "moved": {}}
-        self.switch({table: self._state(schema, held["path"], held["partition_by"], held["moved"])})
+        added, held = StructType.fromDDL(f"{_quote(column)} {data_type}"), self._states().get(table)
+        schema = StructType([*self.spark.table(self.qualified(table)).schema.fields, *added.fields])
+        if held is None:
+            state = self._state(schema, self.table_location(table), [], {})
+        else:
+            state = self._state(schema, held["path"], held["partition_by"], held["folders"], held["bucket_by"], held["buckets"])
+        self.switch({table: state})
 
     # -- writes -------------------------------------------------------------
 
     def _new_version_path(self, table: str) -> str:
-        return f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}"
+        path = f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}"
+        self._made.append(path)
+        return path
+
+    def sweep(self, keep: int = 2) -> None:
+        """Remove the folders written through this object that no table uses any more, except the ``keep`` newest.
+
+        DataFrames read before the last changes of a table can't be computed after that.
+        """
+        states = self._states().values()
+        used = {state["path"] for state in states} | {f.rsplit("/", 1)[0] for state in states for f in state["folders"].values()}
+        hadoop, files, _ = self._pointer()
+        unused = [path for path in self._made if path not in used]
+        for path in unused[: max(0, len(unused) - keep)]:
+            files.delete(hadoop.Path(path), True)
+            self._made.remove(path)
 
     def partition_columns(self, table: str) -> list[str]:
         return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition]
 
-    def write(self, table: str, next_state: DataFrame, by: str = "name", partition_by: list[str] | None = None) -> dict:
-        """Write ``next_state`` to a new folder; the table stays as it is until ``switch`` gets the result.
+    def bucket(self, table: str) -> Column | None:
+        """The number of a row's bucket in ``table``; None if it is not kept in buckets."""
+        held = self._states().get(table) or {}
+        return bucket_number(self.schema(table), held["bucket_by"], held["buckets"]) if held.get("buckets") else None
 
-        ``partition_by`` sets (or changes) the table's partition columns. A table that
-        isn't there yet gets the columns of ``next_state``.
-        """
-        there = self.exists(table)
-        schema = self.schema(table) if there else next_state.schema
-        aligned = align_columns(next_state, schema, by=by)
-        parts = self.partition_columns(table) if there and partition_by is None else list(partition_by or [])
-        path = self._new_version_path(table)
-        (aligned.write.partitionBy(*parts) if parts else aligned.write).parquet(path)
-        return self._state(schema, path, parts)
+    def buckets_holding(self, table: str, keys: DataFrame) -> list[int] | None:
+        """The buckets of ``table`` that rows with these ``keys`` fall in; None if it is not kept in buckets."""
+        number = self.bucket(table)
+        return None if number is None else sorted(row[0] for row in keys.select(number).distinct().collect())
 
-    def write_partitions(self, table: str, rows: DataFrame, column: str, values: list[str]) -> dict:
-        """Write the next state of only the partitions ``column`` in ``values``; ``switch`` makes it current.
+    def in_buckets(self, table: str, rows: DataFrame, bucket_by: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
+        """``rows`` with the numbers of their buckets, each bucket in few tasks; ``write`` takes them as they are.
 
-        ``rows`` is the complete next state of exactly those partitions (every
-        row's ``column`` is one of ``values``). All other partitions keep their
-        files untouched. A partition left with no rows points at an empty folder.
+        The buckets are those that the table has, or the given ones if it has none yet.
         """
-        schema, held = self.schema(table), self._states()[table]
-        aligned = align_columns(rows, schema)
-        if len(values) > 1:
-            aligned = materialize(aligned, "partitions")
-        base, moved = self._new_version_path(table), dict(held["moved"])
-        for i, value in enumerate(values):
-            moved[value] = f"{base}/part-{i}"
-            aligned.where(F.col(column) == F.lit(value)).drop(column).write.parquet(moved[value])
-        return self._state(schema, held["path"], [column], moved)
-
-    def commit(self, table: str, next_state: DataFrame, by: str = "name", partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the whole table with ``next_state``, which may read the table it replaces."""
-        self.switch({table: self.write(table, next_state, by, partition_by)})
-        return self.read(table)
+        held = self._states().get(table) or {}
+        if held.get("buckets"):
+            bucket_by, buckets = held["bucket_by"], held["buckets"]
+        schema = self.schema(table) if self.exists(table) else rows.schema
+        return rows.withColumn(BUCKET, bucket_number(schema, bucket_by, buckets)).hint("rebalance", BUCKET)
+
+    def write(
+        self, table: str, next_state: DataFrame, by: str = "name", partition_by: list[str] | None = None,
+        bucket_by: Sequence[str] = (), buckets: int = BUCKETS, only: Iterable | None = None,
+    ) -> dict:
+        """Write ``next_state`` to a new folder; the table stays as it is until ``switch`` gets the result.
 
-    def commit_partitions(self, table: str, rows: DataFrame, column: str, values: list[str]) -> DataFrame:
-        """Replace only some partitions; see ``write_partitions``."""
-        self.switch({table: self.write_partitions(table, rows, column, values)})
+        ``partition_by`` sets (or changes) the table's partition column. With ``bucket_by``, a table
+        that is in no buckets yet is put into hash buckets of these columns. A table that isn't there yet
+        gets the columns of ``next_state``. With ``only``, ``next_state`` holds all rows of just these
+        buckets, or values of the partition column, and the others keep their files.
+        """
+        there, held = self.exists(table), self._states().get(table) or {}
+        schema = self.schema(table) if there else StructType([f for f in next_state.schema.fields if f.name != BUCKET])
+        if held.get("buckets") and partition_by is None:
+            bucket_by, buckets = held["bucket_by"], held["buckets"]
+        if bucket_by:
+            schema, parts = StructType([*schema.fields, StructField(BUCKET, IntegerType())]), [BUCKET]
+            if BUCKET not in next_state.columns:
+                placed = align_columns(next_state, StructType(schema.fields[:-1]), by=by)
+                next_state, by = self.in_buckets(table, placed, bucket_by, buckets), "name"
+        else:
+            buckets, parts = 0, self.partition_columns(table) if there and partition_by is None else list(partition_by or [])
+        aligned, path = align_columns(next_state, schema, by=by), self._new_version_path(table)
+        (aligned.write.partitionBy(*parts) if parts else aligned.write).parquet(path)
+        folders = self._folders(path, parts)
+        if only is not None:
+            gone = set(map(str, only))
+            folders = {value: folder for value, folder in held["folders"].items() if value not in gone} | folders
+        return self._state(schema, path, parts, folders, bucket_by, buckets)
+
+    def commit(self, table: str, next_state: DataFrame, **layout) -> DataFrame:
+        """Replace the whole table, or a part of it, with ``next_state``, which may read what it replaces; see ``write``."""
+        self.switch({table: self.write(table, next_state, **layout)})
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, by: str = "name") -> DataFrame:
@@ -251,8 +324,14 @@ class Warehouse:
         """
         schema = self.schema(table)
         aligned = align_columns(rows, schema, by=by)
+        held = self._states().get(table) or {}
+        if held.get("buckets"):
+            touched = self.buckets_holding(table, aligned)
+            return self.commit(table, self.read(table, touched).unionByName(aligned), only=touched)
         if self._inside(self.table_location(table)):
             aligned.write.insertInto(self.qualified(table))
+            if parts := held.get("partition_by"):
+                self.switch({table: held | {"version": uuid.uuid4().hex, "folders": self._folders(held["path"], parts) | held["folders"]}})
             self.spark.catalog.refreshTable(self.qualified(table))
             return self.read(table)
         return self.commit(table, self.read(table).unionByName(aligned))

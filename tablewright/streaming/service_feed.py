@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import trim_spaces
-from tablewright.operators.mutations import merge, require_mergeable_source
+from tablewright.operators.mutations import merge_into, require_mergeable_source
 from tablewright.plans.catalog import (
+    BUCKET_BY,
     MERGE_KEYS,
     PRODUCT_COLUMNS,
     SERVICE_ORIGIN,
@@ -124,11 +125,8 @@ def stream_service_upsert(
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = conform_products(batch, codes, origin).persist()
         require_mergeable_source(staged, MERGE_KEYS)
-        if warehouse.partition_columns(table) == ["origin"]:
-            target = warehouse.read(table).where(F.col("origin") == F.lit(origin))
-            warehouse.commit_partitions(table, merge(target, staged, MERGE_KEYS).state, "origin", [origin])
-        else:
-            warehouse.commit(table, merge(warehouse.read(table), staged, MERGE_KEYS).state, partition_by=["origin"])
+        state, _ = merge_into(warehouse, table, staged, MERGE_KEYS, BUCKET_BY)
+        warehouse.switch({table: state})
         staged.unpersist()
 
     run_available(updates, "feed-upsert", foreach_batch=write, output_mode="update", checkpoint=checkpoint)

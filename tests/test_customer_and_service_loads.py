@@ -66,3 +66,38 @@ def test_monthly_loads_go_on_from_the_table_left_before(spark):
     ]
     stored = {(r["product_code"], r["product_name"], r["billing_code"]) for r in wh.read("service_products").collect()}
     assert stored == {("S1", "EIN", "123456789"), ("S2", "TWO", "-1")}
+
+
+def test_a_month_that_has_grown_is_loaded_again(spark, monkeypatch):
+    at = lambda *day: dt.datetime(*day, 12)
+    arrivals = [
+        (1, at(2023, 1, 5), "S1", "one", at(2023, 1, 4)),
+        (2, at(2023, 2, 1), "S1", "two", at(2023, 1, 30)),
+        (3, at(2023, 2, 2), "S3", "three", at(2023, 1, 10)),
+        (4, at(2023, 3, 2), "S4", "four", at(2023, 3, 1)),
+        (5, at(2023, 1, 31), "S2", "late", at(2023, 1, 20)),
+    ]
+    names = "arrival_id long, received_at timestamp_ntz, service_code string, service_name string, loaded_at timestamp_ntz"
+    arrivals = spark.createDataFrame(arrivals, names)
+    codes = spark.createDataFrame([], "service_code string, billing_code string")
+    again, once = Warehouse.for_run(spark, "monthly"), Warehouse.for_run(spark, "monthly")
+    load_by_month(again, arrivals.where("arrival_id < 5"), codes)
+    switch, calls = Warehouse.switch, []
+
+    def stopped(self, states):
+        calls.append(states)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        switch(self, states)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "switch", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            load_by_month(again, arrivals, codes)
+    tables = []
+    for wh in (again, once):
+        log = sorted(map(tuple, load_by_month(wh, arrivals, codes).collect()))
+        tables.append((log, sorted((r["product_code"], r["product_name"]) for r in wh.read("service_products").collect())))
+    assert tables[0] == tables[1]
+    # S3's delivery is older than S2's, which counts for January now.
+    assert tables[0][1] == [("S1", "TWO"), ("S2", "LATE"), ("S4", "FOUR")] and tables[0][0][0][2:] == (2, 2, 0, 2, 2)

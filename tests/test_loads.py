@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,9 +77,10 @@ def test_upsert_leaves_other_origins(spark, sf_small):
     assert others(after) == others(target)
 
 
-def _partition_location(spark, wh, origin):
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {wh.qualified('product_target')} PARTITION (origin = '{origin}')")
-    return [r[1] for r in rows.collect() if r[0] == "Location"][0]
+def _places(spark, wh, table):
+    """The folder of each bucket."""
+    files = spark.table(wh.qualified(table)).select("hash_bucket", F.regexp_replace(F.input_file_name(), "/[^/]*$", "")).distinct()
+    return dict(map(tuple, files.collect()))
 
 
 def test_second_load_rewrites_only_its_origin(spark, sf_small):
@@ -86,9 +89,58 @@ def test_second_load_rewrites_only_its_origin(spark, sf_small):
     feed = read_table(spark, sf_small, "service_feed")
     codes = read_table(spark, sf_small, "service_codes")
     first = sorted(spark_rows(catalog.load_service_products(wh, feed, codes).state), key=repr)
-    before = {o: _partition_location(spark, wh, o) for o in ("SVC", "LAB", "PHARMA", "SUPPLY")}
+    origins = dict(map(tuple, spark.table(wh.qualified("product_target")).select("hash_bucket", "origin").distinct().collect()))
+    before = _places(spark, wh, "product_target")
     second = sorted(spark_rows(catalog.load_service_products(wh, feed, codes).state), key=repr)
-    after = {o: _partition_location(spark, wh, o) for o in ("SVC", "LAB", "PHARMA", "SUPPLY")}
-    assert first == second
-    assert after["SVC"] != before["SVC"]
-    assert all(after[o] == before[o] for o in ("LAB", "PHARMA", "SUPPLY"))
+    after = _places(spark, wh, "product_target")
+    assert first == second and set(origins.values()) == {"SVC", "LAB", "PHARMA", "SUPPLY"}
+    assert any(after[b] != before[b] for b in before)
+    assert all(after[b] == before[b] for b in before if origins[b] != "SVC")
+
+
+def test_a_small_load_leaves_other_buckets_and_empty_origins(spark, sf_small):
+    wh = Warehouse.for_run(spark, "test")
+    target = read_table(spark, sf_small, "product_target")
+    # Made up for the test: rows whose origin is empty or missing.
+    changed = F.when(F.col("origin") == "LAB", "").when(F.col("origin") != "SUPPLY", F.col("origin"))
+    wh.commit("product_target", target.withColumn("origin", changed))
+    feed = read_table(spark, sf_small, "service_feed")
+    codes = read_table(spark, sf_small, "service_codes")
+    catalog.load_service_products(wh, feed, codes)
+    before, rows = _places(spark, wh, "product_target"), wh.read("product_target").count()
+    few = [r[0] for r in feed.select("service_code").dropna().distinct().orderBy("service_code").limit(3).collect()]
+    counts = catalog.load_service_products(wh, feed.where(F.col("service_code").isin(few)), codes).metrics.first()
+    after = _places(spark, wh, "product_target")
+    assert 1 <= sum(after[b] != before[b] for b in before) <= 3 and counts["num_updated"] >= 1
+    assert wh.read("product_target").count() == rows
+    kept = {r["origin"]: r["count"] for r in wh.read("product_target").groupBy("origin").count().collect()}
+    raw = {r["origin"]: r["count"] for r in target.groupBy("origin").count().collect()}
+    assert (kept[""], kept[None], kept["PHARMA"]) == (raw["LAB"], raw["SUPPLY"], raw["PHARMA"])
+    none = catalog.load_service_products(wh, feed.limit(0), codes).metrics.first()
+    assert none["num_affected_rows"] == 0 and _places(spark, wh, "product_target") == after
+
+
+def test_changing_one_customer_rewrites_one_bucket(spark, sf_small):
+    wh = Warehouse.for_run(spark, "test")
+    wh.attach("shop_customers", table_path(sf_small, "shop_customers"))
+    ids = [r[0] for r in wh.read("shop_customers").select("customer_id").orderBy("customer_id").limit(2).collect()]
+    retail_loads.update_customer_contact(wh, ids[0], "a@example.test", "here")
+    before = _places(spark, wh, "shop_customers")
+    out = retail_loads.update_customer_contact(wh, ids[1], "b@example.test", "there")
+    after = _places(spark, wh, "shop_customers")
+    assert sum(after[b] != before[b] for b in before) == 1
+    found = {r["customer_id"]: r["address"] for r in out.collect()}
+    assert (found[ids[0]], found[ids[1]], len(found)) == ("here", "there", read_table(spark, sf_small, "shop_customers").count())
+    retail_loads.update_customer_contact(wh, -1, "c@example.test", "nowhere")
+    assert _places(spark, wh, "shop_customers") == after
+
+
+def test_refreshes_leave_a_set_number_of_old_copies(spark, sf_small):
+    wh = Warehouse.for_run(spark, "test")
+    orders = read_table(spark, sf_small, "purchase_orders")
+    customers = read_table(spark, sf_small, "shop_customers")
+    for _ in range(5):
+        rows = retail_loads.refresh_gold_orders(wh, orders, customers).count()
+        wh.sweep(keep=1)
+    assert len(os.listdir(f"{wh.location.removeprefix('file:')}/gold_orders")) == 2
+    assert wh.read("gold_orders").count() == rows > 0

@@ -48,7 +48,7 @@ def test_partitions_written_apart_are_found_again(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "it's")], "id long, kind string")
     warehouse.create_if_missing("t", rows.schema)
     warehouse.commit("t", rows, partition_by=["kind"])
-    warehouse.commit_partitions("t", spark.createDataFrame([(3, "it's")], rows.schema), "kind", ["it's"])
+    warehouse.commit("t", spark.createDataFrame([(3, "it's")], rows.schema), only=["it's"])
     for held in (warehouse, _opened_again(warehouse)):
         assert sorted(spark_rows(held.read("t").select("id", "kind"))) == [(1, "a"), (3, "it's")]
 
