@@ -580,10 +580,13 @@ def refresh_dimension(
 
 
 def product_dimension_refresh(
-    spark: SparkSession, source_dir: str, now: dt.datetime = DEFAULT_RUN_CLOCK
+    spark: SparkSession, source_dir: str, now: dt.datetime = DEFAULT_RUN_CLOCK, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The product dimension after a full refresh from ``product_master`` at clock ``now``."""
-    wh = Warehouse.for_run(spark, "dimension")
+    """The product dimension after a full refresh from ``product_master`` at clock ``now``.
+
+    With ``warehouse``, the dimension that earlier runs left there is refreshed.
+    """
+    wh = warehouse or Warehouse.for_run(spark, "dimension")
     return refresh_dimension(
         wh, read_table(spark, source_dir, "product_master"), read_table(spark, source_dir, "medicine_lookup"), now
     )
@@ -669,10 +672,14 @@ def run_catalog_load(
 
 
 def catalog_load_run(
-    spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN, now: dt.datetime = DEFAULT_RUN_CLOCK
+    spark: SparkSession, source_dir: str, origin: str = SERVICE_ORIGIN, now: dt.datetime = DEFAULT_RUN_CLOCK,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """One catalog run for ``origin`` at clock ``now``: upsert, refresh, table sizes."""
-    wh = Warehouse.for_run(spark, "catalog-run")
+    """One catalog run for ``origin`` at clock ``now``: upsert, refresh, table sizes.
+
+    With ``warehouse``, the run builds on the tables that earlier runs left there.
+    """
+    wh = warehouse or Warehouse.for_run(spark, "catalog-run")
     wh.attach("product_target", table_path(source_dir, "product_target"))
     return run_catalog_load(
         wh, _feed(spark, source_dir), _codes(spark, source_dir),

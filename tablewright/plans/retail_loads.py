@@ -96,9 +96,10 @@ def load_gold_orders(
     return warehouse.append(table, gold)
 
 
-def gold_orders_load(spark: SparkSession, source_dir: str, threshold: float = 400) -> DataFrame:
+def gold_orders_load(spark: SparkSession, source_dir: str, threshold: float = 400,
+                     warehouse: Warehouse | None = None) -> DataFrame:
     """The gold orders table after one load into an empty table."""
-    wh = Warehouse.for_run(spark, "gold")
+    wh = warehouse or Warehouse.for_run(spark, "gold")
     return load_gold_orders(wh, read_table(spark, source_dir, "purchase_orders"),
                             read_table(spark, source_dir, "shop_customers"), threshold)
 
@@ -126,9 +127,10 @@ def refresh_gold_orders(
     return warehouse.commit(table, rows, by="position")
 
 
-def gold_orders_refresh(spark: SparkSession, source_dir: str, threshold: float = 400) -> DataFrame:
+def gold_orders_refresh(spark: SparkSession, source_dir: str, threshold: float = 400,
+                        warehouse: Warehouse | None = None) -> DataFrame:
     """The gold orders table after a full positional refresh."""
-    wh = Warehouse.for_run(spark, "gold")
+    wh = warehouse or Warehouse.for_run(spark, "gold")
     return refresh_gold_orders(wh, read_table(spark, source_dir, "purchase_orders"),
                                read_table(spark, source_dir, "shop_customers"), threshold)
 
@@ -139,17 +141,19 @@ GOLD_ORDERS_REFRESH_SQL = GOLD_ORDERS_LOAD_SQL
 # -- customers -----------------------------------------------------------------------------
 
 
-def _attached(spark: SparkSession, source_dir: str, *tables: str) -> Warehouse:
-    wh = Warehouse.for_run(spark, "retail")
+def _attached(spark: SparkSession, source_dir: str, warehouse: Warehouse | None, *tables: str) -> Warehouse:
+    """The lasting ``warehouse``, or a new one; tables that it lacks start as the raw ones."""
+    wh = warehouse or Warehouse.for_run(spark, "retail")
     for t in tables:
         wh.attach(t, table_path(source_dir, t))
     return wh
 
 
 def customer_column_add(spark: SparkSession, source_dir: str, column: str = "loyalty_note",
-                        data_type: str = "string") -> DataFrame:
+                        data_type: str = "string",
+                        warehouse: Warehouse | None = None) -> DataFrame:
     """The customer table after adding a nullable column (stored rows read it as NULL)."""
-    wh = _attached(spark, source_dir, "shop_customers")
+    wh = _attached(spark, source_dir, warehouse, "shop_customers")
     wh.add_column("shop_customers", column, data_type)
     return wh.read("shop_customers")
 
@@ -201,9 +205,10 @@ def _append_checked(warehouse: Warehouse, table: str, rows: DataFrame, keys: Seq
     return warehouse.append(table, rows)
 
 
-def customer_master_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_master_merge(spark: SparkSession, source_dir: str,
+                          warehouse: Warehouse | None = None) -> DataFrame:
     """The written table of merged customers, one row per person; see ``merge_registrations``."""
-    wh, customers = Warehouse.for_run(spark, "customers"), read_table(spark, source_dir, "shop_customers")
+    wh, customers = warehouse or Warehouse.for_run(spark, "customers"), read_table(spark, source_dir, "shop_customers")
     return wh.commit("customer_master", merge_registrations(customers, identity_clusters(customers)))
 
 
@@ -220,9 +225,10 @@ def customer_contact_update(
     customer_id: int | None = None,
     contact: str = DEFAULT_CONTACT,
     address: str = DEFAULT_ADDRESS,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """The customer table after changing one customer's contact and address (default: the smallest id)."""
-    wh = _attached(spark, source_dir, "shop_customers")
+    wh = _attached(spark, source_dir, warehouse, "shop_customers")
     if customer_id is None:
         customer_id = wh.read("shop_customers").agg(F.min("customer_id")).collect()[0][0]
     return update_customer_contact(wh, customer_id, contact, address)
@@ -242,9 +248,10 @@ FROM shop_customers
 # -- orders ----------------------------------------------------------------------------------
 
 
-def order_status_update(spark: SparkSession, source_dir: str, old: str = "Pending", new: str = "Shipped") -> DataFrame:
+def order_status_update(spark: SparkSession, source_dir: str, old: str = "Pending", new: str = "Shipped",
+                        warehouse: Warehouse | None = None) -> DataFrame:
     """The order table after setting status ``old`` (exact match) to ``new``."""
-    wh = _attached(spark, source_dir, "purchase_orders")
+    wh = _attached(spark, source_dir, warehouse, "purchase_orders")
     nxt = update_where(wh.read("purchase_orders"), F.col("status") == old, {"status": F.lit(new)})
     return wh.commit("purchase_orders", nxt)
 
@@ -318,9 +325,10 @@ def route_orders(warehouse: Warehouse, classified: DataFrame,
     return warehouse.read(clean).withColumn("reason", F.lit(None).cast("string")).unionByName(warehouse.read(quarantine))
 
 
-def order_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_validation_quarantine(spark: SparkSession, source_dir: str,
+                                warehouse: Warehouse | None = None) -> DataFrame:
     """Every distinct order with the first validation rule it fails (NULL when valid)."""
-    wh = Warehouse.for_run(spark, "validation")
+    wh = warehouse or Warehouse.for_run(spark, "validation")
     classified = classify_orders(read_table(spark, source_dir, "purchase_orders"),
                                  read_table(spark, source_dir, "shop_customers"))
     return route_orders(wh, classified)
@@ -447,9 +455,10 @@ def delete_unreferenced(
     return warehouse.commit(table, delete_where(current, condition)), True
 
 
-def supplier_country_delete(spark: SparkSession, source_dir: str, country: str = "Chile") -> DataFrame:
+def supplier_country_delete(spark: SparkSession, source_dir: str, country: str = "Chile",
+                            warehouse: Warehouse | None = None) -> DataFrame:
     """Suppliers after deleting those of one country, unless products still refer to them."""
-    wh = _attached(spark, source_dir, "product_suppliers")
+    wh = _attached(spark, source_dir, warehouse, "product_suppliers")
     products = read_table(spark, source_dir, "catalog_products")
     state, _ = delete_unreferenced(wh, "product_suppliers", F.col("country_of_origin") == country,
                                    "supplier_id", [(products, "supplier_id")])
@@ -464,9 +473,10 @@ WHERE EXISTS (SELECT 1 FROM catalog_products p JOIN product_suppliers d ON p.sup
 """
 
 
-def supplier_id_range_delete(spark: SparkSession, source_dir: str, threshold: int = 450) -> DataFrame:
+def supplier_id_range_delete(spark: SparkSession, source_dir: str, threshold: int = 450,
+                             warehouse: Warehouse | None = None) -> DataFrame:
     """Suppliers after deleting ids above ``threshold``, unless products still refer to them."""
-    wh = _attached(spark, source_dir, "product_suppliers")
+    wh = _attached(spark, source_dir, warehouse, "product_suppliers")
     products = read_table(spark, source_dir, "catalog_products")
     state, _ = delete_unreferenced(wh, "product_suppliers", F.col("supplier_id") > threshold,
                                    "supplier_id", [(products, "supplier_id")])
@@ -517,6 +527,7 @@ def retail_warehouse_load(spark: SparkSession, source_dir: str, threshold: float
         read, kept, rejected = raw.count(), rows.count(), wh.read(f"{name}_rejected").count()
         report.append((len(report) + 1, name, read, read - kept, rejected, kept - rejected))
     gold = _as_gold(wh.read("purchase_orders").where(F.col("order_total") >= F.lit(threshold)))
+    require_primary_key(gold, ["gold_order_id"], "gold_orders")
     loaded = wh.commit("gold_orders", gold).count()
     return spark.createDataFrame([*report, (len(report) + 1, "gold_orders", loaded, 0, 0, loaded)], _LOAD_REPORT)
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablewright.plans.retail import ORDER_COLUMNS
-from tablewright.plans.retail_loads import broken_rule
+from tablewright.plans.retail_loads import classify_orders
+from tablewright.session import materialize
 from tablewright.sources.tables import read_table
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming.runner import require_table_of, run_available, table_stream
@@ -58,45 +58,44 @@ def orders_stream_daily_totals(spark: SparkSession, source_dir: str, max_files_p
     return maintain_daily_totals(stream, warehouse or Warehouse.for_run(spark, "orders-daily"), checkpoint=checkpoint)
 
 
-def classify_stream(stream: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct streamed orders with the first validation rule they fail, or NULL.
+def route_stream(
+    stream: DataFrame,
+    customers: DataFrame,
+    warehouse: Warehouse,
+    clean: str = "orders_clean",
+    quarantine: str = "orders_quarantine",
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Write valid orders to the table ``clean`` and failing ones, with a reason, to ``quarantine``; return both.
 
-    Customers are a static table joined to the stream; the same rules and
-    order as the batch validation apply.
+    The stream is read once, and one state of seen order ids feeds both tables. Each micro-batch is
+    checked by the rules of the batch validation and becomes a partition of both tables in one
+    change, so a batch that is run again after a stop takes its own place.
     """
-    orders = stream.dropDuplicates(["order_id"])
-    known = customers.select(F.col("customer_id").alias("__cid")).where(F.col("__cid").isNotNull()).distinct()
-    known = known.withColumn("__known", F.lit(True))
-    joined = orders.join(known, orders["customer_id"] == known["__cid"], "left")
-    return joined.select(*ORDER_COLUMNS, broken_rule(F.col("__known").isNull()).alias("reason"))
+    for table in (clean, quarantine):
+        require_table_of(checkpoint, warehouse, table)
+        if not warehouse.exists(table):
+            columns = StructType([*stream.schema.fields, StructField("reason", StringType()), StructField("batch", LongType())])
+            warehouse.commit(table, warehouse.spark.createDataFrame([], columns), partition_by=["batch"])
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(classify_orders(batch, customers).withColumn("batch", F.lit(batch_id).cast("long")), "classified")
+        parts = {clean: rows.where("reason is null"), quarantine: rows.where("reason is not null")}
+        warehouse.switch({table: warehouse.write(table, part, only=[batch_id]) for table, part in parts.items()})
 
-def route_stream(
-    classified: Callable[[], DataFrame],
-    clean_sink: str | None = None,
-    quarantine_sink: str | None = None,
-    checkpoints: tuple[str, str] | None = None,
-) -> DataFrame:
-    """Write valid rows to a clean sink and failing rows to a quarantine sink; return both.
+    run_available(stream.dropDuplicates(["order_id"]), "orders-routed", foreach_batch=write, checkpoint=checkpoint)
+    return warehouse.read(clean).unionByName(warehouse.read(quarantine)).select(*ORDER_COLUMNS, "reason")
 
-    Each sink is its own streaming query with its own checkpoint and a
-    Parquet file sink, so each row is written exactly once even across
-    restarts. ``classified`` builds the classified stream for each query.
-    """
-    ck = checkpoints or (None, None)
-    clean = run_available(classified().where(F.col("reason").isNull()), "orders-clean",
-                          sink=clean_sink, checkpoint=ck[0])
-    held = run_available(classified().where(F.col("reason").isNotNull()), "orders-quarantine",
-                         sink=quarantine_sink, checkpoint=ck[1])
-    return clean.unionByName(held)
 
+def orders_stream_quarantine(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                             warehouse: Warehouse | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Streamed orders routed to a clean table and a quarantine table; returns both, with reasons.
 
-def orders_stream_quarantine(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streamed orders routed to a clean sink and a quarantine sink; returns both, with reasons."""
+    Give the same ``warehouse`` and ``checkpoint`` again to go on from where a run stopped.
+    """
+    stream = table_stream(spark, source_dir, ORDERS, max_files_per_trigger)
     customers = read_table(spark, source_dir, "shop_customers")
-    return route_stream(
-        lambda: classify_stream(table_stream(spark, source_dir, ORDERS, max_files_per_trigger), customers)
-    )
+    return route_stream(stream, customers, warehouse or Warehouse.for_run(spark, "orders-routed"), checkpoint=checkpoint)
 
 
 ORDERS_STREAM_DAILY_TOTALS_SQL = """

@@ -144,3 +144,19 @@ def test_refreshes_leave_a_set_number_of_old_copies(spark, sf_small):
         wh.sweep(keep=1)
     assert len(os.listdir(f"{wh.location.removeprefix('file:')}/gold_orders")) == 2
     assert wh.read("gold_orders").count() == rows > 0
+
+
+def test_named_jobs_build_on_a_lasting_warehouse(spark, sf_small):
+    wh = Warehouse.for_run(spark, "test")
+    shipped = retail_loads.order_status_update(spark, sf_small, warehouse=wh).where("status = 'Shipped'").count()
+    delivered = retail_loads.order_status_update(spark, sf_small, "Shipped", "Delivered", warehouse=wh)
+    assert delivered.where("status = 'Shipped'").count() == 0 and shipped > 0
+    assert delivered.where("status = 'Delivered'").count() >= shipped
+    retail_loads.customer_contact_update(spark, sf_small, contact="a@example.test", warehouse=wh)
+    retail_loads.customer_column_add(spark, sf_small, warehouse=wh)
+    customers = wh.read("shop_customers")
+    assert customers.where("contact_info = 'a@example.test' and loyalty_note is null").count() == 1
+    first = catalog.product_dimension_refresh(spark, sf_small, warehouse=wh).count()
+    sizes = {r["table_name"]: r["row_count"] for r in catalog.catalog_load_run(spark, sf_small, warehouse=wh).collect()}
+    assert sizes["product_dimension"] == first
+    assert catalog.catalog_load_run(spark, sf_small, warehouse=wh).where("table_name = 'product_target'").first()["row_count"] == sizes["product_target"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -77,12 +78,23 @@ def test_daily_totals_with_restart(spark, sf_small):
 
 
 def test_quarantine_stream_equals_batch_validation(spark, sf_small):
-    folder = _landing(spark, sf_small, "purchase_orders", 3)
+    base = tempfile.mkdtemp(prefix="run-routed-", dir="/tmp")
+    folder, ck = f"{base}/in", f"{base}/ck"
     customers = read_table(spark, sf_small, "shop_customers")
-    out = order_streams.route_stream(
-        lambda: order_streams.classify_stream(_stream(spark, folder, sf_small, "purchase_orders"), customers)
-    )
-    assert_same(out, duck(sf_small), retail_loads.ORDER_VALIDATION_QUARANTINE_SQL)
+    first, second = read_table(spark, sf_small, "purchase_orders").randomSplit([0.6, 0.4], seed=3)
+    wh = Warehouse.for_run(spark, "test")
+    route = lambda: order_streams.route_stream(_stream(spark, folder, sf_small, "purchase_orders"), customers, wh, checkpoint=ck)
+    first.repartition(2).write.parquet(folder)
+    route()
+    # Copies of already-seen orders arrive again in the second part.
+    second.unionByName(first.limit(50)).repartition(2).write.mode("append").parquet(folder)
+    assert_same(route(), duck(sf_small), retail_loads.ORDER_VALIDATION_QUARANTINE_SQL)
+    # As after a stop between the tables' change and the stream's own note of it: the last batch comes again.
+    last = max(map(int, (n for n in os.listdir(f"{ck}/commits") if n.isdigit())))
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{ck}/commits/{name}"):
+            os.remove(f"{ck}/commits/{name}")
+    assert_same(route(), duck(sf_small), retail_loads.ORDER_VALIDATION_QUARANTINE_SQL)
 
 
 def test_hourly_watermark_drops_late_rows(spark):
