@@ -1,12 +1,12 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Each source is due a number of words. A source that is due more than it has gives
-every document as many certain whole copies as fit, and the rest of its due is drawn:
-documents are ranked by random odds divided by the odds of their inclusion, and the
+Each source is due a number of words, and each of its documents an expected number of copies,
+which is higher for longer ones. The whole part of it is certain. For the rest, documents are ranked
+by random odds divided by the odds of their inclusion, and the
 first in that order are taken as long as the source's words last. A document that is
 longer than the words left is passed over, and drawing goes on with those after it until
-none fits; one more is taken if that comes nearer to the due. Sources differ in their inclusion probabilities, and the size of
-each one's sample is fixed in words.
+none fits; one more is taken if that comes nearer to the due. So documents are included with unequal
+probabilities, and the size of each source's sample is fixed in words.
 
 A source may hold a large share of all documents, so it is never sorted as a whole.
 Its words are summed over narrow bands of the rank; only the documents of the one band
@@ -16,6 +16,7 @@ The same is repeated for the words left and the later documents that are short e
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +28,21 @@ from tablewright.sources.tables import read_table
 
 MOST_COPIES = 3
 _BANDS = 1 << 14
+#: Expected copies grow with this power of a document's size, rounded to a power of two.
+_LEAN = 0.25
+
+
+@dataclass
+class Mix:
+    """How much to take of each source, and of which later documents one more.
+
+    ``sources`` has ``source``, ``source_size``, ``target``, ``shares`` (for each size class the certain ``copies``, and
+    the ``chance`` of one more) and ``last_rank`` (the greatest rank up to which all get one
+    more). ``fills`` has the ``source`` and ``rank`` of the later documents that get one too.
+    """
+
+    sources: DataFrame
+    fills: DataFrame
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -39,23 +55,59 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) ->
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weighed = sizes.withColumn("weight", F.get(F.array(*map(F.lit, weights)), turn % len(weights)).cast("double"))
     most = MOST_COPIES * F.col("source_size")
-    full_first = Window.orderBy(most / F.col("weight"), F.col("source").asc_nulls_last())
-    before, after = full_first.rowsBetween(Window.unboundedPreceding, -1), full_first.rowsBetween(0, Window.unboundedFollowing)
-    everywhere = Window.partitionBy()
-    # What a unit of weight is due if just the sources before this one are full; it peaks where that is so.
-    level = (F.sum("source_size").over(everywhere) - F.coalesce(F.sum(most).over(before), F.lit(0))) / F.sum("weight").over(after)
-    due = weighed.withColumn("level", level).withColumn("level", F.max("level").over(everywhere))
+    level = _level(F.sum("source_size").over(Window.partitionBy()), most, F.col("weight"), [])
+    due = weighed.withColumn("level", level).withColumn("level", F.max("level").over(Window.partitionBy()))
     return due.select("source", "source_size", F.least(most, F.col("level") * F.col("weight")).alias("target"))
 
 
+def _level(total: Column, most: Column, weight: Column, within: list[str]) -> Column:
+    """What a unit of weight gets of ``total`` if just the rows that are full before this one, at ``most``, are full.
+
+    Its greatest value among the rows that share ``total``, those with the same ``within``, is what each unit gets.
+    """
+    full_first = Window.partitionBy(*within).orderBy(F.try_divide(most, weight).asc_nulls_first())
+    before, after = full_first.rowsBetween(Window.unboundedPreceding, -1), full_first.rowsBetween(0, Window.unboundedFollowing)
+    return F.try_divide(total - F.coalesce(F.sum(most).over(before), F.lit(0)), F.sum(weight).over(after))
+
+
+def _size_class(size: Column) -> Column:
+    """The number of binary digits of a size."""
+    return F.length(F.bin(size))
+
+
+def document_shares(sized: DataFrame) -> DataFrame:
+    """What each source of ``sized`` is due, and how it is shared among its documents by their size class.
+
+    Expected copies are ``MOST_COPIES`` at most. Returns ``source``, ``source_size``, ``target``, ``shares`` (see ``Mix``) and
+    ``rest``, the words to draw.
+    """
+    classes = sized.groupBy("source", _size_class(F.col("size")).alias("class")).agg(F.sum("size").alias("words"))
+    classes = materialize(classes, "classes")
+    due = source_targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")))
+    shared = _with_source(classes, due).withColumn("lean", F.pow(F.lit(2.0), _LEAN * F.col("class")))
+    shared = shared.withColumn("level", _level(F.col("target"), MOST_COPIES * F.col("words"), F.col("lean") * F.col("words"), ["source"]))
+    level = F.coalesce(F.max("level").over(Window.partitionBy("source")), F.lit(0.0))
+    shared = shared.withColumn("expected", F.least(F.lit(float(MOST_COPIES)), level * F.col("lean")))
+    copies = F.floor(F.col("expected") + 1e-12)
+    shared = shared.withColumn("copies", copies).withColumn("chance", F.greatest(F.col("expected") - copies, F.lit(0.0)))
+    # There are at most 64 classes.
+    by_class = F.map_from_entries(F.collect_list(F.struct("class", F.struct("copies", "chance"))))
+    return shared.groupBy("source", "source_size", "target").agg(by_class.alias("shares"), F.sum(F.col("chance") * F.col("words")).alias("rest"))
+
+
 def _draw(seed: int) -> Column:
     """A random number between 0 and 1 for each ``doc_id``, the same in every run."""
     return (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
 
 
+def _share() -> Column:
+    """The ``copies`` and ``chance`` of a row, by its ``size`` and its source's ``shares``."""
+    return F.try_element_at("shares", _size_class(F.col("size")))
+
+
 def _rank(seed: int) -> Column:
-    """Random odds over inclusion odds; ``chance`` is the source's inclusion probability."""
-    drawn, chance = _draw(seed), F.col("chance")
+    """Random odds over inclusion odds."""
+    drawn, chance = _draw(seed), _share()["chance"]
     return F.when((chance > 0) & (chance < 1), drawn / (1 - drawn) * (1 - chance) / chance)
 
 
@@ -90,7 +142,7 @@ def _reach(ranked: DataFrame) -> DataFrame:
 
 
 def _fills(ranked: DataFrame, cut: DataFrame) -> DataFrame:
-    """``source`` and ``fill_ranks``: the ranks after ``last_rank`` that are taken for the words ``left``."""
+    """``source`` and ``rank`` of the documents after ``last_rank`` that are taken for the words ``left``."""
     later = _with_source(ranked.drop("rest"), cut, "inner").where("rank > last_rank")
     later = later.groupBy("source", "rank", "band", "left").agg(F.sum("size").alias("size")).where("size > 0 and size < 2 * left")
     later, taken = materialize(later.drop("left"), "later"), []
@@ -110,36 +162,25 @@ def _fills(ranked: DataFrame, cut: DataFrame) -> DataFrame:
     gone = fills.select(F.col("source").alias("__source"), F.col("rank").alias("__rank"))
     others = later.join(gone, later["source"].eqNullSafe(gone["__source"]) & (later["rank"] == gone["__rank"]), "left_anti")
     nearest = _with_source(others, cut, "inner").where("size < 2 * left").groupBy("source").agg(F.min(F.struct("size", "rank"))["rank"].alias("rank"))
-    return fills.unionByName(nearest).groupBy("source").agg(F.collect_list("rank").alias("fill_ranks"))
-
+    return fills.unionByName(nearest)
 
-def plan_mix(sized: DataFrame, seed: int = 11) -> DataFrame:
-    """How much to take of each source of ``sized`` (``doc_id``, ``source``, ``size``).
-
-    Returns ``source``, ``source_size``, ``target``, ``copies`` (certain copies of every
-    document), ``chance`` (inclusion probability of one more), ``last_rank`` (the greatest
-    rank up to which all get one) and ``fill_ranks`` (later ones that get one too).
-    """
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    due = source_targets(totals)
-    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    due = due.withColumn("copies", F.floor(share + 1e-12)).withColumn("chance", F.greatest(share - F.col("copies"), F.lit(0.0)))
-    due = materialize(due.withColumn("rest", F.col("chance") * F.col("source_size")), "due")
 
+def plan_mix(sized: DataFrame, seed: int = 11) -> Mix:
+    """How much to take of each source of ``sized`` (``doc_id``, ``source``, ``size``)."""
+    due = materialize(document_shares(sized), "due")
     ranked = _with_source(sized, due).withColumn("rank", _rank(seed)).where("rank is not null")
     ranked = ranked.select("source", "rest", "size", "rank", F.floor(F.col("rank") / (1 + F.col("rank")) * _BANDS).alias("band"))
     cut = _reach(ranked)
-    plan = _with_source(_with_source(due, cut), _fills(ranked, cut))
-    return materialize(plan.drop("rest", "left"), "mix")
+    return Mix(materialize(_with_source(due, cut).drop("rest", "left"), "mix"), materialize(_fills(ranked, cut), "fills"))
 
 
-def copies_of(docs: DataFrame, plan: DataFrame, seed: int = 11) -> DataFrame:
-    """``docs`` with the plan of its source and ``n_copies``, how often the mix takes each row."""
-    ranked = _with_source(docs, plan.drop("fill_ranks")).withColumn("__rank", _rank(seed))
-    fills = F.broadcast(plan.select(F.col("source").alias("__source"), F.explode("fill_ranks").alias("__fill")))
+def copies_of(docs: DataFrame, mix: Mix, seed: int = 11) -> DataFrame:
+    """``docs`` (``doc_id``, ``source``, ``size``) with ``source_size``, ``target`` and ``n_copies``, how often the mix takes each row."""
+    ranked = _with_source(docs, mix.sources).withColumn("__rank", _rank(seed))
+    fills = mix.fills.select(F.col("source").alias("__source"), F.col("rank").alias("__fill")).distinct()
     ranked = ranked.join(fills, ranked["source"].eqNullSafe(fills["__source"]) & (ranked["__rank"] == fills["__fill"]), "left")
     extra = (F.coalesce(F.col("__rank") <= F.col("last_rank"), F.lit(False)) | F.col("__fill").isNotNull()).cast("int")
-    return ranked.withColumn("n_copies", (F.col("copies") + extra).cast("int")).drop("__rank", "__source", "__fill")
+    return ranked.withColumn("n_copies", (_share()["copies"] + extra).cast("int")).drop("__rank", "__source", "__fill", "shares", "last_rank")
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
@@ -153,10 +194,10 @@ def mix_sources(docs: DataFrame, seed: int = 11) -> DataFrame:
     Null texts have no words and a null source is a source. Rows that share a ``doc_id``
     and source are taken or left together. An empty table stays empty.
     """
-    plan = plan_mix(sized_documents(docs), seed)
+    mix = plan_mix(sized_documents(docs), seed)
     names = [f"c{i}" for i in range(len(docs.columns))]
-    plain = docs.select("doc_id", "source", F.struct(*[docs[c].alias(n) for c, n in zip(docs.columns, names)]).alias("row"))
-    taken = copies_of(plain, plan, seed).select("row", F.explode(F.array_repeat(F.lit(1), F.col("n_copies"))))
+    plain = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.struct(*[docs[c].alias(n) for c, n in zip(docs.columns, names)]).alias("row"))
+    taken = copies_of(plain, mix, seed).select("row", F.explode(F.array_repeat(F.lit(1), F.col("n_copies"))))
     return taken.select(*[F.col("row")[n].alias(c) for c, n in zip(docs.columns, names)])
 
 

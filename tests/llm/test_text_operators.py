@@ -192,6 +192,26 @@ def test_mix_goes_on_after_a_document_that_is_too_long(spark):
         assert sum(r["size"] * r.n_copies for r in own) == pytest.approx(own[0].target, abs=5)
 
 
+def test_documents_are_taken_as_often_as_expected(spark):
+    # Many sources with documents of the same sizes are as many draws.
+    sizes = [20] * 300 + [60] * 200 + [150] * 100
+    rows = [(i * 1000 + j, f"s{i:03}", n) for i in range(45) for j, n in enumerate(sizes)]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    shares = {r.source: r for r in mixing.document_shares(sized).collect()}
+    taken, due, total = Counter(), Counter(), Counter()
+    for r in mixing.copies_of(sized, mixing.plan_mix(sized)).collect():
+        share = shares[r.source].shares[r["size"].bit_length()]
+        turn = (int(r.source[1:]) % 3, r["size"])
+        taken[turn] += r.n_copies
+        due[turn] += share.copies + share.chance
+        total[r.source] += r.n_copies * r["size"]
+    for turn in range(3):
+        own = [due[turn, n] / sizes.count(n) for n in (20, 60, 150)]
+        assert own[0] < own[1] < own[2]
+    assert {k: n / due[k] for k, n in taken.items()} == pytest.approx(dict.fromkeys(taken, 1), abs=0.06)
+    assert all(abs(total[s] - r.target) <= 10 for s, r in shares.items())
+
+
 def sentences(made, letters, count):
     return [" ".join("".join(made.choices(letters, k=made.randint(2, 7))) for _ in range(30)) for _ in range(count)]
 
