@@ -33,20 +33,25 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT = re.compile(r" ?[\[({] ?at ?[\])}] ?| at (?=[\w-]+ ?(?:dot |[\[({] ?dot))", re.I)
-_NAME = re.compile(r"[\w.+-]+\Z")
 _HOST = re.compile(r"[\w-]+(?:(?:\.| ?[\[({] ?dot ?[\])}] ?| dot )[\w-]+)+", re.I)
 _DIGITS = re.compile(r"(?<![\w.+-])\(?[0-9](?:[ ()./-]{0,2}[0-9]){7,24}(?![\w%])")
+#: How keys of well-known services begin, as these publish it.
+KEY_STARTS = (
+    "AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_", "glpat-", "hf_", "npm_",
+    "rk_live_", "sk-", "sk_live_", "xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-",
+)
 _KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_-])")
 
-#: Words before a candidate that speak for one kind, and words that speak against all.
+#: Words before a candidate that speak for one kind, and words that speak against all. Names like API_TOKEN are several words.
 _CUES = {
-    "email": "mail e-mail email contact write courriel correo",
+    "email": "mail email contact write courriel correo",
     "card": "card visa mastercard credit debit carte karte tarjeta",
     "phone": "phone tel call mobile fax telefon téléphone teléfono whatsapp",
-    "secret": "token key secret password passwd apikey api_key bearer pwd credential",
-    "none": "order invoice isbn commit page version item ref sha md5 checksum article id no nr serial",
+    "secret": "token key secret password passwd apikey bearer pwd credential",
+    "none": "order invoice isbn commit page version item ref sha md5 checksum article no nr serial",
 }
 _CUES = {kind: frozenset(words.split()) for kind, words in _CUES.items()}
+_WORD = re.compile(r"[^\W_]+")
 
 
 def luhn(digits: str) -> bool:
@@ -81,13 +86,14 @@ def candidates(text: str) -> list[Span]:
     """Spans that may be personal data in another form; they may overlap."""
     found = []
     for m in _AT.finditer(text):
-        name = _NAME.search(text[max(0, m.start() - 64) : m.start()])
-        host = _HOST.match(text, m.end(), m.end() + 200)
-        if name and host:
-            found.append(("email", m.start() - len(name[0]), host.end()))
+        start, host = m.start(), _HOST.match(text, m.end())
+        while host and start and (text[start - 1].isalnum() or text[start - 1] in "_.+-"):
+            start -= 1
+        if host and start < m.start():
+            found.append(("email", start, host.end()))
     for m in _DIGITS.finditer(text):
         found += [("phone", *m.span()), ("card", *m.span())]
-    found += [("secret", *m.span()) for m in _KEY.finditer(text) if any(c.isdigit() for c in m[0])]
+    found += [("secret", *m.span()) for m in _KEY.finditer(text) if m[0].startswith(KEY_STARTS) or any(map(str.isdigit, m[0]))]
     return found
 
 
@@ -97,21 +103,23 @@ def features(text: str, span: Span) -> list[float]:
     own = text[start:end]
     digits = "".join(c for c in own if c.isdigit())
     groups = [len(g) for g in re.split(r"[^0-9]+", own) if g] or [0]
-    before = re.findall(r"[\w-]+", text[max(0, start - 40) : start].lower())[-4:]
+    before = _WORD.findall(text[max(0, start - 40) : start].lower())[-5:]
     return [
         KINDS.index(kind), len(own), len(digits), len(groups), groups[0], groups[-1], max(groups),
         own.count("-"), own.count(" "), own.count("."), own.count("/"), own[0] == "(", own[0] == "0",
         len(set(own)) / len(own), sum(c.isupper() for c in own) / len(own), sum(c in "abcdef" for c in own) / len(own),
         luhn(digits) if digits else 0, any(w in _CUES[kind] for w in before), any(w in _CUES["none"] for w in before),
         text[end : end + 1] in "\"'", text[start - 1 : start] in "\"'=:" if start else 0,
+        own.startswith(KEY_STARTS), sum(c.isalpha() for c in own) / len(own), own.count("_"),
     ]
 
 
-def training_examples(count: int = 6000, seed: int = 6) -> tuple[np.ndarray, np.ndarray]:
+def training_examples(count: int = 8000, seed: int = 6) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of candidates in made-up snippets, half of them personal data.
 
-    The others look like it: order numbers, dates, checksums of files, numbered articles,
-    encoded images.
+    The others look like it: order numbers, dates, checksums of files, numbered articles, encoded
+    images, names in addresses of pages. Some snippets of either sort lack the words that
+    would tell, or have misleading ones, so no kind can be judged without error.
     """
     random = np.random.default_rng(seed)
     digits = lambda n: "".join(map(str, random.integers(0, 10, n)))
@@ -120,44 +128,56 @@ def training_examples(count: int = 6000, seed: int = 6) -> tuple[np.ndarray, np.
     filler = lambda: " ".join(letters(random.integers(2, 9)) for _ in range(random.integers(1, 5)))
     key_chars = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 
+    def cue(kind: str, known: float) -> str:
+        """A word that speaks for ``kind``, alone or in a name, in the share ``known`` of cases."""
+        if random.random() >= known:
+            return filler()
+        word = pick(sorted(_CUES[kind]))
+        return pick([word, word.upper(), word.capitalize(), f"{letters(5).upper()}_{word.upper()}", f"{letters(3)}_{word}_id", f"{letters(6)}-{word}"])
+
     def card() -> str:
         body = digits(15)
         return next(body + d for d in "0123456789" if luhn(body + d))
 
-    def phone() -> str:
-        return pick(["({0}) {1}-{2}", "{0}-{1}-{2}", "{0} {1} {2}", "{0}.{1}.{2}", "0{0} {1}{2}"]).format(digits(3), digits(3), digits(4))
-
     def encoded(least: int, most: int) -> str:
         return "".join(random.choice(list(key_chars + "+/"), random.integers(least, most))) + pick(["", "=", "=="])
 
-    def key() -> str:
-        return pick([encoded(100, 2500), letters(40, "0123456789abcdef"), letters(32, key_chars), letters(24, key_chars)])
+    def email(real: bool) -> tuple[str, str]:
+        if not real:
+            return cue("none", 0.3), f"{letters(4)} at {letters(5)} dot {pick([letters(7), letters(7), letters(3)])}"
+        dot = pick([" dot ", "(dot)", "[dot]", "."])
+        return cue("email", 0.5), f"{letters(6)}{pick(['(at)', '[at]', ' at '])}{letters(7)}{dot}{pick(['com', 'org', 'net', 'de'])}"
+
+    def card_number(real: bool) -> tuple[str, str]:
+        number = card() if real or random.random() < 0.1 else digits(16)
+        split = pick([".", "/", "  "]).join(number[i : i + 4] for i in range(0, 16, 4))
+        return (cue("card", 0.9), split) if real else (cue("none", 0.8), pick([split, number]))
+
+    def phone(real: bool) -> tuple[str, str]:
+        groups = pick(["({0}) {1}-{2}", "{0}-{1}-{2}", "{0} {1} {2}", "{0}.{1}.{2}", "0{0} {1}{2}"]).format(digits(3), digits(3), digits(4))
+        if real:
+            return cue("phone", 0.95), groups
+        other = [digits(8), digits(10), digits(16), f"20{digits(2)}-{digits(2)}-{digits(2)} {digits(2)}", f"{digits(3)}-{digits(1)}-{digits(5)}-{digits(3)}-{digits(1)}"]
+        return cue("none", 0.5), groups if random.random() < 0.1 else pick(other)
+
+    def secret(real: bool) -> tuple[str, str]:
+        plain = [letters(40, "0123456789abcdef"), letters(32, key_chars), letters(24, key_chars), encoded(100, 2500)]
+        if real:
+            if random.random() < 0.4:
+                return cue("secret", 0.6), pick(KEY_STARTS) + letters(pick([16, 24, 36]), key_chars)
+            return cue("secret", 0.97), pick(plain)
+        slug = "-".join(letters(5) for _ in range(5)) + digits(1)
+        path = f"{letters(5)}/20{digits(2)}/{digits(2)}/{letters(8)}_{letters(6)}"
+        image = "data:image/png;base64," + encoded(100, 5000)
+        return (cue("secret", 0.3), pick([slug, path])) if random.random() < 0.2 else (cue("none", 0.7), pick([*plain[:3], slug, path, digits(24), image]))
 
     x, y = [], []
     while len(y) < count:
-        kind = pick(["email", "card", "phone", "secret"])
+        kind, make = pick([("email", email), ("card", card_number), ("phone", phone), ("secret", secret)])
         real = bool(random.integers(2))
-        cue = pick(sorted(_CUES[kind] if real else _CUES["none"]))
-        if kind == "email":
-            dot = pick([" dot ", "(dot)", "[dot]", "."])
-            text = f"{letters(6)}{pick(['(at)', '[at]', ' at '])}{letters(7)}{dot}{pick(['com', 'org', 'net', 'de'])}"
-            if not real:
-                text = f"{letters(4)} at {letters(5)} dot {letters(7)}"
-            cue = cue if random.random() < 0.5 else filler()
-        elif kind == "card":
-            number = card() if real else digits(16)
-            text = pick([".", "/", "  "]).join(number[i : i + 4] for i in range(0, 16, 4)) if real or random.random() < 0.5 else number
-        elif kind == "phone":
-            text = phone() if real else pick([digits(8), digits(10), digits(16), f"20{digits(2)}-{digits(2)}-{digits(2)} {digits(2)}", f"{digits(3)}-{digits(1)}-{digits(5)}-{digits(3)}-{digits(1)}"])
-            cue = cue if real or random.random() < 0.6 else filler()
-        else:
-            text = key() if real else pick([key(), "-".join(letters(5) for _ in range(5)) + digits(1), digits(24), "data:image/png;base64," + encoded(100, 5000)])
-            if real:
-                cue += pick([" = \"", ": ", "=", " "])
-            elif random.random() < 0.4:
-                cue = filler()
-        gap = "" if cue[-1:] in "\"=" or cue[-1:] == " " else " "
-        snippet = f"{filler()} {cue}{gap}{text}{'\"' if cue.endswith('\"') else ''} {filler()}"
+        name, text = make(real)
+        joint = pick([" = \"", "=\"", ": ", "=", " = ", " "]) if kind == "secret" else pick([" ", " ", ": "])
+        snippet = f"{filler()} {name}{joint}{text}{'\"' if joint.endswith('\"') else ''} {filler()}"
         for span in candidates(snippet):
             x.append(features(snippet, span))
             y.append(real and span[0] == kind)
@@ -179,7 +199,7 @@ def span_judge(least_right: float = 0.98) -> tuple[BoostedTrees, np.ndarray]:
             order = np.argsort(-chance[own], kind="stable")
             right = np.cumsum(y[own][order]) / np.arange(1, own.sum() + 1)
             good = np.flatnonzero(right >= least_right)
-            limits[k] = max(0.5, chance[own][order][good[-1]]) if len(good) else 1.1
+            limits[k] = chance[own][order][good[-1]] if len(good) else 1.1
     return trees, limits
 
 
@@ -256,4 +276,5 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much personal data each document holds, and where."""
     found = find_personal_data(read_table(spark, source_dir, "documents"))
     counts = [F.regexp_count("base_spans", F.lit(f"{k}:")).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
-    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+    every = F.when(F.col("spans") == "", 0).otherwise(F.regexp_count("spans", F.lit(",")) + 1).cast("long").alias("n_spans")
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans", every)

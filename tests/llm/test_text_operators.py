@@ -138,6 +138,39 @@ def test_long_keys_are_found_and_encoded_images_stay():
         assert secret == [("secret", 17, 17 + length)] and image == []
 
 
+def test_each_kind_is_found_and_its_lookalikes_stay():
+    # All invented: keys in the formats of well-known services, addresses and numbers written by people, and harmless lookalikes.
+    made = random.Random(12)
+    chars = lambda n, of="ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789": "".join(made.choices(of, k=n))
+    upper, numbers, hexes = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789", "0123456789abcdef"
+    card = lambda: next(n for n in iter(lambda: "4" + chars(15, numbers), None) if personal_data.luhn(n))
+    there = {
+        "secret": [
+            lambda: f"export GITHUB_TOKEN=ghp_{chars(36)} before you run it", lambda: f"aws_access_key_id = AKIA{chars(16, upper)}\nregion = x",
+            lambda: f"DB_PASSWORD: {chars(28)}", lambda: f'curl -H "Authorization: Bearer {chars(40)}" host',
+        ],
+        "email": [lambda: f"write to {chars(5)} [at] example [dot] org please", lambda: f"Contact: {chars(70)} (at) example.com today"],
+        "phone": [lambda: f"Phone: (555) {chars(3, numbers)}-{chars(4, numbers)}.", lambda: f"call 555-{chars(3, numbers)}-{chars(4, numbers)} now"],
+        "card": [lambda: "pay by card {}.{}.{}.{} today".format(*(n[i : i + 4] for n in [card()] for i in range(0, 16, 4)))],
+    }
+    not_there = [
+        lambda: f"fixed in commit {chars(40, hexes)} last week", lambda: f"md5 {chars(32, hexes)} of the file", lambda: "we met at noon dot after lunch",
+        lambda: f"invoice no {chars(8, numbers)} of 2021-03-04", lambda: "see blog/2021/04/how-to-rotate_keys for more", lambda: f"item {chars(12, numbers)} is sold out",
+    ]
+    judge = personal_data.span_judge()
+    added = lambda text: [span for _, found in personal_data.find_spans([text], judge) for span in found]
+    wrong = [span for make in not_there for _ in range(50) for span in added(make())]
+    for kind, makers in there.items():
+        found = [[k for k, _, _ in added(make())] for make in makers for _ in range(50)]
+        right = sum(own == [kind] for own in found)
+        recall, precision = right / len(found), right / max(1, sum(map(len, found)) + sum(k == kind for k, _, _ in wrong))
+        print(f"{kind}: recall {recall:.2f}, precision {precision:.2f}")
+        assert recall >= 0.9 and precision >= 0.9, kind
+    assert len(set(judge[1][[0, 2, 3, 4]])) == 4
+    text = f"Contact: {'x' * 300} (at) example.com today"
+    assert added(text) == [("email", 9, 326)]
+
+
 def test_boosted_candidates_on_held_out_examples():
     trees, limits = personal_data.span_judge()
     x, y = personal_data.training_examples(2_000, seed=99)
