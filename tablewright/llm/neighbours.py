@@ -6,7 +6,7 @@ and a walk over it finds the centroids near a vector. A search opens the lists w
 centroid is not much farther than the nearest one, and compares their vectors in full.
 How many lists that takes depends on the vectors and grows with the table, so it is
 measured: for a few of the queries all vectors are compared, and searches open as many
-lists as it takes to find nearly all neighbours of these.
+lists as the same walk needs to find nearly all neighbours of these.
 
 For the walk, inner products are turned into distances: vectors get one more coordinate
 that makes them all equally long. Equal vectors are one entry with their smallest ids,
@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from tablewright.session import materialize
 from tablewright.sources.tables import read_table
 
-_LIST_SIZE = 400
-_MOST_LISTS = 16_384
 _SAMPLE_PER_LIST = 24
+#: Lists are fitted on a sample of at most about so many bytes, with 8 vectors a list at least.
+_SAMPLE_BYTES = 64_000_000
 _PART_SIZE = 4_000
 _MEASURED = 256
 
@@ -72,35 +72,45 @@ class CentroidGraph:
         links = np.column_stack([np.concatenate(links), random.integers(0, n, (n, far))])
         return cls(centroids, links, random.choice(n, min(n, 64), replace=False))
 
-    def nearest(self, vectors: np.ndarray, most: int, steps: int = 48) -> tuple[np.ndarray, np.ndarray]:
-        """For each vector, up to ``most`` near centroids and their squared distances, nearest first.
+    def nearest(self, vectors: np.ndarray, most: int, beam: int = 24, at_once: int = 4) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector, ``most`` near centroids and their squared distances, nearest first.
 
-        All vectors walk at once: each step looks at the links of the nearest centroid
-        that has not been looked at. Where the walk would look at as many centroids as
-        there are, all are compared instead.
+        All vectors walk at once, each with the nearest centroids it has met, ``beam`` at least. A step follows the links
+        of the nearest ones whose links it has not followed, and a walk ends when there are none. Places that the
+        walk has not filled are infinitely far.
         """
-        rows, most = np.arange(len(vectors))[:, None], min(most, len(self.centroids))
-        if (steps + most) * self.links.shape[1] >= len(self.centroids):
-            return self._nearest_of(_distances(vectors, self.centroids), most)
-        found = np.full((len(vectors), len(self.centroids)), np.inf, "f4")
-        found[:, self.entries] = _distances(vectors, self.centroids[self.entries])
-        left, square = found.copy(), (vectors**2).sum(1)[:, None]
-        for _ in range(min(steps + most, len(self.centroids))):
-            at = left.argmin(1)
-            left[rows[:, 0], at] = np.inf
-            to = self.links[at]
-            new = self.centroids[to]
-            away = np.maximum(0, square + (new**2).sum(2) - 2 * np.einsum("ij,ikj->ik", vectors, new))
-            unseen = found[rows, to] == np.inf
-            left[rows, to] = np.where(unseen, away, left[rows, to])
-            found[rows, to] = np.where(unseen, away, found[rows, to])
-        return self._nearest_of(found, most)
-
-    @staticmethod
-    def _nearest_of(found: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        best = np.argpartition(found, most - 1)[:, :most]
-        best = np.take_along_axis(best, np.argsort(np.take_along_axis(found, best, 1), 1, kind="stable"), 1)
-        return best, np.take_along_axis(found, best, 1)
+        width, square = max(beam, most), (vectors**2).sum(1)[:, None]
+        met = np.zeros((len(vectors), len(self.centroids) + 1), bool)
+        near = np.tile(self.entries, (len(vectors), 1))
+        met[:, self.entries] = True
+        away, followed = _distances(vectors, self.centroids[self.entries]), np.zeros(near.shape, bool)
+        lists, distance = np.zeros((len(vectors), most), "i8"), np.full((len(vectors), most), np.inf, "f4")
+        walking = np.arange(len(vectors))
+        while True:
+            order = np.argsort(away, 1, kind="stable")[:, :width]
+            near, away, followed = (np.take_along_axis(x, order, 1) for x in (near, away, followed))
+            open_ = ~followed & (away < np.inf)
+            done = ~open_.any(1)
+            if done.any():
+                kept = min(most, near.shape[1])
+                lists[walking[done], :kept], distance[walking[done], :kept] = near[done, :kept], away[done, :kept]
+                walking, near, away, followed, open_, met, square = (x[~done] for x in (walking, near, away, followed, open_, met, square))
+            if not len(walking):
+                return lists, distance
+            rows = np.arange(len(walking))[:, None]
+            place = np.argsort(~open_, 1, kind="stable")[:, :at_once]
+            real = np.take_along_axis(open_, place, 1)
+            np.put_along_axis(followed, place, True, 1)
+            # Centroids met before, or twice in this step, count as the one past the last.
+            to = np.where(real[:, :, None], self.links[near[rows, place]], len(self.centroids)).reshape(len(walking), -1)
+            to = np.sort(np.where(met[rows, to], len(self.centroids), to), 1)
+            to[:, 1:][to[:, 1:] == to[:, :-1]] = len(self.centroids)
+            new = to < len(self.centroids)
+            met[rows, to] = True
+            found = np.take(self.centroids, to, axis=0, mode="clip")
+            far = square + (found**2).sum(2) - 2 * np.matmul(found, vectors[walking][:, :, None])[:, :, 0]
+            near, away = np.column_stack([near, to]), np.column_stack([away, np.where(new, np.maximum(0, far), np.inf)])
+            followed = np.column_stack([followed, ~new])
 
 
 def usable(embedding: Column) -> Column:
@@ -122,7 +132,7 @@ def _lengthened(own: np.ndarray, longest: float, query: bool) -> np.ndarray:
 
 def _lists_of(rows: DataFrame, graph, longest: float, most: int, ratio: float, query: bool) -> DataFrame:
     """``(list, node, embedding)``: the lists for each row whose distance is at most ``ratio`` times the nearest one's."""
-    at_once = min(256, max(8, 16_384 // most))
+    at_once = min(512, max(8, 32_768 // most))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,10 +146,11 @@ def _lists_of(rows: DataFrame, graph, longest: float, most: int, ratio: float, q
     return rows.select("node", "embedding").mapInArrow(each, "list int, node long, embedding array<double>")
 
 
-def _width_for(recall: float, asking: DataFrame, entries: DataFrame, kept: DataFrame, graph, longest: float, k: int) -> tuple[int, float]:
+def _width_for(recall: float, least: int, asking: DataFrame, entries: DataFrame, kept: DataFrame, graph, longest: float, k: int) -> tuple[int, float]:
     """How many lists, and up to what ratio of distances, searches must open to find the share ``recall`` of all neighbours.
 
-    Measured on ``_MEASURED`` of the queries, whose neighbours are found by comparing all vectors.
+    Measured on ``_MEASURED`` of the queries, whose neighbours are found by comparing all vectors. The
+    lists are those that a search's own walk finds, at first the ``least`` number of them, then ever more.
     """
     sample = asking.select("node", "embedding").orderBy(F.xxhash64("node"), "node").limit(_MEASURED).toArrow()
     if not len(sample):
@@ -165,16 +176,25 @@ def _width_for(recall: float, asking: DataFrame, entries: DataFrame, kept: DataF
     held = held[held["node"].to_numpy() != nodes[held["query"]]]
     if held.empty:
         return 1, 1.0
-    away = _distances(_lengthened(own, longest, True), graph.value.centroids)
-    held["place"] = away.argsort(1, kind="stable").argsort(1)[held["query"], held["list"]] + 1
-    held["ratio"] = np.sqrt(away[held["query"], held["list"]] / np.maximum(away.min(1), 1e-12)[held["query"]])
-    # A neighbour is missed by its place or by its distance; each may miss half of what is allowed.
-    needed = held.groupby(["query", "node"])[["place", "ratio"]].min().quantile((1 + recall) / 2, interpolation="higher")
-    return int(needed["place"]), float(needed["ratio"])
+    pairs, lists = held.groupby(["query", "node"]).ngroup().to_numpy(), len(graph.value.centroids)
+    ratio, most = np.empty((len(own), lists)), least
+    while True:
+        most = min(most, lists)
+        near, away = graph.value.nearest(_lengthened(own, longest, True), most)
+        ratio[:] = np.inf
+        np.put_along_axis(ratio, near, np.sqrt(away / np.maximum(away[:, :1], 1e-12)), 1)
+        # A neighbour is found by the nearest of its lists.
+        needed = np.full(pairs.max() + 1, np.inf)
+        np.minimum.at(needed, pairs, ratio[held["query"], held["list"]])
+        reach = np.quantile(needed, recall, method="higher")
+        if reach < np.inf or most == lists:
+            return most, float(reach)
+        most *= 2
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 20, copies: int = 4, border: float = 1.1, probes: int = 48, reach: float = 1.4, recall: float = 0.97
+    vectors: DataFrame, is_query: Column, k: int = 20, copies: int = 4, border: float = 1.1, probes: int = 48, reach: float = 1.4, recall: float = 0.97,
+    list_size: int = 400,
 ) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row of ``vectors`` where ``is_query`` holds.
 
@@ -186,8 +206,8 @@ def nearest_neighbours(
     ``copies`` and ``border`` say in how many lists a vector is kept, and how much farther
     than the nearest one their centroids may be; ``probes`` and ``reach`` say the same of
     the lists that a search opens at least. Both are raised to what it takes to find the
-    share ``recall`` of the neighbours of a sample of the queries. The lists are fitted on a sample of at most
-    ``_MOST_LISTS * _SAMPLE_PER_LIST`` vectors; every vector is indexed.
+    share ``recall`` of the neighbours of a sample of the queries. There is a list for each ``list_size`` vectors, as long as
+    a sample of ``_SAMPLE_BYTES`` has 8 vectors for each; in larger tables lists are longer. Every vector is indexed.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("is_query"))
@@ -203,8 +223,9 @@ def nearest_neighbours(
 
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
     count, longest = entries.agg(F.count(F.lit(1)), F.max(length)).first()
-    lists = min(_MOST_LISTS, -(-count // _LIST_SIZE))
-    share = min(1.0, lists * _SAMPLE_PER_LIST * 1.2 / count)
+    sampled = _SAMPLE_BYTES // (8 * (sizes["n"] + 1))
+    lists = min(max(1, sampled // 8), -(-count // list_size))
+    share = min(1.0, min(sampled, lists * _SAMPLE_PER_LIST * 1.2) / count)
     sample = entries.where(F.shiftrightunsigned(F.xxhash64("node"), 12) <= int(share * (1 << 52))).select("node", "embedding").toArrow().sort_by("node")
     fit = _matrix(sample.column("embedding").combine_chunks())
     fit = np.column_stack([fit, np.sqrt(np.maximum(0, longest**2 - (fit**2).sum(1)))]).astype("f4")
@@ -214,7 +235,7 @@ def nearest_neighbours(
     parts = kept.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / _PART_SIZE).cast("int").alias("parts"))
     asking = rows.where("is_query").select("embedding").distinct().join(entries, "embedding")
     if lists > 1:
-        needed = _width_for(recall, asking, entries, kept, graph, longest, k)
+        needed = _width_for(recall, probes, asking, entries, kept, graph, longest, k)
         probes, reach = max(probes, needed[0]), max(reach, needed[1])
     asked = _lists_of(asking, graph, longest, probes, reach, True).join(parts, "list")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")

@@ -35,16 +35,25 @@ def test_neighbours_against_brute_force(spark):
     assert few.count() == 4 and nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
-def test_neighbours_are_found_among_very_many_lists(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_LIST_SIZE", 20)  # 1,000 lists, as a table of 400,000 vectors has
+@pytest.mark.parametrize("list_size,recall", [(20, 0.95), (6, 0.9)])  # 1,000 and 3,334 lists, as tables of 0.4 and 1.3 million vectors have
+def test_neighbours_are_found_among_very_many_lists(spark, list_size, recall):
     vectors = np.random.default_rng(2).normal(size=(20_000, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
-    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, F.col("vec_id") % 50 == 0).collect()}
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, F.col("vec_id") % 50 == 0, list_size=list_size).collect()}
     scores = vectors[::50] @ vectors.T
     scores[np.arange(400), np.arange(0, 20_000, 50)] = -2
     best = {(50 * q, int(i)) for q, row in enumerate(np.argsort(-scores)[:, :20]) for i in row}
-    assert len(found) == 8_000 and len(found & best) / 8_000 >= 0.95
+    assert len(found) == 8_000 and len(found & best) / 8_000 >= recall
+
+
+def test_the_walk_meets_the_nearest_centroids():
+    made = np.random.default_rng(3)
+    for lists in (1, 5, 100):
+        centroids, vectors = made.normal(size=(lists, 8)).astype("f4"), made.normal(size=(40, 8)).astype("f4")
+        found, away = neighbours.CentroidGraph.build(centroids).nearest(vectors, min(lists, 4))
+        exact = ((vectors[:, None] - centroids) ** 2).sum(2)
+        assert (found == np.argsort(exact, 1)[:, :4]).all() and np.allclose(away, np.sort(exact, 1)[:, :4], atol=1e-4)
 
 
 def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
