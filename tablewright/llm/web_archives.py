@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from hashlib import sha1
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.session import materialize
@@ -194,3 +194,18 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     schema = ", ".join(f"{n} {'binary' if n in ('head', 'payload') else 'string'}" for n in names)
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content").mapInArrow(each, schema)
+
+
+def payload_index(records: DataFrame, name: Column) -> DataFrame:
+    """What each record of ``read_warc`` holds or refers to, by the ``name`` that is given to records.
+
+    Returns ``name``, ``payload_bytes`` (of the full payload, also for revisits), ``payload_digest``, ``record_type`` and
+    ``refers_to``, the name of the record whose payload a revisit repeats. Records may lack a name.
+    """
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    found = materialize(records.select(name.alias("name"), size, "payload_digest", "record_type", "record_id", "refers_to"), "records")
+    kept = found.select(F.col("record_id").alias("refers_to"), F.col("name").alias("kept_name"), F.col("payload_bytes").alias("kept_bytes"))
+    again = found.where("record_type = 'revisit'").join(kept, "refers_to")
+    again = again.select("name", F.col("kept_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.col("kept_name").alias("refers_to"))
+    first = found.where("record_type != 'revisit'").withColumn("refers_to", F.lit(None).cast(found.schema["name"].dataType))
+    return first.select(again.columns).unionByName(again)
