@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import run_folder
+
 FEATURES = [
     "total", "total_missing", "log_total", "refund", "lead_days", "lead_missing", "ship_before_order",
     "order_month", "order_weekday", "customer_missing", "customer_unknown", "tenure_days",
@@ -69,13 +71,19 @@ def cancellation_features(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def train_cancellation_model(features: DataFrame, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
-    """Fit scaler and logistic regression on ``features`` (the output of :func:`cancellation_features`)."""
+    """Fit scaler and logistic regression on ``features`` (the output of :func:`cancellation_features`).
+
+    The model is stored in the shared folder and read back. A freshly fitted one holds a summary of its training and,
+    through that, the session, which can't be sent to executors once it has observed a query.
+    """
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
     ]
-    return Pipeline(stages=stages).fit(features)
+    path = f"{run_folder(features.sparkSession, 'model')}/data"
+    Pipeline(stages=stages).fit(features).save(path)
+    return PipelineModel.load(path)
 
 
 def is_held_out(key: str, holdout_percent: int = 20) -> Column:

@@ -7,6 +7,8 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tablewright.operators.modeling import cancellation_features, held_out_auc, split_by_key, train_cancellation_model
 from tablewright.plans import catalog, retail
@@ -189,6 +191,10 @@ def test_cancellation_model_beats_chance_on_held_out_orders(spark):
                      "CAST(est_ship_date AS DATE) AS est_ship_date")
     c = spark.createDataFrame(customers, "customer_id long, signup_date string").selectExpr(
         "customer_id", "CAST(signup_date AS DATE) AS signup_date")
+    # A session that has observed a query must still be able to score.
+    seen = Observation()
+    o.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3000
     features = cancellation_features(o, c)
     train, held = split_by_key(features, "order_id")
     assert held_out_auc(train_cancellation_model(train), held) > 0.8
