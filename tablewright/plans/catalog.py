@@ -539,6 +539,40 @@ FROM medicine_lookup WHERE erp_code IS NOT NULL GROUP BY 1
 """
 
 
+def lookup_conflicts(lookup: DataFrame) -> DataFrame:
+    """Attributes on which rows of one padded ERP code disagree: the value that ``collapse_lookup`` takes beside the most frequent one.
+
+    Repeated rows count once. Values are counted first, so a code costs one row for each value it has.
+    """
+    rows = lookup.where(F.col("erp_code").isNotNull()).select("erp_code", *LOOKUP_ATTRIBUTES).distinct()
+    rows = rows.select(zero_pad_right("erp_code", 6).alias("erp_code"), *LOOKUP_ATTRIBUTES)
+    values = rows.unpivot("erp_code", LOOKUP_ATTRIBUTES, "attribute", "value").where(F.col("value").isNotNull())
+    counts = values.groupBy("erp_code", "attribute", "value").agg(F.count(F.lit(1)).alias("rows"))
+    found = counts.groupBy("erp_code", "attribute").agg(
+        F.count(F.lit(1)).alias("value_count"), F.max(F.struct("value", "rows")).alias("used"), F.max(F.struct("rows", "value")).alias("main")
+    )
+    return found.where("value_count >= 2").select(
+        "erp_code", "attribute", "value_count", F.col("used.value").alias("used_value"), F.col("used.rows").alias("used_rows"),
+        F.col("main.value").alias("main_value"), F.col("main.rows").alias("main_rows"),
+    )
+
+
+def medicine_lookup_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the medicine lookup's rows contradict each other; see ``lookup_conflicts``."""
+    return lookup_conflicts(read_table(spark, source_dir, "medicine_lookup"))
+
+
+MEDICINE_LOOKUP_CONFLICTS_SQL = f"""
+WITH l AS (SELECT right('000000' || erp_code, 6) AS erp_code, * EXCLUDE (erp_code)
+           FROM (SELECT DISTINCT * FROM medicine_lookup WHERE erp_code IS NOT NULL)),
+v AS (SELECT erp_code, attribute, value, count(*) AS n
+      FROM (UNPIVOT l ON {", ".join(LOOKUP_ATTRIBUTES)} INTO NAME attribute VALUE value) GROUP BY 1, 2, 3)
+SELECT erp_code, attribute, count(*) AS value_count, max(value) AS used_value, arg_max(n, value) AS used_rows,
+       max({{'n': n, 'value': value}}).value AS main_value, max(n) AS main_rows
+FROM v GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+
 def dimension_rows(master: DataFrame, lookup: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Cleansed, enriched and decoded product dimension rows, one per master row.
 

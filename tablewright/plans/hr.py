@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.mutations import delete_where
@@ -139,6 +139,48 @@ SELECT job_id, employee_id, employee_name, department, role, salary, start_date,
 """
 
 
+def employment_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each employee's unbroken periods of employment, with the days without a job before each return.
+
+    A job that starts at the latest on the day after all earlier ones have ended goes on with their period.
+    Jobs with the same dates are counted before they are put in order.
+    """
+    jobs = _jobs(spark, source_dir).where("end_date is null or end_date >= start_date")
+    held = jobs.groupBy("employee_id", "start_date", "end_date").agg(F.count(F.lit(1)).alias("n"))
+    # A job without an end outlasts all others.
+    end = F.coalesce("end_date", F.lit("9999-12-31").cast("date"))
+    in_order = Window.partitionBy("employee_id").orderBy("start_date", end)
+    free = F.datediff("start_date", F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))) - 1
+    held = held.withColumn("free", free)
+    held = held.withColumn("period_no", 1 + F.count_if(F.col("free") > 0).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return held.groupBy("employee_id", F.col("period_no").cast("int").alias("period_no")).agg(
+        F.min("start_date").alias("start_date"),
+        F.when(~F.bool_or(F.col("end_date").isNull()), F.max("end_date")).alias("end_date"),
+        F.sum("n").alias("job_count"),
+        F.max(F.when(F.col("free") > 0, F.col("free"))).alias("gap_days"),
+    )
+
+
+EMPLOYMENT_PERIODS_SQL = """
+WITH j AS (
+  SELECT employee_id, start_date, end_date, coalesce(end_date, DATE '9999-12-31') AS last
+  FROM job_history WHERE end_date IS NULL OR end_date >= start_date),
+s AS (  -- the first days of periods: no other job covers the day or the one before
+  SELECT DISTINCT employee_id, start_date FROM j
+  WHERE NOT EXISTS (SELECT 1 FROM j e WHERE e.employee_id = j.employee_id AND e.start_date < j.start_date AND e.last + 1 >= j.start_date)),
+p AS (
+  SELECT *, row_number() OVER w AS period_no, lead(start_date) OVER w AS following FROM s
+  WINDOW w AS (PARTITION BY employee_id ORDER BY start_date)),
+a AS (
+  SELECT p.employee_id, p.period_no, p.start_date, max(j.last) AS last, count(*) AS job_count
+  FROM p JOIN j ON j.employee_id = p.employee_id AND j.start_date >= p.start_date AND (following IS NULL OR j.start_date < following)
+  GROUP BY ALL)
+SELECT employee_id, CAST(period_no AS INTEGER) AS period_no, start_date, nullif(last, DATE '9999-12-31') AS end_date, job_count,
+       CAST(start_date - lag(last) OVER (PARTITION BY employee_id ORDER BY period_no) - 1 AS INTEGER) AS gap_days
+FROM a
+"""
+
+
 # -- maintenance ----------------------------------------------------------------------
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import contains_ignore_case, digits_only, ilike_pattern, starts_with_ignore_case
 from tablewright.operators.relational import latest_per_key, number_rows
+from tablewright.session import materialize
 from tablewright.sources.tables import read_table, table_path
 
 ORDER_COLUMNS = ["order_id", "order_date", "status", "order_total", "customer_id", "est_ship_date"]
@@ -497,6 +498,122 @@ WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id)
 """
 
 
+def supplier_price_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each supplier asks for items that several suppliers offer, and how much that is above the cheapest.
+
+    Items are equal if their names, upper-cased and without outer spaces, and their units are. Offers are
+    first reduced to one row per item and supplier, so an item is compared over at most as many rows as there are suppliers.
+    """
+    item = ["item_name", "unit"]
+    offers = _products(spark, source_dir).where("purchase_price is not null and unit is not null and product_name is not null")
+    offers = offers.groupBy(F.upper(F.trim("product_name")).alias("item_name"), "unit", "supplier_id").agg(
+        F.min("purchase_price").alias("price"), F.count(F.lit(1)).alias("offer_count")
+    )
+    suppliers = read_table(spark, source_dir, "product_suppliers").select("supplier_id", "supplier_name")
+    same_item = Window.partitionBy(*item)
+    compared = offers.join(suppliers, "supplier_id").select(
+        *item, "supplier_id", "supplier_name", "price", "offer_count", F.count(F.lit(1)).over(same_item).alias("suppliers"),
+        F.rank().over(same_item.orderBy("price")).alias("price_rank"),
+        (F.col("price") - F.min("price").over(same_item)).cast("decimal(11,2)").alias("extra_cost"),
+    )
+    return compared.where("suppliers >= 2").drop("suppliers")
+
+
+SUPPLIER_PRICE_COMPARISON_SQL = """
+WITH o AS (
+  SELECT upper(trim(product_name, ' ')) AS item_name, unit, supplier_id, min(purchase_price) AS price, count(*) AS offer_count
+  FROM catalog_products WHERE purchase_price IS NOT NULL AND unit IS NOT NULL GROUP BY 1, 2, 3)
+SELECT item_name, unit, o.supplier_id, supplier_name, price, offer_count,
+       CAST(rank() OVER (PARTITION BY item_name, unit ORDER BY price) AS INTEGER) AS price_rank,
+       CAST(price - min(price) OVER (PARTITION BY item_name, unit) AS DECIMAL(11,2)) AS extra_cost
+FROM o JOIN product_suppliers s ON o.supplier_id = s.supplier_id
+QUALIFY count(*) OVER (PARTITION BY item_name, unit) >= 2
+"""
+
+
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders placed, due and still open in the evening, and the value of the open ones, for every calendar day.
+
+    Cancelled orders and those without a usable ship date are left out. Orders are summed by their
+    two dates before they are carried forward, so only one row a day is put in order.
+    """
+    orders = distinct_orders(_orders(spark, source_dir), "order_date", "est_ship_date", "status", "order_total")
+    cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
+    orders = orders.where(~cancelled & (F.col("est_ship_date") >= F.col("order_date")))
+    dates = orders.groupBy("order_date", "est_ship_date").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("order_total"), F.lit(0)).cast("decimal(20,2)").alias("total")
+    )
+    none = F.lit(0).cast("bigint")
+    moves = F.array(
+        F.struct(F.col("order_date").alias("day"), F.col("n").alias("placed"), none.alias("due"), F.col("total").alias("value")),
+        F.struct(F.col("est_ship_date").alias("day"), none.alias("placed"), F.col("n").alias("due"), (-F.col("total")).alias("value")),
+    )
+    moved = materialize(dates.select(F.inline(moves)).groupBy("day").agg(*[F.sum(c).alias(c) for c in ("placed", "due", "value")]), "backlog")
+    days = moved.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(F.explode(F.sequence("first", "last")).alias("day"))
+    counts = days.join(moved, "day", "left").select("day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("placed", "due", "value")])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.select(
+        "day", "placed", "due", F.sum(F.col("placed") - F.col("due")).over(so_far).alias("open_orders"),
+        F.sum("value").over(so_far).cast("decimal(20,2)").alias("open_value"),
+    )
+
+
+DAILY_ORDER_BACKLOG_SQL = """
+WITH o AS (
+  SELECT DISTINCT * FROM purchase_orders
+  WHERE est_ship_date >= order_date AND lower(trim(status, ' ')) IS DISTINCT FROM 'cancelled'),
+d AS (SELECT CAST(unnest(generate_series(min(order_date), max(est_ship_date), INTERVAL 1 DAY)) AS DATE) AS day FROM o)
+SELECT day, count(*) FILTER (WHERE order_date = day) AS placed, count(*) FILTER (WHERE est_ship_date = day) AS due,
+       count(*) FILTER (WHERE est_ship_date > day) AS open_orders,
+       CAST(coalesce(sum(order_total) FILTER (WHERE est_ship_date > day), 0) AS DECIMAL(20,2)) AS open_value
+FROM d JOIN o ON order_date <= day AND est_ship_date >= day GROUP BY day
+UNION ALL
+SELECT day, 0, 0, 0, 0 FROM d WHERE NOT EXISTS (SELECT 1 FROM o WHERE order_date <= day AND est_ship_date >= day)
+"""
+
+
+def quantile_scores(rows: DataFrame, key: str, values: dict[str, str], groups: int = 5) -> DataFrame:
+    """Add a score from 1 to ``groups`` for each of ``values`` (score name to column), by the share of rows with a smaller value.
+
+    A row's score rises by one at each of ``groups - 1`` exact order statistics below its value. These are
+    looked up in numbered rows, so no task sees all of them. ``key`` is unique, and the values are never NULL.
+    """
+    rows = materialize(rows, "scored")
+    total, scores = rows.count(), {}
+    places = sorted({-(-total * i // groups) for i in range(1, groups)})
+    for name, column in values.items():
+        ordered = number_rows(rows.select(column, key), [F.col(column), F.col(key)], "place")
+        limits = dict(ordered.where(F.col("place").isin(places)).select("place", column).collect())
+        score = F.lit(1)
+        for i in range(1, groups) if total else ():
+            score = score + (F.col(column) > F.lit(limits[-(-total * i // groups)])).cast("int")
+        scores[name] = score
+    return rows.withColumns(scores)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every ordering customer scored from 1 to 5 on how recently, how often and for how much they order."""
+    orders = distinct_orders(_orders(spark, source_dir), "customer_id", "order_date", "order_total").where(F.col("customer_id").isNotNull())
+    customers = orders.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(F.sum("order_total"), F.lit(0)).cast("decimal(20,2)").alias("total_spent"),
+    )
+    rated = {"recency_score": "last_order_date", "frequency_score": "order_count", "monetary_score": "total_spent"}
+    return quantile_scores(customers, "customer_id", rated)
+
+
+CUSTOMER_RFM_SCORES_SQL = """
+WITH c AS (
+  SELECT customer_id, max(order_date) AS last_order_date, count(*) AS order_count,
+         CAST(coalesce(sum(order_total), 0) AS DECIMAL(20,2)) AS total_spent
+  FROM (SELECT DISTINCT * FROM purchase_orders WHERE customer_id IS NOT NULL) GROUP BY 1)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_spent) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM c
+"""
+
+
 # -- approximate aggregates ---------------------------------------------------------------
 
 

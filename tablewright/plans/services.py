@@ -102,6 +102,56 @@ FROM n WHERE newest_loaded_at > loaded_at
 """
 
 
+def service_month_end_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Services whose name at a month's end was known differently then than now, because deliveries arrived late.
+
+    A delivery counts for all month ends after its load instant: now at once, then only from the first month end
+    by which it had arrived. Names are reduced to one per service and month in which either view may change, and
+    only months in which the views differ are spelled out.
+    """
+    number = lambda at: F.year(at) * 12 + F.month(at) - 1
+    rows = read_table(spark, source_dir, "service_arrivals").select(
+        trim_spaces("service_code").alias("service_code"), F.upper(trim_spaces("service_name")).alias("name"), "loaded_at", "received_at"
+    ).where("service_code is not null and name is not null and loaded_at is not null")
+    first, last = rows.agg(F.min(number("received_at")), F.max(number("received_at"))).first()
+    # What arrives at the very instant of a month's end is still known then.
+    arrived = F.greatest(number("loaded_at"), number(F.col("received_at") - F.expr("interval 1 microsecond")))
+    named = F.struct("loaded_at", "name")
+    nothing = F.lit(None).cast("struct<loaded_at:timestamp_ntz,name:string>")
+    views = F.array(
+        F.struct(number("loaded_at").alias("month"), named.alias("now"), nothing.alias("then")),
+        F.struct(arrived.alias("month"), nothing.alias("now"), named.alias("then")),
+    )
+    changes = rows.select("service_code", F.inline(views)).groupBy("service_code", "month").agg(F.max("now").alias("now"), F.max("then").alias("then"))
+    months = Window.partitionBy("service_code").orderBy("month")
+    so_far = months.rowsBetween(Window.unboundedPreceding, 0)
+    known = changes.select(
+        "service_code", F.greatest("month", F.lit(first)).alias("begin"),
+        F.least(F.lead("month").over(months) - 1, F.lit(last)).alias("end"),
+        F.max("then").over(so_far)["name"].alias("name_then"), F.max("now").over(so_far)["name"].alias("name_now"),
+    )
+    differing = known.where(~F.col("name_then").eqNullSafe(F.col("name_now")) & (F.col("begin") <= F.col("end")))
+    spelled = differing.withColumn("month", F.explode(F.sequence("begin", "end")))
+    label = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return spelled.select(label.alias("month"), "service_code", "name_then", "name_now")
+
+
+SERVICE_MONTH_END_RESTATEMENTS_SQL = """
+WITH r AS (
+  SELECT trim(service_code, ' ') AS service_code, upper(trim(service_name, ' ')) AS name, loaded_at, received_at
+  FROM service_arrivals WHERE service_code IS NOT NULL AND service_name IS NOT NULL AND loaded_at IS NOT NULL),
+m AS (
+  SELECT unnest(generate_series(date_trunc('month', min(received_at)), date_trunc('month', max(received_at)), INTERVAL 1 MONTH)) AS first
+  FROM r),
+k AS (
+  SELECT first, service_code, max({'at': loaded_at, 'name': name}) FILTER (WHERE received_at <= first + INTERVAL 1 MONTH) AS t,
+         max({'at': loaded_at, 'name': name}) AS n
+  FROM m JOIN r ON loaded_at < first + INTERVAL 1 MONTH GROUP BY 1, 2)
+SELECT strftime(first, '%Y-%m') AS month, service_code, t.name AS name_then, n.name AS name_now
+FROM k WHERE t.name IS DISTINCT FROM n.name
+"""
+
+
 def stage_months(arrivals: DataFrame, codes: DataFrame) -> tuple[DataFrame, list[tuple]]:
     """What each month's load of ``arrivals`` merges, as product rows with their ``load_month``, and the log of all loads.
 

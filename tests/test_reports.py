@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tablewright.plans import company, hr, retail, retail_loads, revenue, services
+from tablewright.plans import catalog, company, hr, retail, retail_loads, revenue, services
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -35,6 +35,12 @@ REPORTS = [
     (retail.distinct_customer_status_pairs, retail.DISTINCT_CUSTOMER_STATUS_PAIRS_SQL),
     (retail.customer_order_sequence, retail.CUSTOMER_ORDER_SEQUENCE_SQL),
     (retail.customer_cohort_retention, retail.CUSTOMER_COHORT_RETENTION_SQL),
+    (retail.supplier_price_comparison, retail.SUPPLIER_PRICE_COMPARISON_SQL),
+    (retail.daily_order_backlog, retail.DAILY_ORDER_BACKLOG_SQL),
+    (retail.customer_rfm_scores, retail.CUSTOMER_RFM_SCORES_SQL),
+    (hr.employment_periods, hr.EMPLOYMENT_PERIODS_SQL),
+    (services.service_month_end_restatements, services.SERVICE_MONTH_END_RESTATEMENTS_SQL),
+    (catalog.medicine_lookup_conflicts, catalog.MEDICINE_LOOKUP_CONFLICTS_SQL),
     (retail_loads.retail_warehouse_load, retail_loads.RETAIL_WAREHOUSE_LOAD_SQL),
     (company.monthly_business_report, company.MONTHLY_BUSINESS_REPORT_SQL),
     (services.service_name_history, services.SERVICE_NAME_HISTORY_SQL),
