@@ -84,6 +84,9 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
 #: What a merge does to a row: 'updated', 'deleted', 'inserted' or NULL.
 CHANGE = "__change"
 COUNTS = ("num_affected_rows", "num_updated", "num_deleted", "num_inserted")
+#: Rows of both sides that one task of a large merge gets on average, and from how many source rows a merge is large.
+ROWS_A_TASK = 250_000
+SMALL_SOURCE = 250_000
 
 
 @dataclass
@@ -151,6 +154,7 @@ def merge_changes(
     *,
     delete_if_target: Column | None = None,
     delete_if_source: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The rows of :func:`merge`, those that it removes included, with ``CHANGE``: what it does to each.
 
@@ -158,6 +162,9 @@ def merge_changes(
     one key is skewed, and new rows come from an anti-join of the source against
     the target's distinct keys; no full outer join of raw rows is needed. The
     source is read twice, so callers pass a checkpointed or cheap source.
+
+    With ``tasks``, both sides are dealt by key to so many tasks, which bounds what each has to sort. Rows
+    with a NULL key part match nothing and stay out of that.
     """
     keys = list(keys)
     columns = target.columns
@@ -169,6 +176,10 @@ def merge_changes(
     )
 
     tgt_flag = F.coalesce(delete_if_target, F.lit(False)) if delete_if_target is not None else F.lit(False)
+    keyless = target.where(~_all_present(keys)).withColumn(CHANGE, F.lit(None).cast("string"))
+    if tasks:
+        target = target.where(_all_present(keys)).repartition(tasks, *keys)
+        src = src.repartition(tasks, *[src_names[k] for k in keys])
     tgt = target.withColumn("__t_delete", tgt_flag)
 
     cond = None
@@ -190,7 +201,17 @@ def merge_changes(
         .where(~F.col("__s_delete"))
         .select([F.col(src_names[c]).alias(c) for c in columns] + [F.lit("inserted").alias(CHANGE)])
     )
-    return kept.unionByName(inserts)
+    changes = kept.unionByName(inserts)
+    return changes.unionByName(keyless) if tasks else changes
+
+
+def merge_tasks(target: DataFrame, source: DataFrame) -> int | None:
+    """How many tasks a merge of stored rows is dealt to; None for a small source, which Spark can send to the target's tasks.
+
+    Keys compress well, so tasks sized by their shuffled bytes would have to sort millions of rows.
+    """
+    rows = source.count()
+    return None if rows < SMALL_SOURCE else -(-(rows + target.count()) // ROWS_A_TASK)
 
 
 def merge_into(
@@ -211,8 +232,10 @@ def merge_into(
     of it. Returns the written state for ``Warehouse.switch``, and ``COUNTS``.
     """
     touched = warehouse.buckets_holding(table, source)
+    target = warehouse.read(table, touched)
     changes = merge_changes(
-        warehouse.read(table, touched), source, keys, delete_if_target=delete_if_target, delete_if_source=delete_if_source
+        target, source, keys, delete_if_target=delete_if_target, delete_if_source=delete_if_source,
+        tasks=merge_tasks(target, source),
     )
     # Rows are counted in the tasks that write them, each of which counts once however often it is tried.
     seen, change = Observation(), F.col(CHANGE)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.functions import blank_fill, decode_sentinel, digits_only, trim_spaces, zero_pad_right
+from tablewright.operators import mutations
 from tablewright.operators.constraints import KeyViolation, foreign_key_orphans, new_key_conflicts, primary_key_violations
 from tablewright.operators.graph import component_sizes, connected_components
 from tablewright.operators.mutations import (
@@ -85,6 +86,20 @@ def test_merge_twice_equals_once(spark):
     assert rows(once, "k") == rows(twice, "k")
 
 
+def test_a_large_merge_is_dealt_to_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mutations, "ROWS_A_TASK", 1000)
+    monkeypatch.setattr(mutations, "SMALL_SOURCE", 1000)
+    numbered = lambda first, end, v: spark.range(first, end).select(F.col("id").alias("k"), F.lit(v).alias("v"), (F.col("id") % 7).cast("int").alias("flag"))
+    target = numbered(0, 20_000, "old").unionByName(numbered(0, 9, "copy")).unionByName(spark.createDataFrame([(None, "n", 0)] * 3, T))
+    source = numbered(0, 5_000, "new").unionByName(numbered(30_000, 31_000, "new"))
+    options = {"delete_if_source": F.col("flag") == 1}
+    dealt = mutations.merge_changes(target, source, ["k"], tasks=mutations.merge_tasks(target, source), **options)
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
+    plain = mutations.merge_changes(target, source, ["k"], **options)
+    assert dealt.exceptAll(plain).count() == plain.exceptAll(dealt).count() == 0 < dealt.where("k is null").count()
+    assert mutations.merge_tasks(target, source.limit(9)) is None
+
+
 # -- update, delete, insert ----------------------------------------------------------------
 
 
