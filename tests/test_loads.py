@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators import mutations
 from tablewright.plans import catalog, retail_loads
 from tablewright.sources.tables import read_table, table_path
 from tablewright.sources.warehouse import Warehouse
@@ -135,6 +136,19 @@ def test_changing_one_customer_rewrites_one_bucket(spark, sf_small):
     assert _places(spark, wh, "shop_customers") == after
 
 
+def test_a_large_order_batch_is_merged_in_small_tasks(spark, monkeypatch):
+    dealt, merge_changes = [], mutations.merge_changes
+    monkeypatch.setattr(mutations, "ROWS_A_TASK", 100)
+    monkeypatch.setattr(mutations, "SMALL_SOURCE", 100)
+    monkeypatch.setattr(mutations, "merge_changes", lambda *a, **k: dealt.append(k["tasks"]) or merge_changes(*a, **k))
+    order = "id as order_id, date'2024-01-01' as order_date, '{}' as status, 5.00bd as order_total, id as customer_id, cast(null as date) as est_ship_date"
+    wh = Warehouse.for_run(spark, "test")
+    wh.commit("purchase_orders", spark.range(1000).selectExpr(*order.format("Pending").split(", ")))
+    result = retail_loads.merge_order_batch(wh, spark.range(900, 1200).selectExpr(*order.format("Delivered").split(", ")))
+    assert dealt == [13] and tuple(result.metrics.first()) == (300, 100, 0, 200)
+    assert dict(map(tuple, result.state.groupBy("status").count().collect())) == {"Pending": 900, "Delivered": 300}
+
+
 def test_refreshes_leave_a_set_number_of_old_copies(spark, sf_small):
     wh = Warehouse.for_run(spark, "test")
     orders = read_table(spark, sf_small, "purchase_orders")
