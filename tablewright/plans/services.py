@@ -18,7 +18,7 @@ from tablewright.operators.relational import latest_per_key
 from tablewright.plans.catalog import BUCKET_BY, PRODUCT_COLUMNS, PRODUCT_SCHEMA, conform_products, feed_rows, newest_load
 from tablewright.session import materialize, run_folder
 from tablewright.sources.tables import read_table
-from tablewright.sources.warehouse import Warehouse
+from tablewright.sources.warehouse import BUCKET, Warehouse
 
 _MONTHLY_LOG = (
     "load_month string, load_mark date, rows_arrived bigint, rows_kept bigint,"
@@ -157,6 +157,7 @@ def stage_months(arrivals: DataFrame, codes: DataFrame) -> tuple[DataFrame, list
 
     A load takes the rows loaded on or after the latest date stored before it. Stored dates never
     fall, so this mark is the latest date of all earlier months, and one pass stages every month.
+    Each row has the month whose load replaces it as ``replaced_in``, NULL if none does.
     """
     spark, month = arrivals.sparkSession, F.date_format("received_at", "yyyy-MM")
     coded = F.when(F.col("service_code").isNotNull(), F.col("loaded_at").cast("date"))
@@ -171,16 +172,20 @@ def stage_months(arrivals: DataFrame, codes: DataFrame) -> tuple[DataFrame, list
         F.max(newest_load()).alias("best"), F.count(F.lit(1)).alias("rows_kept")
     )
     path = f"{run_folder(spark, 'staged')}/data"
-    staged = conform_products(newest.select("load_month", "code", "rows_kept", "best.*"), codes, also=["load_month", "rows_kept"])
+    # A code has one row a month, so no window is large.
+    loads = Window.partitionBy("code").orderBy("load_month")
+    placed = newest.select(
+        "load_month", "code", "rows_kept", "best.*",
+        F.lead("load_month").over(loads).alias("replaced_in"), F.lag("load_month").over(loads).isNull().alias("is_new"),
+    )
+    staged = conform_products(placed, codes, also=["load_month", "rows_kept", "replaced_in", "is_new"])
     staged.hint("rebalance", "load_month").write.partitionBy("load_month").parquet(path)
     staged = spark.read.schema(staged.schema).parquet(path)
 
-    first = staged.groupBy("product_code").agg(F.min("load_month").alias("load_month")).groupBy("load_month").agg(F.count(F.lit(1)).alias("n"))
-    inserted = {r["load_month"]: r["n"] for r in first.collect()}
-    merged = staged.groupBy("load_month").agg(F.sum("rows_kept"), F.count(F.lit(1))).collect()
+    merged = staged.groupBy("load_month").agg(F.sum("rows_kept"), F.count(F.lit(1)), F.count_if("is_new")).collect()
     kept, log, stored = {label: counts for label, *counts in merged}, [], 0
     for label, mark, arrived in marks:
-        (rows, services), new = kept.get(label, (0, 0)), inserted.get(label, 0)
+        rows, services, new = kept.get(label, (0, 0, 0))
         stored += new
         log.append((label, mark, arrived, rows, services - new, new, stored))
     return staged, log
@@ -195,33 +200,43 @@ def load_by_month(
     goes on with the first month that isn't loaded, and a later run adds only new months. If a month
     has more deliveries than it had when it was loaded, the loads are taken back to the month
     before it, and go on from there.
+
+    Rows are stored apart by the load that will replace them. So a load writes only its own rows and drops
+    the folders of those it replaces; rows stored by earlier runs are sorted into such folders once.
     """
     warehouse.create_if_missing(log, StructType.fromDDL(_MONTHLY_LOG))
-    if not warehouse.exists(table):
+    if fresh := not warehouse.exists(table):
         warehouse.commit(table, warehouse.spark.createDataFrame([], PRODUCT_SCHEMA), bucket_by=BUCKET_BY)
     staged, loads = stage_months(arrivals, codes)
     # The log has one row a month.
     done = sorted(map(tuple, warehouse.read(log).collect()))
     report = materialize(warehouse.spark.createDataFrame(loads, _MONTHLY_LOG).coalesce(1), "log")
     right = next((i for i, (a, b) in enumerate(zip(done, loads)) if a != b), min(len(done), len(loads)))
-
-    def written(rows: DataFrame, months: int, only: list[int] | None) -> None:
-        state = {} if only == [] else {table: warehouse.write(table, rows.select(*PRODUCT_COLUMNS), only=only)}
-        finished = report.where(F.col("load_month").isin([load[0] for load in loads[:months]]))
+    labels = [load[0] for load in loads]
+
+    def folder(months, replaced_by):
+        """The number of the folder for rows written by the load that makes ``months`` loads, and replaced by a later one (0: none)."""
+        return -1 - months * (len(loads) + 1) - replaced_by
+
+    def written(rows: DataFrame | None, months: int, only: list[int] | None = None) -> None:
+        state = {}
+        if rows is not None:
+            number = folder(months, F.coalesce(F.array_position(F.lit(labels), F.col("replaced_in")), F.lit(0)))
+            placed = rows.select(*PRODUCT_COLUMNS, number.cast("int").alias(BUCKET)).hint("rebalance", BUCKET)
+            state = {table: warehouse.write(table, placed, only=only)}
+        finished = report.where(F.col("load_month").isin(labels[:months]))
         warehouse.switch(state | {log: warehouse.write(log, finished)})
         warehouse.sweep()
 
     if right < len(done):
         before = staged.where(F.col("load_month") < done[right][0])
-        written(latest_per_key(before, ["product_code"], [F.col("load_month")]), right, None)
-    buckets = staged.groupBy("load_month").agg(F.collect_set(warehouse.bucket(table)))
-    buckets = dict(map(tuple, buckets.collect()))
+        written(latest_per_key(before, ["product_code"], [F.col("load_month")]), right)
+    elif right < len(loads) and not fresh:
+        coming = staged.where(F.col("load_month") >= labels[right]).groupBy("product_code").agg(F.min("load_month").alias("replaced_in"))
+        written(warehouse.read(table).join(coming, "product_code", "left"), right)
     for i in range(right, len(loads)):
-        month = staged.where(F.col("load_month") == loads[i][0])
-        touched = buckets.get(loads[i][0], [])
-        # Both sides have one row a code, so the month's rows take the place of stored ones.
-        others = warehouse.read(table, touched).join(month.select("product_code"), "product_code", "left_anti")
-        written(others.unionByName(month.select(*PRODUCT_COLUMNS)), i + 1, touched)
+        month = staged.where(F.col("load_month") == labels[i]) if loads[i][3] else None
+        written(month, i + 1, [folder(earlier, i + 1) for earlier in range(right, i + 1)])
     return warehouse.read(log)
 
 

@@ -22,7 +22,9 @@ place through ``INSERT INTO``. One job at a time may change a warehouse.
 
 A table may be kept in hash buckets of its key, each in a folder of its own. A change
 that knows its keys then reads and writes only the buckets these fall in, and all
-other buckets keep their files. Rows are read without their bucket's number.
+other buckets keep their files. Rows are read without their bucket's number. A load that knows when its
+rows will be replaced may put them into folders with numbers below zero, to drop these as a whole later. Rows
+there belong to any bucket, so the next merge or update reads the whole table and puts it back into buckets.
 """
 
 from __future__ import annotations
@@ -267,7 +269,10 @@ class Warehouse:
     def buckets_holding(self, table: str, keys: DataFrame) -> list[int] | None:
         """The buckets of ``table`` that rows with these ``keys`` fall in; None if it is not kept in buckets."""
         number = self.bucket(table)
-        return None if number is None else sorted(row[0] for row in keys.select(number).distinct().collect())
+        if number is None:
+            return None
+        found, held = {row[0] for row in keys.select(number).distinct().collect()}, set(map(int, self._states()[table]["folders"]))
+        return sorted(found | held if found and held and min(held) < 0 else found)
 
     def in_buckets(self, table: str, rows: DataFrame, bucket_by: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
         """``rows`` with the numbers of their buckets, each bucket in few tasks; ``write`` takes them as they are.

@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.operators.mutations import merge_into
+from tablewright.plans.catalog import BUCKET_BY, MERGE_KEYS
 from tablewright.plans.retail import identity_clusters, merge_registrations
 from tablewright.plans.retail_loads import insert_named_columns
 from tablewright.plans.services import load_by_month
+from tablewright.session import materialize
 from tablewright.sources.warehouse import Warehouse
 
 CUSTOMERS = "customer_id long, customer_name string, contact_info string, address string, tax_id string, signup_date date"
@@ -101,3 +105,35 @@ def test_a_month_that_has_grown_is_loaded_again(spark, monkeypatch):
     assert tables[0] == tables[1]
     # S3's delivery is older than S2's, which counts for January now.
     assert tables[0][1] == [("S1", "TWO"), ("S2", "LATE"), ("S4", "FOUR")] and tables[0][0][0][2:] == (2, 2, 0, 2, 2)
+
+
+def test_a_monthly_load_writes_only_its_own_rows(spark, monkeypatch):
+    # Made up for the test: 40 services delivered in January, of which one comes again each month.
+    at = lambda month: dt.datetime(2023, month, 5, 12)
+    rows = [(i, at(1), f"S{i}", "first", at(1)) for i in range(40)] + [(40 + m, at(m), f"S{m}", "again", at(m)) for m in range(2, 7)]
+    arrivals = spark.createDataFrame(rows, "arrival_id long, received_at timestamp_ntz, service_code string, service_name string, loaded_at timestamp_ntz")
+    codes = spark.createDataFrame([], "service_code string, billing_code string")
+    wh, write, written = Warehouse.for_run(spark, "monthly"), Warehouse.write, []
+
+    def counted(self, table, rows, *args, **options):
+        if table == "service_products":
+            written.append(rows.count())
+        return write(self, table, rows, *args, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "write", counted)
+        load_by_month(wh, arrivals.where("received_at < '2023-05-01'"), codes)
+        assert written == [0, 40, 1, 1, 1]
+        # A later run sorts the stored rows once.
+        log = load_by_month(wh, arrivals, codes)
+        assert written == [0, 40, 1, 1, 1, 40, 1, 1]
+    assert [tuple(r)[4:] for r in log.orderBy("load_month").collect()] == [(0, 40, 40)] + [(1, 0, 40)] * 5
+    names = lambda: sorted(r["product_name"] for r in wh.read("service_products").collect())
+    assert names() == ["AGAIN"] * 5 + ["FIRST"] * 35
+    # A merge of one row puts the table back into buckets and keeps all others.
+    one = materialize(wh.read("service_products").where("product_code = 'S9'").withColumn("product_name", F.lit("MERGED")))
+    for _ in range(2):
+        state, counts = merge_into(wh, "service_products", one, MERGE_KEYS, BUCKET_BY)
+        wh.switch({"service_products": state})
+        assert counts["num_updated"] == 1 and names() == ["AGAIN"] * 5 + ["FIRST"] * 34 + ["MERGED"]
+    assert len(wh.buckets_holding("service_products", one)) == 1
