@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.tokens import WordEncoder, read_tokenizer, releasing, slices
+from tablewright.llm.tokens import COLUMN, WordEncoder, read_tokenizer, releasing, slices
 from tablewright.session import materialize
 from tablewright.sources.tables import read_table
 
@@ -67,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.shared(shared.value)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", *COLUMN):
                 ids, at = encoder.encode(part.column("text"))
                 ids = np.insert(ids, at[1:], end_id)
                 at = at + np.arange(len(at))

@@ -3,13 +3,16 @@
 Byte-pair merges never cross a space that stands between two words, so a text's
 ids are the ids of its words, one after the other. A column is split at single
 spaces and line ends, its distinct words are encoded by the tokenizer, and the
-results are kept for later batches of the same worker.
+results of frequent ones are kept for the next column of the same worker.
 """
 
 from __future__ import annotations
 
+import codecs
 import ctypes
+import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 
@@ -26,9 +29,13 @@ _UNUSUAL_SPACE = (
     r"|[ \n][ \n]|\A[ \n]|[ \n]\z"
 )
 _FIRST = "\x01"
-#: A worker keeps the words it has met lately: two generations of about so many, none longer than so many characters.
-_WORDS_KEPT = 120_000
+#: After letters, a run of these is a piece of its own. An apostrophe may belong to letters that follow it.
+_SYMBOLS = string.punctuation.replace("'", "")
+#: A worker keeps the first words of the column before, where frequent ones are: at most so many, none longer than so many characters.
+_WORDS_KEPT = 100_000
 _LONGEST_KEPT = 32
+#: Bytes and rows of text to encode at once. Larger columns repeat more of their words, but take more memory.
+COLUMN = 12_000_000, 10_000
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
 
@@ -40,20 +47,23 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
         return file.read()
 
 
-def byte_letters() -> dict[int, int]:
-    """The printable character that byte-level vocabularies write for each byte.
+def byte_letters() -> str:
+    """For each byte, the printable character that byte-level vocabularies write for it.
 
     Printable Latin-1 characters stand for themselves; the other bytes, in
     order, are the characters from code point 256 on.
     """
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    return {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
+    others = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
+    return "".join(chr(others.get(b, b)) for b in range(256))
 
 
 class WordEncoder:
     """Encodes text columns with one tokenizer, to the ids that it gives for whole texts."""
 
     def __init__(self, tokenizer_json: str):
+        # A task has one core, and the tokenizer's threads would each keep memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.plain = Tokenizer.from_str(tokenizer_json)
         self.normalizer, self.merges = self.plain.normalizer, self.plain.model.tokenize
         ids = lambda text: self.plain.encode(text, add_special_tokens=False).ids
@@ -62,10 +72,8 @@ class WordEncoder:
         names = [("(?i:%s)" if t.normalized else "%s") % re.escape(t.content) for t in self.plain.get_added_tokens_decoder().values()]
         self.apart = "|".join([_UNUSUAL_SPACE] * self.spaces_count + names)
         self.letters = byte_letters()
-        self.space = chr(self.letters[32])
-        self.stops = {c: self.pack(ids(c)) for c in ".,"}
+        self.space = self.letters[32]
         self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
 
     @staticmethod
     def pack(ids: list[int]) -> bytes:
@@ -80,49 +88,59 @@ class WordEncoder:
 
     def _spelled(self, word: str) -> str:
         """The characters that ``word`` stands for: its space is left out of the key."""
-        if not self.spaces_count or word[:1] == "\n":
+        if not self.spaces_count or word == "\n":
             return word
         return word[1:] if word[:1] == _FIRST else " " + word
 
-    def _merged(self, word: str) -> bytes:
-        """The ids of a word of letters: one piece to the tokenizer, so only its merges are run."""
+    def _merged(self, word: str) -> bytes | None:
+        """The ids of a word of letters: one piece to the tokenizer, so only its merges are run.
+
+        None if the normalizer turns a letter into a letter and a mark, where pieces end.
+        """
         text = self._spelled(word)
         if self.normalizer:
-            text = text.lower() if text.isascii() else self.normalizer.normalize_str(text)
+            if text.isascii() or max(text) < "\u0100":
+                text = text.lower()
+            elif not (text := self.normalizer.normalize_str(text)).strip().isalpha():
+                return None
         # In ASCII words, the space before them is all that byte-level vocabularies write otherwise.
-        text = text.replace(" ", self.space) if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
+        text = text.replace(" ", self.space) if text.isascii() else codecs.charmap_decode(text.encode(), "strict", self.letters)[0]
         return self.pack([t.id for t in self.merges(text)])
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode unseen words.
-
-        A point or comma after letters is always a piece of its own, so such a
-        word only needs the ids of its letters.
-        """
-        known, rest = self.known, []
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """Encode unseen words. Of letters with symbols after them, both parts are looked up or encoded by themselves."""
+        known, learned, ends, rest = self.known, {}, {}, []
+        mark = _FIRST if self.spaces_count else ""
         for w in words:
-            core = w[:-1] if w[-1:] in self.stops else w
-            if not core.isalpha():
+            core = w.rstrip(_SYMBOLS)
+            if not core.removeprefix(mark).isalpha():
                 rest.append(w)
                 continue
-            if core not in known:
-                known[core] = self._merged(core)
-            if core is not w:
-                known[w] = known[core] + self.stops[w[-1]]
-        for w, e in zip(rest, self.plain.encode_batch([self._spelled(w) for w in rest], add_special_tokens=False)):
-            known[w] = self.pack(e.ids)
+            ids = learned.get(core) or known.get(core)
+            if ids is None:
+                ids = self._merged(core)
+                if ids is None:
+                    rest.append(w)
+                    continue
+                learned[core] = ids
+            if len(core) < len(w):
+                end = w[len(core) :]
+                if end not in ends:
+                    ends[end] = self.pack(self.plain.encode(end, add_special_tokens=False).ids)
+                learned[w] = ids + ends[end]
+        for w, e in zip(rest, self.plain.encode_batch_fast([self._spelled(w) for w in rest], add_special_tokens=False)):
+            learned[w] = self.pack(e.ids)
+        return learned
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. Words of the generation before are taken over, so frequent ones are learned once."""
-        if len(self.known) > _WORDS_KEPT:
-            self.earlier = {w: ids for w, ids in self.known.items() if len(w) <= _LONGEST_KEPT}
-            self.known = {}
-        known, earlier = self.known, self.earlier
-        missing = [w for w in words if w not in known]
-        known.update((w, earlier[w]) for w in missing if w in earlier)
-        if new := [w for w in missing if w not in known]:
-            self._learn(new)
-        return [known[w] for w in words]
+        """The ids of each word, of which there are no two equal ones."""
+        found = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        learned = self._learn([words[i] for i in new])
+        for i in new:
+            found[i] = learned[words[i]]
+        self.known = {w: ids for w, ids in zip(words[:_WORDS_KEPT], found) if len(w) <= _LONGEST_KEPT}
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids as one array, and where each text's ids start (one entry more than texts).
@@ -136,24 +154,20 @@ class WordEncoder:
         plain = pc.if_else(pa.array(unusual), "", texts) if len(apart) else texts
         if self.spaces_count:
             first, empty = pa.scalar(_FIRST, pa.large_string()), pa.scalar("", pa.large_string())
-            plain = pc.binary_join_element_wise(first, pc.replace_substring(plain, "\n", " \n"), empty)
+            plain = pc.binary_join_element_wise(first, pc.replace_substring(plain, "\n", f" \n {_FIRST}"), empty)
         else:
             plain = pc.replace_substring(plain, "\n", " ")
         split = pc.split_pattern(plain, " ")
         word_at = split.offsets.to_numpy()
         coded = split.values.dictionary_encode()
-        found = self._ids_of(coded.dictionary.to_pylist())
-        size = np.fromiter(map(len, found), "i8", len(found)) // 4
-        pool = np.frombuffer(b"".join(found), "<u4")
-        at = np.cumsum(size) - size
-        index = coded.indices.to_numpy()
-        length = size[index]
-        end = np.cumsum(length)
-        ids = pool[np.repeat(at[index] - (end - length), length) + np.arange(end[-1] if len(end) else 0)]
-        starts = np.concatenate([[0], end])[word_at]
+        del plain, split
+        found = pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.large_binary())
+        _, ends, joined = found.take(coded.indices).buffers()
+        ends = np.frombuffer(ends, "i8")[: len(coded) + 1] // 4
+        ids, starts = np.frombuffer(joined or b"", "<u4")[: ends[-1]], ends[word_at]
         if not len(apart):
             return ids, starts
-        whole = self.plain.encode_batch(texts.take(pa.array(apart)).to_pylist(), add_special_tokens=False)
+        whole = self.plain.encode_batch_fast(texts.take(pa.array(apart)).to_pylist(), add_special_tokens=False)
         parts, counts, last = [], np.diff(starts), 0
         for i, e in zip(apart, whole):
             parts += [ids[last : starts[i]], np.array(e.ids, "<u4")]

@@ -32,7 +32,7 @@ def tokenizer(name):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_give_the_same_ids_as_whole_texts(name):
-    texts = [*ODD, " x", "x ", "a \n b", "é́ x", "a\x01b c", " wide", "one.two, three.", "b<|endoftext|>c", "<|ENDOFTEXT|> <|startoftext|>"]
+    texts = [*ODD, " x", "x ", "a \n b", "é́ x", "a\x01b c", "\x01it is", " wide", "one.two, three.", "İki Aİ. $5.\nÉté!? it's,", "b<|endoftext|>c", "<|ENDOFTEXT|> <|startoftext|>"]
     encoder = WordEncoder(tokenizer(name))
     plain = Tokenizer.from_str(tokenizer(name))
     for _ in range(2):
@@ -41,6 +41,16 @@ def test_words_give_the_same_ids_as_whole_texts(name):
             assert ids[at[i] : at[i + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_each_run_of_letters_is_merged_once(monkeypatch):
+    merged = []
+    monkeypatch.setattr(WordEncoder, "_merged", lambda self, word, plain=WordEncoder._merged: merged.append(word) or plain(self, word))
+    encoder, text = WordEncoder(tokenizer("byte_bpe_50k.json")), "So it is, it is; is...\nSo (it) is it's is!?\nSo, it"
+    for _ in range(2):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == encoder.plain.encode(text, add_special_tokens=False).ids
+    assert sorted(merged) == ["\x01So", "is", "it"]
+
+
 def test_packing_fills_sequences_without_gaps(spark):
     pieces, places = packing.pack_documents(table(spark, ODD), tokenizer("byte_bpe_50k.json"), capacity=64)
     rows = pieces.join(places, "row").orderBy("sequence_id", "offset").collect()
