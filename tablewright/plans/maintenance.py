@@ -20,7 +20,7 @@ from tablewright.plans.catalog import DEFAULT_RUN_CLOCK, DIMENSION_SCHEMA, dimen
 from tablewright.plans.retail import ORDER_COLUMNS, distinct_orders, identity_clusters
 from tablewright.plans.retail_loads import DEFAULT_ADDRESS, DEFAULT_CONTACT, GOLD_SCHEMA, gold_candidates
 from tablewright.session import materialize
-from tablewright.sources.warehouse import Warehouse, align_columns
+from tablewright.sources.warehouse import BUCKET, Warehouse, align_columns
 
 ORDER_SCHEMA = StructType([StructField(name, field.dataType) for name, field in zip(ORDER_COLUMNS, GOLD_SCHEMA.fields)])
 MAINTENANCE_LOG = "maintenance_log"
@@ -32,11 +32,11 @@ ERASURE_LOG = "erasure_log"
 _ERASED = ("request_count", "registrations_deleted", "orders_detached", "gold_orders_detached")
 
 
-def compare_states(before: DataFrame, after: DataFrame, key: str, ignore: tuple[str, ...] = ()) -> dict[str, int]:
+def compare_states(before: DataFrame, after: DataFrame, key: str, ignore: tuple[str, ...] = (), sized: bool = False) -> dict[str, int]:
     """Keys added, removed and changed (in columns other than ``ignore``) between two states of a table.
 
     ``invalid`` counts the keys that are NULL or repeated in the later state. NULLs are equal. Each key's rows
-    meet in one grouping.
+    meet in one grouping. With ``sized``, ``rows_before`` counts the rows of the earlier state in the same pass.
     """
     values = F.struct(*[c for c in after.columns if c != key and c not in ignore]).alias("values")
     rows = before.select(key, F.lit(False).alias("new"), values).unionByName(after.select(key, F.lit(True).alias("new"), values))
@@ -46,10 +46,11 @@ def compare_states(before: DataFrame, after: DataFrame, key: str, ignore: tuple[
         F.max(F.when(~new, F.col("values"))).alias("old"), F.max(F.when(new, F.col("values"))).alias("now"),
     )
     old, now = F.col("n_old") > 0, F.col("n_new") > 0
+    size = [F.coalesce(F.sum("n_old"), F.lit(0)).alias("rows_before")] if sized else []
     return keys.agg(
         F.count_if(now & ~old).alias("added"), F.count_if(old & ~now).alias("removed"),
         F.count_if(old & now & ~F.col("old").eqNullSafe(F.col("now"))).alias("changed"),
-        F.count_if((F.col("n_new") > 1) | (now & F.col(key).isNull())).alias("invalid"),
+        F.count_if((F.col("n_new") > 1) | (now & F.col(key).isNull())).alias("invalid"), *size,
     ).first().asDict()
 
 
@@ -64,10 +65,10 @@ def replace_logged(
     state = warehouse.write(table, rows, only=only)
     schema = warehouse.schema(table)
     written = warehouse.spark.read.schema(schema).parquet(state["path"]).select(*schema.names)
-    counts = compare_states(warehouse.read(table, only), written, key, ignore)
+    counts = compare_states(warehouse.read(table, only), written, key, ignore, sized=True)
     if counts["invalid"]:
         raise KeyViolation(f"{table}: {counts['invalid']} values of {key} are NULL or repeated")
-    stored = warehouse.read(table).count()
+    stored = counts["rows_before"] + (0 if only is None else warehouse.read(table, besides=only).count())
     entry = (run_no, step_no, table, stored, counts["added"], counts["removed"], counts["changed"], stored + counts["added"] - counts["removed"])
     log = warehouse.read(MAINTENANCE_LOG).unionByName(warehouse.spark.createDataFrame([entry], _MAINTENANCE))
     warehouse.switch({table: state, MAINTENANCE_LOG: warehouse.write(MAINTENANCE_LOG, log.coalesce(1))})
@@ -95,7 +96,7 @@ def maintain_tables(
 ) -> DataFrame:
     """One maintenance run over the lasting tables (see ``start_tables``); returns the log of all runs.
 
-    In order: new ``orders`` are appended, the gold orders rebuilt, pending orders set to shipped, one customer's
+    In order: new ``orders`` are appended in a folder of their own, the gold orders rebuilt, pending orders set to shipped, one customer's
     contact (default: the smallest id) updated, suppliers above a threshold deleted unless ``products`` refer to them, and the product
     dimension rebuilt from ``master`` and ``lookup``. A change that knows its keys rewrites only the buckets these fall in.
     Calling it again with a ``run_no`` that stopped does only the steps that are missing.
@@ -104,9 +105,8 @@ def maintain_tables(
     def append_orders():
         stored = warehouse.read("orders").select("order_id")
         new = latest_per_key(orders.select(*ORDER_COLUMNS), ["order_id"], []).join(stored, "order_id", "left_anti")
-        new = materialize(new, "new-orders")
-        touched = warehouse.buckets_holding("orders", new)
-        return warehouse.read("orders", touched).unionByName(align_columns(new, warehouse.schema("orders"))), touched
+        # No stored order has a new one's id, so stored orders are neither written nor compared again.
+        return new.withColumn(BUCKET, F.lit(warehouse.free_folder("orders"))), []
 
     def refresh_gold():
         marked = gold_candidates(warehouse.read("orders").select(*ORDER_COLUMNS), warehouse.read("customers"), gold_threshold)

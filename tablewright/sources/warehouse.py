@@ -23,8 +23,9 @@ place through ``INSERT INTO``. One job at a time may change a warehouse.
 A table may be kept in hash buckets of its key, each in a folder of its own. A change
 that knows its keys then reads and writes only the buckets these fall in, and all
 other buckets keep their files. Rows are read without their bucket's number. A load that knows when its
-rows will be replaced may put them into folders with numbers below zero, to drop these as a whole later. Rows
-there belong to any bucket, so the next merge or update reads the whole table and puts it back into buckets.
+rows will be replaced may put them into folders with numbers below zero, to drop these as a whole later, and
+an append of rows with new keys may put them there to leave all buckets as they are. Rows there belong to any
+bucket, so the next merge or update reads the whole table and puts it back into buckets.
 """
 
 from __future__ import annotations
@@ -123,11 +124,12 @@ class Warehouse:
             self._current[table] = state["version"]
         return known or state is not None
 
-    def read(self, table: str, only: Iterable[int] | None = None) -> DataFrame:
-        """The table's rows; with ``only``, those of some buckets."""
+    def read(self, table: str, only: Iterable[int] | None = None, besides: Iterable[int] | None = None) -> DataFrame:
+        """The table's rows; with ``only``, those of some buckets, and with ``besides``, those of all others."""
         self.exists(table)
         rows = self.spark.table(self.qualified(table))
-        return (rows if only is None else rows.where(F.col(BUCKET).isin(list(only)))).drop(BUCKET)
+        rows = rows if only is None else rows.where(F.col(BUCKET).isin(list(only)))
+        return (rows if besides is None else rows.where(~F.col(BUCKET).isin(list(besides)))).drop(BUCKET)
 
     def schema(self, table: str) -> StructType:
         return self.read(table).schema
@@ -274,6 +276,10 @@ class Warehouse:
         found, held = {row[0] for row in keys.select(number).distinct().collect()}, set(map(int, self._states()[table]["folders"]))
         return sorted(found | held if found and held and min(held) < 0 else found)
 
+    def free_folder(self, table: str) -> int:
+        """A number below zero that no folder of ``table`` has, for rows that are kept apart from its buckets."""
+        return min([0, *map(int, self._states()[table]["folders"])]) - 1
+
     def in_buckets(self, table: str, rows: DataFrame, bucket_by: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
         """``rows`` with the numbers of their buckets, each bucket in few tasks; ``write`` takes them as they are.
 

@@ -61,10 +61,30 @@ def test_a_stopped_run_goes_on_with_its_first_unfinished_step(spark, monkeypatch
     assert wh.read("product_dimension").count() == 1
 
 
+def test_an_append_leaves_stored_orders_as_they_are(spark):
+    orders = lambda ids, status: _orders(spark, *[(i, status, 5, 1) for i in ids for _ in range(2)])
+    wh = Warehouse.for_run(spark, "maintenance")
+    start_tables(wh, spark.createDataFrame([(1, "Ana", None, None, None, None)], CUSTOMERS), spark.createDataFrame([(1, "a")], "supplier_id int, supplier_name string"))
+    first = orders(range(40), "Pending")
+    maintain_tables(wh, 1, first, *_deliveries(spark))
+    stored = set(wh.read("orders").inputFiles())
+    second = first.unionByName(orders(range(40, 80), "Shipped"))
+    log = maintain_tables(wh, 2, second, *_deliveries(spark))
+    assert stored < set(wh.read("orders").inputFiles())
+    assert [tuple(r)[3:] for r in log.where("run_no = 2 and table_name = 'orders'").orderBy("step_no").collect()] == [(40, 40, 0, 0, 80), (80, 0, 0, 0, 80)]
+    with pytest.raises(KeyViolation):
+        maintain_tables(wh, 3, orders([None, 80], "Shipped"), *_deliveries(spark))
+    log = maintain_tables(wh, 3, second.unionByName(orders([80], "Pending")), *_deliveries(spark))
+    assert [tuple(r)[3:] for r in log.where("run_no = 3 and table_name = 'orders'").orderBy("step_no").collect()] == [(80, 1, 0, 0, 81), (81, 0, 0, 1, 81)]
+    assert sorted(r["order_id"] for r in wh.read("orders").where("status = 'Shipped'").collect()) == list(range(81))
+
+
 def test_states_are_compared_by_key(spark):
     before = spark.createDataFrame([(1, "a", 1), (2, None, 1), (3, "c", 1)], "id int, v string, at int")
     after = spark.createDataFrame([(1, "a", 2), (2, "b", 1), (4, None, 1), (4, None, 1), (None, "x", 1)], "id int, v string, at int")
     assert compare_states(before, after, "id", ("at",)) == {"added": 2, "removed": 1, "changed": 1, "invalid": 2}
+    assert compare_states(before, after, "id", sized=True)["rows_before"] == 3
+    assert compare_states(before.limit(0), after, "id", sized=True)["rows_before"] == 0
     assert compare_states(before.limit(0), before.limit(0), "id") == {"added": 0, "removed": 0, "changed": 0, "invalid": 0}
 
 
