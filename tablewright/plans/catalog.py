@@ -183,10 +183,16 @@ def newest_load(c: str = "loaded_at", name: str = "product_name") -> F.Column:
     return F.struct(F.col(c).alias("loaded_at"), F.col(name).alias("product_name"))
 
 
-def conform_products(kept: DataFrame, codes: DataFrame, origin: str = SERVICE_ORIGIN, also: Sequence[str] = ()) -> DataFrame:
-    """Product-layout rows from one kept (code, loaded_at, product_name) row per code; ``also`` names columns to keep."""
+def conform_products(
+    kept: DataFrame, codes: DataFrame, origin: str = SERVICE_ORIGIN, also: Sequence[str] = (), together: Sequence[str] = ()
+) -> DataFrame:
+    """Product-layout rows from one kept (code, loaded_at, product_name) row per code; ``also`` names columns to keep.
+
+    Rows equal in the columns ``together`` are put into few tasks, before the layout's constant columns widen them.
+    """
     billing = billing_by_code(codes)
     joined = kept.join(billing, F.upper(kept["code"]) == billing["norm"], "left")
+    joined = joined.hint("rebalance", *together) if together else joined
     values = {
         "source_system_code": F.col("code"),
         "product_code": F.col("code"),

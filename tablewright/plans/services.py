@@ -178,8 +178,11 @@ def stage_months(arrivals: DataFrame, codes: DataFrame) -> tuple[DataFrame, list
         "load_month", "code", "rows_kept", "best.*",
         F.lead("load_month").over(loads).alias("replaced_in"), F.lag("load_month").over(loads).isNull().alias("is_new"),
     )
-    staged = conform_products(placed, codes, also=["load_month", "rows_kept", "replaced_in", "is_new"])
-    staged.hint("rebalance", "load_month").write.partitionBy("load_month").parquet(path)
+    # Rows that one load writes and another replaces lie together, so that a load can store them as they are.
+    staged = conform_products(
+        placed, codes, also=["load_month", "rows_kept", "replaced_in", "is_new"], together=["load_month", "replaced_in"]
+    )
+    staged.write.partitionBy("load_month").parquet(path)
     staged = spark.read.schema(staged.schema).parquet(path)
 
     merged = staged.groupBy("load_month").agg(F.sum("rows_kept"), F.count(F.lit(1)), F.count_if("is_new")).collect()
@@ -222,7 +225,7 @@ def load_by_month(
         state = {}
         if rows is not None:
             number = folder(months, F.coalesce(F.array_position(F.lit(labels), F.col("replaced_in")), F.lit(0)))
-            placed = rows.select(*PRODUCT_COLUMNS, number.cast("int").alias(BUCKET)).hint("rebalance", BUCKET)
+            placed = rows.select(*PRODUCT_COLUMNS, number.cast("int").alias(BUCKET))
             state = {table: warehouse.write(table, placed, only=only)}
         finished = report.where(F.col("load_month").isin(labels[:months]))
         warehouse.switch(state | {log: warehouse.write(log, finished)})
@@ -230,10 +233,10 @@ def load_by_month(
 
     if right < len(done):
         before = staged.where(F.col("load_month") < done[right][0])
-        written(latest_per_key(before, ["product_code"], [F.col("load_month")]), right)
+        written(latest_per_key(before, ["product_code"], [F.col("load_month")]).hint("rebalance", "replaced_in"), right)
     elif right < len(loads) and not fresh:
         coming = staged.where(F.col("load_month") >= labels[right]).groupBy("product_code").agg(F.min("load_month").alias("replaced_in"))
-        written(warehouse.read(table).join(coming, "product_code", "left"), right)
+        written(warehouse.read(table).join(coming, "product_code", "left").hint("rebalance", "replaced_in"), right)
     for i in range(right, len(loads)):
         month = staged.where(F.col("load_month") == labels[i]) if loads[i][3] else None
         written(month, i + 1, [folder(earlier, i + 1) for earlier in range(right, i + 1)])

@@ -113,11 +113,12 @@ def test_a_monthly_load_writes_only_its_own_rows(spark, monkeypatch):
     rows = [(i, at(1), f"S{i}", "first", at(1)) for i in range(40)] + [(40 + m, at(m), f"S{m}", "again", at(m)) for m in range(2, 7)]
     arrivals = spark.createDataFrame(rows, "arrival_id long, received_at timestamp_ntz, service_code string, service_name string, loaded_at timestamp_ntz")
     codes = spark.createDataFrame([], "service_code string, billing_code string")
-    wh, write, written = Warehouse.for_run(spark, "monthly"), Warehouse.write, []
+    wh, write, written, shuffled = Warehouse.for_run(spark, "monthly"), Warehouse.write, [], []
 
     def counted(self, table, rows, *args, **options):
         if table == "service_products":
             written.append(rows.count())
+            shuffled.append("Exchange" in rows._jdf.queryExecution().executedPlan().toString())
         return write(self, table, rows, *args, **options)
 
     with monkeypatch.context() as patch:
@@ -127,6 +128,8 @@ def test_a_monthly_load_writes_only_its_own_rows(spark, monkeypatch):
         # A later run sorts the stored rows once.
         log = load_by_month(wh, arrivals, codes)
         assert written == [0, 40, 1, 1, 1, 40, 1, 1]
+        # Only that takes a shuffle; a month's rows are stored as they were staged.
+        assert shuffled == [False] * 5 + [True] + [False] * 2
     assert [tuple(r)[4:] for r in log.orderBy("load_month").collect()] == [(0, 40, 40)] + [(1, 0, 40)] * 5
     names = lambda: sorted(r["product_name"] for r in wh.read("service_products").collect())
     assert names() == ["AGAIN"] * 5 + ["FIRST"] * 35
