@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from tablewright.plans import catalog, company, hr, retail, retail_loads, revenue, services
@@ -74,3 +77,24 @@ REPORTS = [
 def test_report_matches_sql(spark, request, which, report, sql):
     folder = request.getfixturevalue(which)
     assert_same(report(spark, folder), duck(folder), sql, rel=1e-9)
+
+
+def test_orders_are_numbered_after_one_read_and_with_odd_rows(spark, tmp_path):
+    day = lambda month, day=1: dt.date(2024, month, day)
+    # Made up for the test: copies, and orders without an id, customer, date or total.
+    rows = [(None, 1, day(1), Decimal(5)), (7, 1, day(1, 3), None), (8, 1, day(3), Decimal(2)), (8, 1, day(3), Decimal(2)),
+            (9, None, day(1), Decimal(1)), (10, 1, None, Decimal(1)), (11, 2, day(2), None)]
+    orders = spark.createDataFrame(rows, "order_id long, customer_id long, order_date date, order_total decimal(10,2)")
+    orders.write.parquet(f"{tmp_path}/purchase_orders.parquet")
+    numbered = retail.customer_order_sequence(spark, str(tmp_path))
+    assert {tuple(r) for r in numbered.collect()} == {
+        (1, None, day(1), 1, None, Decimal(5)), (1, 7, day(1, 3), 2, 2, Decimal(5)), (1, 8, day(3), 3, 58, Decimal(7)),
+        (2, 11, day(2), 1, None, None),
+    } and numbered.count() == 4
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = retail.customer_order_sequence(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
